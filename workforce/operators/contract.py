@@ -1,0 +1,92 @@
+"""The scoring form's value domain, applied to whole tables.
+
+The interactive form bounded each integer input and offered a fixed list for
+each text input, with a preset default. Here those rules become column
+predicates over any number of records: each check returns the names of the
+failing fields as an array, in a fixed order, so one pass over a table
+validates every row and explains every rejection.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from workforce.operators.columns import col
+from workforce.schema import DEFAULT_CONTRACT, ScoringContract
+
+
+def _failing(name: str, ok: Column) -> Column:
+    # A NULL input fails: coalesce turns the unknown test into a failure.
+    return F.when(~F.coalesce(ok, F.lit(False)), F.lit(name))
+
+
+def _field_ok(name: str, contract: ScoringContract) -> Column:
+    if name in contract.bounds:
+        lo, hi = contract.bounds[name]
+        return col(name).between(F.lit(lo), F.lit(hi))
+    return col(name).isin(*contract.options[name])
+
+
+def _names(flags: list[Column]) -> Column:
+    if not flags:
+        return F.array().cast("array<string>")
+    return F.array_compact(F.array(*flags))
+
+
+def range_violations(contract: ScoringContract = DEFAULT_CONTRACT) -> Column:
+    """Integer fields that are NULL or outside their inclusive bounds."""
+    return _names([_failing(f, _field_ok(f, contract)) for f in contract.integer_fields])
+
+
+def category_violations(contract: ScoringContract = DEFAULT_CONTRACT) -> Column:
+    """Text fields that are NULL or not exactly one of their options."""
+    return _names([_failing(f, _field_ok(f, contract)) for f in contract.text_fields])
+
+
+def violations(contract: ScoringContract = DEFAULT_CONTRACT) -> Column:
+    """Every failing field, in scoring-record order."""
+    return _names([_failing(f, _field_ok(f, contract)) for f in contract.fields])
+
+
+def check_ranges(df: DataFrame, contract: ScoringContract = DEFAULT_CONTRACT) -> DataFrame:
+    """Adds ``range_violations`` and ``in_range``."""
+    return (df.withColumn("range_violations", range_violations(contract))
+            .withColumn("in_range", F.size("range_violations") == 0))
+
+
+def check_categories(df: DataFrame, contract: ScoringContract = DEFAULT_CONTRACT) -> DataFrame:
+    """Adds ``category_violations`` and ``in_domain``."""
+    return (df.withColumn("category_violations", category_violations(contract))
+            .withColumn("in_domain", F.size("category_violations") == 0))
+
+
+def validate(df: DataFrame, contract: ScoringContract = DEFAULT_CONTRACT) -> DataFrame:
+    """Adds ``violations`` and ``valid``."""
+    return (df.withColumn("violations", violations(contract))
+            .withColumn("valid", F.size("violations") == 0))
+
+
+def fill_defaults(df: DataFrame, contract: ScoringContract = DEFAULT_CONTRACT) -> DataFrame:
+    """Each NULL field takes the form's default; an absent field is added with
+    it. Present values, valid or not, are kept. Other columns pass through
+    in place; added fields follow them in record order."""
+    present = set(df.columns)
+    out = []
+    for c in df.columns:
+        if c in contract.defaults:
+            out.append(F.coalesce(col(c), F.lit(contract.defaults[c]).cast(contract.spark_type(c))).alias(c))
+        else:
+            out.append(col(c))
+    for f in contract.fields:
+        if f not in present:
+            out.append(F.lit(contract.defaults[f]).cast(contract.spark_type(f)).alias(f))
+    return df.select(*out)
+
+
+def split_valid(df: DataFrame, contract: ScoringContract = DEFAULT_CONTRACT) -> tuple[DataFrame, DataFrame]:
+    """(valid rows unchanged, invalid rows with their ``violations``)."""
+    checked = validate(df, contract)
+    good = checked.where(F.col("valid")).drop("violations", "valid")
+    bad = checked.where(~F.col("valid")).drop("valid")
+    return good, bad
