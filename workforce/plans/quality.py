@@ -30,7 +30,7 @@ def check_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _sql_fail_list(fields, test) -> str:
     items = ", ".join(f"CASE WHEN coalesce({test(f)}, false) THEN NULL ELSE '{f}' END" for f in fields)
-    return f"list_filter([{items}], x -> x IS NOT NULL)"
+    return f"list_filter([{items}], lambda x: x IS NOT NULL)"
 
 
 def _sql_int_ok(f: str) -> str:
@@ -136,7 +136,7 @@ g AS (SELECT EmployeeNumber, count(*) AS distinct_rows, """ + ", ".join(
     f"(count(DISTINCT {c}) > 1 OR (count({c}) > 0 AND count({c}) < count(*))) AS d_{c}" for c in _OTHERS) + """
   FROM d GROUP BY EmployeeNumber HAVING count(*) > 1)
 SELECT EmployeeNumber, distinct_rows::BIGINT AS distinct_rows, list_filter([""" + ", ".join(
-    f"CASE WHEN d_{c} THEN '{c}' END" for c in _OTHERS) + """], x -> x IS NOT NULL) AS differing_columns
+    f"CASE WHEN d_{c} THEN '{c}' END" for c in _OTHERS) + """], lambda x: x IS NOT NULL) AS differing_columns
 FROM g"""
 
 
