@@ -108,8 +108,18 @@ ABSENCE_CONFLICT_COLUMNS: tuple[str, ...] = ("reported_age", "reported_education
 HR_NUMERIC_FIELDS: tuple[str, ...] = (*DEFAULT_CONTRACT.integer_fields, "Education")
 
 
+_SIMPLE_TYPES = {"bigint": T.LongType(), "int": T.IntegerType(), "double": T.DoubleType(),
+                 "string": T.StringType(), "date": T.DateType(), "timestamp": T.TimestampType(),
+                 "boolean": T.BooleanType()}
+
+
 def _struct(spec: str) -> T.StructType:
-    return T.StructType.fromDDL(spec)
+    """A schema from "name type, ..." with simple types; needs no session."""
+    fields = []
+    for item in spec.split(","):
+        name, kind = item.split()
+        fields.append(T.StructField(name, _SIMPLE_TYPES[kind], True))
+    return T.StructType(fields)
 
 
 HR_SCHEMA = T.StructType(
