@@ -208,3 +208,62 @@ def employees_without_absences(spark: SparkSession, data_dir: str) -> DataFrame:
 
 EMPLOYEES_WITHOUT_ABSENCES_SQL = """SELECT DISTINCT EmployeeNumber FROM hr_employees
 WHERE EmployeeNumber NOT IN (SELECT employee_id FROM absences WHERE employee_id IS NOT NULL)"""
+
+
+def absence_spells(clean: DataFrame) -> DataFrame:
+    """Spells of consecutive absence days per employee: (employee_id,
+    spell_start, spell_end, days).
+
+    Days are reduced to distinct (employee, day) pairs first, so no employee
+    holds more rows than there are calendar days, however many absence
+    records they have; consecutive days then share ``day - row number``.
+    """
+    days = clean.select("employee_id", "absence_date").distinct()
+    order = Window.partitionBy("employee_id").orderBy("absence_date")
+    islands = days.withColumn("__island", F.date_sub("absence_date", F.row_number().over(order)))
+    return islands.groupBy("employee_id", "__island").agg(
+        F.min("absence_date").alias("spell_start"), F.max("absence_date").alias("spell_end"),
+        F.count(F.lit(1)).cast("bigint").alias("days")).drop("__island")
+
+
+def bradford_factor(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per employee with clean absences: absence spells S, absent days D and
+    the Bradford factor S * S * D, which weighs many short absences above
+    few long ones."""
+    spells = absence_spells(clean_absences(spark, data_dir))
+    per = spells.groupBy("employee_id").agg(
+        F.count(F.lit(1)).cast("bigint").alias("spells"), F.sum("days").cast("bigint").alias("days"))
+    return per.withColumn("bradford_factor", (F.col("spells") * F.col("spells") * F.col("days")).cast("bigint"))
+
+
+BRADFORD_FACTOR_SQL = f"""WITH {ABSENCE_CLEAN_CTE},
+d AS (SELECT DISTINCT employee_id, absence_date FROM absence_clean),
+i AS (SELECT employee_id, absence_date - CAST(row_number() OVER (PARTITION BY employee_id ORDER BY absence_date)
+        AS INTEGER) AS island FROM d),
+s AS (SELECT employee_id, island, count(*) AS days FROM i GROUP BY employee_id, island)
+SELECT employee_id, count(*)::BIGINT AS spells, sum(days)::BIGINT AS days,
+  (count(*) * count(*) * sum(days))::BIGINT AS bradford_factor
+FROM s GROUP BY employee_id"""
+
+
+def absence_late_entries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per month of absence, over all staged rows: records, records entered
+    eight or more days after the absence day (UTC), their share, and the mean
+    delay in days between the absence day and its entry."""
+    from workforce.streaming.absences import is_late
+    rows = absences(spark, data_dir)
+    delay = (F.unix_micros("recorded_at") / 1e6 - F.unix_date("absence_date").cast("long") * 86400) / 86400.0
+    return rows.groupBy(F.trunc("absence_date", "month").alias("month")).agg(
+        F.count(F.lit(1)).cast("bigint").alias("records"),
+        F.count_if(is_late()).cast("bigint").alias("late_records"),
+        F.avg(delay).alias("mean_delay_days"),
+    ).withColumn("late_share", safe_ratio(F.col("late_records"), F.col("records")))
+
+
+ABSENCE_LATE_ENTRIES_SQL = """WITH f AS (
+  SELECT absence_date, (epoch(recorded_at) - (absence_date - DATE '1970-01-01') * 86400) / 86400.0 AS delay
+  FROM absences)
+SELECT CAST(date_trunc('month', absence_date) AS DATE) AS month, count(*)::BIGINT AS records,
+  count(*) FILTER (WHERE delay >= 8)::BIGINT AS late_records, avg(delay) AS mean_delay_days,
+  (count(*) FILTER (WHERE delay >= 8))::DOUBLE / count(*) AS late_share
+FROM f GROUP BY 1"""
