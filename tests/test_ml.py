@@ -104,3 +104,11 @@ def test_top_risk_never_rises_with_rank(spark, data_root):
         assert [k for k, _ in ranked] == list(range(1, len(ranked) + 1)) and len(ranked) <= 20
         risks = [v for _, v in ranked]
         assert risks == sorted(risks, reverse=True)
+
+
+def test_stream_scoring_equals_batch_scoring(spark, data_root):
+    from workforce.plans import streams
+    folder = os.path.join(data_root, "sf0.01")
+    batch = modeling.score_table(spark, folder)
+    stream = streams.score_request_stream(spark, folder)
+    assert sorted(map(tuple, batch.collect())) == sorted(map(tuple, stream.collect()))

@@ -9,9 +9,9 @@ import os
 import pytest
 
 import oracle
-from workforce.plans import absence, attrition, etl, evaluation, quality, streams, survey
+from workforce.plans import absence, attrition, etl, evaluation, modeling, quality, streams, survey
 
-MODULES = (absence, attrition, etl, evaluation, quality, streams, survey)
+MODULES = (absence, attrition, etl, evaluation, modeling, quality, streams, survey)
 
 
 def _cases():
@@ -29,7 +29,7 @@ CASES = _cases()
 
 
 def test_every_query_with_sql_is_covered():
-    assert len(CASES) >= 45
+    assert len(CASES) >= 48
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])

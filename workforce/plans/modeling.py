@@ -75,6 +75,32 @@ def fit_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return out.select("EmployeeNumber", vector_to_array(F.col(FEATURES)).alias("scaled_features"))
 
 
+def _fit_features_sql() -> str:
+    from workforce.plans.inputs import SETTLED_CTE
+    from workforce.schema import DEFAULT_CONTRACT as C
+    parts, stats = [], []
+    for f in C.fields:
+        if f in C.bounds:
+            stats.append(f"(SELECT stddev_samp({f}) FROM fit) AS sd_{f}")
+            parts.append(f"[CASE WHEN coalesce(sd_{f}, 0) = 0 THEN 0.0 ELSE {f} / sd_{f} END]")
+        else:
+            # Categories by descending frequency, ties by value; an indicator's
+            # sample deviation follows from its count.
+            stats.append(
+                f"(SELECT list({{'v': v, 'sd': CASE WHEN m < 2 THEN 0.0 ELSE sqrt(k * (m - k) / (m * (m - 1.0))) END}}"
+                f" ORDER BY k DESC, v) FROM (SELECT {f} AS v, count(*) AS k, (SELECT count(*) FROM fit) AS m"
+                f" FROM fit GROUP BY {f}) c) AS cats_{f}")
+            parts.append(f"list_transform(cats_{f}, lambda c: CASE WHEN c.sd = 0 THEN 0.0 "
+                         f"WHEN {f} = c.v THEN 1.0 / c.sd ELSE 0.0 END)")
+    return (f"WITH {SETTLED_CTE},\nfit AS (SELECT * FROM settled WHERE EmployeeNumber % 5 <> 0),\n"
+            f"st AS (SELECT {', '.join(stats)})\n"
+            f"SELECT EmployeeNumber, CAST(list_concat({', '.join(parts)}) AS DOUBLE[]) AS scaled_features "
+            f"FROM settled, st")
+
+
+FIT_FEATURES_SQL = _fit_features_sql()
+
+
 def load_transform_folder(folder: str):
     from pyspark.ml import PipelineModel
     return PipelineModel.load(folder)
