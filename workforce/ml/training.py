@@ -13,18 +13,17 @@ only on the rows, the seed and the settings, not on the cluster's layout.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import PipelineModel
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
-from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.tuning import CrossValidator
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from workforce.functions.labels import leaver_label
-from workforce.ml.features import FEATURES, feature_stages, fit_features
+from workforce.ml.features import FEATURES, fit_features
 
 KEY = "EmployeeNumber"
 LABEL = "label"
@@ -121,33 +120,41 @@ def refit_forest(train_rows: DataFrame, transform: PipelineModel,
 
 
 def cross_validate(train_rows: DataFrame, candidates=CANDIDATES,
-                   partitions: int = FIT_PARTITIONS, parallelism: int = 2):
-    """Mean ROC area of each candidate over key-based folds. Per fold, the
-    feature transform and the forest are fitted on the other folds. Returns
-    (mean areas in candidate order, model refitted with the best settings on
-    all training rows)."""
+                   partitions: int = FIT_PARTITIONS, parallelism: int | None = None):
+    """Mean held-out ROC area of each candidate over the key-based folds.
+
+    For every (candidate, fold) pair the feature transform and the forest are
+    fitted on the other folds and the fold is scored; the pairs are
+    independent Spark jobs and are submitted concurrently from driver
+    threads, so small fits overlap instead of queueing. Returns (mean areas
+    in candidate order, model refitted with the best settings on all training
+    rows); ties go to the earlier candidate.
+    """
+    from workforce.ml.evaluation import curve_areas
+    from workforce.ml.scoring import score
+
     rows = fit_layout(train_rows.withColumn("fold", fold_of()), partitions) \
         .persist(StorageLevel.MEMORY_AND_DISK)
+    tasks = [(c, k) for c in range(len(candidates)) for k in range(FOLDS)]
+
+    def held_out_area(task: tuple[int, int]) -> float | None:
+        c, k = task
+        model = train_forest(rows.where(F.col("fold") != k), candidates[c], partitions)
+        scored = score(rows.where(F.col("fold") == k), model.transform, model.forest, [KEY, LABEL])
+        return curve_areas(scored, "risk", LABEL).first()["roc_auc"]
+
     try:
-        forest = RandomForestClassifier(featuresCol=FEATURES, labelCol=LABEL)
-        pipeline = Pipeline(stages=[*feature_stages(), forest])
-        grid = []
-        for c in candidates:
-            grid.append({forest.numTrees: c.num_trees, forest.maxDepth: c.max_depth,
-                         forest.minInstancesPerNode: c.min_instances_per_node,
-                         forest.featureSubsetStrategy: c.feature_subset, forest.seed: c.seed})
-        evaluator = BinaryClassificationEvaluator(labelCol=LABEL, rawPredictionCol="probability",
-                                                  metricName="areaUnderROC", numBins=0)
-        cv = CrossValidator(estimator=pipeline, estimatorParamMaps=grid, evaluator=evaluator,
-                            foldCol="fold", numFolds=FOLDS, parallelism=parallelism, seed=42)
-        fitted = cv.fit(rows)
-        best_pipeline = fitted.bestModel
-        transform = PipelineModel(stages=best_pipeline.stages[:-1])
-        best = candidates[max(range(len(candidates)), key=lambda i: (fitted.avgMetrics[i], -i))]
-        model = TrainedModel(transform, best_pipeline.stages[-1], best)
-        return list(fitted.avgMetrics), model
+        with ThreadPoolExecutor(max_workers=parallelism or len(tasks)) as pool:
+            areas = list(pool.map(held_out_area, tasks))
     finally:
         rows.unpersist()
+    means = []
+    for c in range(len(candidates)):
+        values = [a for (cc, _), a in zip(tasks, areas) if cc == c and a is not None]
+        means.append(sum(values) / len(values) if values else float("nan"))
+    best = max(range(len(candidates)),
+               key=lambda i: (means[i] if means[i] == means[i] else float("-inf"), -i))
+    return means, train_forest(train_rows, candidates[best], partitions)
 
 
 def train_rows_of(settled: DataFrame) -> DataFrame:

@@ -181,7 +181,7 @@ def select_best_model(spark: SparkSession, data_dir: str) -> DataFrame:
     means, best = cross_validate(rows, CANDIDATES)
     store = ModelStore(spark, fresh_folder(spark, "selected"))
     store.promote(store.add(best.transform, best.forest))
-    top = max(range(len(means)), key=lambda i: (means[i], -i))
+    top = CANDIDATES.index(best.settings)
     out = [(c.name, float(m), i == top) for i, (c, m) in enumerate(zip(CANDIDATES, means))]
     return spark.createDataFrame(out, "candidate string, mean_auc double, chosen boolean")
 

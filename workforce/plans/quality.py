@@ -12,6 +12,8 @@ from workforce.operators.profile import profile_columns as profile
 from workforce.operators.quality import conflicting_rows, duplicate_report
 from workforce.plans.inputs import hr
 from workforce.schema import DEFAULT_CONTRACT, HR_COLUMNS, HR_SCHEMA, SCORING_FIELDS, TABLE_SCHEMAS
+from workforce.session import fresh_folder
+from workforce.sources.sinks import write_table
 from workforce.sources.tables import read_table
 
 _INT = DEFAULT_CONTRACT.integer_fields
@@ -79,8 +81,13 @@ FILL_DEFAULTS_SQL = "SELECT DISTINCT request_id, " + ", ".join(
 
 
 def validate_score_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every failing field of each request, in scoring-record order."""
-    checked = domain.validate(_requests(spark, data_dir))
+    """Every failing field of each request, in scoring-record order. Invalid
+    requests are written whole, with their violations, to a quarantine
+    table; valid ones pass on unchanged (see ``operators.contract.split_valid``)."""
+    requests = _requests(spark, data_dir)
+    _, invalid = domain.split_valid(requests.dropDuplicates(["request_id"]))
+    write_table(invalid, fresh_folder(spark, "quarantine/score_requests"))
+    checked = domain.validate(requests)
     return checked.select("request_id", "violations", "valid").dropDuplicates(["request_id"])
 
 
@@ -91,8 +98,11 @@ FROM score_requests"""
 
 def quarantine_incomplete_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """HR rows that cleaning would drop, once per distinct row, naming the
-    missing columns and how often the row occurs."""
-    return quarantine_incomplete(hr(spark, data_dir))
+    missing columns and how often the row occurs. The rows are written whole
+    to a quarantine table, and the result is read back from it."""
+    folder = fresh_folder(spark, "quarantine/hr_employees")
+    write_table(quarantine_incomplete(hr(spark, data_dir), keep_rows=True), folder)
+    return spark.read.parquet(folder).select("EmployeeNumber", "missing_columns", "copies")
 
 
 QUARANTINE_INCOMPLETE_ROWS_SQL = "SELECT EmployeeNumber, " + _sql_fail_list(
@@ -147,6 +157,8 @@ def validate_retrain_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     checked = batch.withColumn("label", label_of("Attrition")).withColumn(
         "violations", F.concat(domain.violations(),
                                F.array_compact(F.array(F.when(F.col("label").isNull(), F.lit("Attrition"))))))
+    unusable = checked.dropDuplicates(["EmployeeNumber"]).where(F.size("violations") > 0)
+    write_table(unusable, fresh_folder(spark, "quarantine/retrain_batch"))
     return checked.select("EmployeeNumber", "label", "violations",
                           (F.size("violations") == 0).alias("usable")).dropDuplicates(["EmployeeNumber"])
 

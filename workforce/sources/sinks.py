@@ -16,6 +16,7 @@ from __future__ import annotations
 import hashlib
 import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -63,22 +64,26 @@ def write_table(
 
 
 class DeliveryLog:
-    """The record of staged deliveries, kept as a small Parquet table beside
-    the staged table: one row per delivery id."""
+    """The record of staged deliveries, kept as a Parquet table beside the
+    staged table: one row per delivery with the folder holding its rows.
+    Lookups filter the log on the executors; it is never collected."""
 
     def __init__(self, spark: SparkSession, table_path: str):
         self.spark = spark
         self.path = f"{table_path.rstrip('/')}/_deliveries"
 
-    def staged(self) -> set[str]:
+    def table(self) -> DataFrame | None:
         try:
-            rows = self.spark.read.parquet(self.path).select("delivery").collect()
-        except Exception:
-            return set()
-        return {r[0] for r in rows}
+            return self.spark.read.parquet(self.path)
+        except AnalysisException:
+            return None
 
-    def record(self, delivery: str) -> None:
-        (self.spark.createDataFrame([(delivery,)], "delivery string")
+    def has(self, delivery: str) -> bool:
+        log = self.table()
+        return log is not None and log.where(F.col("delivery") == delivery).limit(1).count() > 0
+
+    def record(self, delivery: str, folder: str) -> None:
+        (self.spark.createDataFrame([(delivery, folder)], "delivery string, folder string")
          .withColumn("staged_at", F.current_timestamp())
          .write.mode("append").parquet(self.path))
 
@@ -92,6 +97,11 @@ def delivery_id(source: DataFrame, name: str | None = None) -> str:
     return hashlib.sha256("\n".join(files).encode()).hexdigest()[:32]
 
 
+def _folder_key(delivery: str) -> str:
+    # A letter first, so the folder value is always read back as text.
+    return "d" + hashlib.sha1(delivery.encode()).hexdigest()[:16]
+
+
 def stage_delivery_once(
     spark: SparkSession,
     source: DataFrame,
@@ -102,22 +112,23 @@ def stage_delivery_once(
     before. Returns whether rows were added."""
     delivery = delivery_id(source, delivery)
     log = DeliveryLog(spark, table_path)
-    if delivery in log.staged():
+    if log.has(delivery):
         return False
-    folder = f"{table_path.rstrip('/')}/delivery={hashlib.sha1(delivery.encode()).hexdigest()[:16]}"
+    key = _folder_key(delivery)
     # Overwrite makes a rerun after a failure replace any partial output of
     # the failed attempt; the log entry is written only after the commit.
-    source.write.mode("overwrite").parquet(folder)
-    log.record(delivery)
+    source.write.mode("overwrite").parquet(f"{table_path.rstrip('/')}/delivery={key}")
+    log.record(delivery, key)
     return True
 
 
 def read_staged_deliveries(spark: SparkSession, table_path: str, schema) -> DataFrame:
-    """The staged table built by :func:`stage_delivery_once`: every recorded
-    delivery's rows. Folders of failed, unrecorded attempts are ignored."""
-    done = DeliveryLog(spark, table_path).staged()
-    folders = [f"{table_path.rstrip('/')}/delivery={hashlib.sha1(d.encode()).hexdigest()[:16]}"
-               for d in sorted(done)]
-    if not folders:
+    """The staged table built by :func:`stage_delivery_once`: the rows of every
+    recorded delivery. Folders of failed, unrecorded attempts are ignored."""
+    log = DeliveryLog(spark, table_path).table()
+    if log is None:
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(*folders)
+    root = table_path.rstrip("/")
+    staged = spark.read.option("basePath", root).parquet(f"{root}/delivery=*")
+    done = log.select(F.col("folder").alias("delivery"))
+    return staged.join(done, "delivery", "left_semi").select(*schema.fieldNames())
