@@ -96,3 +96,14 @@ def test_equal_groups_sizes(spark):
         sizes = [r[1] for r in df.groupBy("g").count().orderBy("g").collect()]
         assert max(sizes) - min(sizes) <= 1 and sizes == sorted(sizes, reverse=True)
         assert sum(sizes) == total
+
+
+def test_cut_counts_match_confusion(spark):
+    rnd = random.Random(9)
+    # Made-up scores in [0, 1] with ties at the cut.
+    rows = [(rnd.choice([0.2, 0.5, 0.5, 0.7, rnd.random()]), float(rnd.random() < 0.4)) for _ in range(300)]
+    df = _scored(spark, rows)
+    got = curve_areas(df, "score", "label", cut=0.5).first()
+    want = confusion(df, "label", F.col("score") > 0.5).first()
+    assert (got.tp, got.fp, got.fn, got.tn) == (want.tp, want.fp, want.fn, want.tn)
+    assert got.accuracy == pytest.approx(want.accuracy) and got.majority_rate == pytest.approx(want.majority_rate)

@@ -9,9 +9,9 @@ import os
 import pytest
 
 import oracle
-from workforce.plans import absence, attrition, etl, evaluation, modeling, quality, streams, survey
+from workforce.plans import absence, attrition, etl, evaluation, modeling, monitoring, quality, streams, survey
 
-MODULES = (absence, attrition, etl, evaluation, modeling, quality, streams, survey)
+MODULES = (absence, attrition, etl, evaluation, modeling, monitoring, quality, streams, survey)
 
 
 def _cases():

@@ -73,27 +73,43 @@ def threshold_sweep(scored: DataFrame, score: str, label: str) -> DataFrame:
     )
 
 
-def curve_areas(scored: DataFrame, score: str, label: str) -> DataFrame:
+def curve_areas(scored: DataFrame, score: str, label: str, cut: float | None = None) -> DataFrame:
     """One row: employees, positives, roc_auc, pr_auc (areas NULL when either
-    class is empty)."""
+    class is empty). With ``cut``, also the confusion counts and accuracy of
+    predicting leaving when the score exceeds ``cut``, read off the same
+    per-threshold counts, plus the majority-class rate."""
     t = threshold_counts(scored, score, label)
     tp, fp = F.col("tp"), F.col("fp")
     ctp, cfp = F.col("cum_tp"), F.col("cum_fp")
     precision = ctp / (ctp + cfp)
     prev_n = ctp + cfp - tp - fp
     prev_precision = F.when(prev_n > 0, (ctp - tp) / prev_n).otherwise(precision)
-    parts = t.agg(
+    aggs = [
         F.sum(fp * (ctp - tp / 2.0)).alias("__roc"),
         F.sum(tp * (precision + prev_precision) / 2.0).alias("__pr"),
         F.max("all_tp").alias("__p"),
         F.max("all_fp").alias("__n"),
-    )
+    ]
+    if cut is not None:
+        above = F.col("threshold") > F.lit(cut)
+        aggs += [F.coalesce(F.sum(F.when(above, tp)), F.lit(0)).alias("__tp"),
+                 F.coalesce(F.sum(F.when(above, fp)), F.lit(0)).alias("__fp")]
+    parts = t.agg(*aggs)
     p = F.coalesce(F.col("__p"), F.lit(0))
     n = F.coalesce(F.col("__n"), F.lit(0))
     both = (p > 0) & (n > 0)
-    return parts.select(
+    out = [
         (p + n).cast("bigint").alias("employees"),
         p.cast("bigint").alias("positives"),
         F.when(both, F.col("__roc") / (p * n)).alias("roc_auc"),
         F.when(both, F.col("__pr") / p).alias("pr_auc"),
-    )
+    ]
+    if cut is not None:
+        tp_cut, fp_cut = F.col("__tp"), F.col("__fp")
+        out += [
+            tp_cut.cast("bigint").alias("tp"), fp_cut.cast("bigint").alias("fp"),
+            (p - tp_cut).cast("bigint").alias("fn"), (n - fp_cut).cast("bigint").alias("tn"),
+            safe_ratio(tp_cut + n - fp_cut, p + n).alias("accuracy"),
+            safe_ratio(F.greatest(p, n), p + n).alias("majority_rate"),
+        ]
+    return parts.select(*out)

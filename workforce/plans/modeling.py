@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from workforce.functions.labels import encode_label
 from workforce.ml.artifacts import ModelStore
-from workforce.ml.evaluation import confusion, curve_areas
+from workforce.ml.evaluation import curve_areas
 from workforce.ml.features import FEATURES, fit_features as fit_transform, slot_fields
 from workforce.ml.scoring import score
 from workforce.ml.training import (
@@ -149,15 +149,8 @@ def calibration_deciles(spark: SparkSession, data_dir: str) -> DataFrame:
 def model_holdout_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Held-out accuracy, majority-class rate and curve areas of the forest."""
     test = _risks(spark, data_dir).where(F.col("split") == "test")
-    acc = confusion(test, "label", F.col("risk") > 0.5).select(
-        F.col("employees").alias("test_rows"), "accuracy", "majority_rate")
-    areas = curve_areas(test, "risk", "label").select("roc_auc", "pr_auc")
-    return _side_by_side(acc, areas)
-
-
-def _side_by_side(left: DataFrame, right: DataFrame) -> DataFrame:
-    # Both sides are single-row aggregates; a constant key pairs them.
-    return left.withColumn("__k", F.lit(0)).join(right.withColumn("__k", F.lit(0)), "__k").drop("__k")
+    return curve_areas(test, "risk", "label", cut=0.5).select(
+        F.col("employees").alias("test_rows"), "accuracy", "majority_rate", "roc_auc", "pr_auc")
 
 
 def rank_factors(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -266,12 +259,9 @@ def retrain_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def judged(name: str, forest) -> DataFrame:
         scored = score(test, transform, forest, ["EmployeeNumber", "label"])
-        acc = confusion(scored, "label", F.col("risk") > 0.5)
-        area = curve_areas(scored, "risk", "label")
-        return _side_by_side(
-            acc.select(F.lit(name).alias("model"), F.lit(n_train).cast("bigint").alias("train_rows"),
-                       F.col("employees").alias("test_rows"), "accuracy", "majority_rate"),
-            area.select("roc_auc"))
+        return curve_areas(scored, "risk", "label", cut=0.5).select(
+            F.lit(name).alias("model"), F.lit(n_train).cast("bigint").alias("train_rows"),
+            F.col("employees").alias("test_rows"), "accuracy", "majority_rate", "roc_auc")
 
     result = judged("current", current).unionByName(judged("refit", refit))
     figures = {r["model"]: r["roc_auc"] for r in result.select("model", "roc_auc").collect()}

@@ -67,3 +67,45 @@ SELECT CAST(date_trunc('quarter', CAST(timezone('UTC', submitted_at) AS DATE)) A
   {_sql_key("department")} AS department_key, count(DISTINCT response_id)::BIGINT AS responses,
   avg(rating) AS mean_rating, avg(satisfied) AS satisfied_share
 FROM r GROUP BY 1, 2"""
+
+
+def department_satisfaction_vs_attrition(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Survey satisfaction beside the leaving rate of each department, the two
+    linked by loosely compared department names (the survey has no employee
+    key). Each side is aggregated on its own first, so only one row per
+    department and side is joined; departments seen on one side only keep
+    NULLs for the other."""
+    from workforce.functions.labels import is_leaver
+    from workforce.functions.numeric import safe_ratio
+    from workforce.plans.inputs import settled
+
+    people = settled(spark, data_dir).withColumn("department_key", loose_key("Department")) \
+        .groupBy("department_key").agg(
+            F.count(F.lit(1)).cast("bigint").alias("employees"),
+            F.count_if(is_leaver()).cast("bigint").alias("leavers")) \
+        .withColumn("leave_rate", safe_ratio(F.col("leavers"), F.col("employees")))
+    answers = _responses(spark, data_dir, "department", "rating", "satisfied") \
+        .withColumn("department_key", loose_key("department")).where(F.col("department_key").isNotNull())
+    opinions = _satisfaction(answers, "department_key").drop("rated")
+    return people.join(opinions, "department_key", "full_outer").select(
+        "department_key", "employees", "leavers", "leave_rate", "responses", "mean_rating",
+        "satisfied_share")
+
+
+def _department_sql() -> str:
+    from workforce.plans.inputs import SETTLED_CTE
+    return f"""WITH {SETTLED_CTE},
+people AS (SELECT {_sql_key("Department")} AS department_key, count(*)::BIGINT AS employees,
+             count(*) FILTER (WHERE Attrition = 'Yes')::BIGINT AS leavers,
+             (count(*) FILTER (WHERE Attrition = 'Yes'))::DOUBLE / count(*) AS leave_rate
+           FROM settled GROUP BY 1),
+r AS (SELECT DISTINCT response_id, department, rating, satisfied FROM survey_responses),
+opinions AS (SELECT {_sql_key("department")} AS department_key, count(*)::BIGINT AS responses,
+               avg(rating) AS mean_rating, avg(satisfied) AS satisfied_share
+             FROM r WHERE department IS NOT NULL GROUP BY 1)
+SELECT coalesce(p.department_key, o.department_key) AS department_key, p.employees, p.leavers,
+  p.leave_rate, o.responses, o.mean_rating, o.satisfied_share
+FROM people p FULL OUTER JOIN opinions o ON p.department_key = o.department_key"""
+
+
+DEPARTMENT_SATISFACTION_VS_ATTRITION_SQL = _department_sql()
