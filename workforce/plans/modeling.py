@@ -8,6 +8,7 @@ not refit it; every fit is saved to the shared folder as it is made.
 
 from __future__ import annotations
 
+from pyspark.ml import PipelineModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,8 +31,8 @@ from workforce.ml.training import (
 )
 from workforce.operators.contract import split_valid, validate
 from workforce.operators.ranking import equal_groups, ordered_positions, top_k_per_group
-from workforce.plans.inputs import settled
-from workforce.schema import SCORING_FIELDS
+from workforce.plans.inputs import SETTLED_CTE, settled
+from workforce.schema import DEFAULT_CONTRACT, SCORING_FIELDS
 from workforce.session import fresh_folder
 from workforce.sources.sinks import write_table
 from workforce.sources.tables import read_table
@@ -70,14 +71,13 @@ def fit_features(spark: SparkSession, data_dir: str) -> DataFrame:
     transform = fit_transform(train)
     folder = fresh_folder(spark, "transform")
     transform.write().overwrite().save(folder)
-    reloaded = load_transform_folder(folder)
+    reloaded = PipelineModel.load(folder)
     out = reloaded.transform(s.drop("Attrition"))
     return out.select("EmployeeNumber", vector_to_array(F.col(FEATURES)).alias("scaled_features"))
 
 
 def _fit_features_sql() -> str:
-    from workforce.plans.inputs import SETTLED_CTE
-    from workforce.schema import DEFAULT_CONTRACT as C
+    C = DEFAULT_CONTRACT
     parts, stats = [], []
     for f in C.fields:
         if f in C.bounds:
@@ -101,11 +101,6 @@ def _fit_features_sql() -> str:
 FIT_FEATURES_SQL = _fit_features_sql()
 
 
-def load_transform_folder(folder: str):
-    from pyspark.ml import PipelineModel
-    return PipelineModel.load(folder)
-
-
 def train_forest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Held-out predictions of the forest trained on training employees."""
     r = _risks(spark, data_dir).where(F.col("split") == "test")
