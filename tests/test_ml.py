@@ -112,3 +112,35 @@ def test_stream_scoring_equals_batch_scoring(spark, data_root):
     batch = modeling.score_table(spark, folder)
     stream = streams.score_request_stream(spark, folder)
     assert sorted(map(tuple, batch.collect())) == sorted(map(tuple, stream.collect()))
+
+
+def test_retrain_promotes_only_a_refit_that_is_not_worse(spark, data_root, scratch):
+    from workforce.jobs import modeling as jobs
+    folder = os.path.join(data_root, "sf0.01")
+    hr = spark.read.parquet(os.path.join(folder, "hr_employees.parquet"))
+    run = jobs.train_and_save(spark, hr, f"{scratch}/store")
+    before = run.store.current()
+    batch = spark.read.parquet(os.path.join(folder, "retrain_batch.parquet"))
+    result = {r.model: r for r in jobs.retrain(batch, run.store, f"{scratch}/quarantine").collect()}
+    assert set(result) == {"current", "refit"}
+    assert result["current"].test_rows == result["refit"].test_rows > 0
+    after = run.store.current()
+    if result["refit"].roc_auc >= result["current"].roc_auc:
+        assert after != before
+    else:
+        assert after == before
+    quarantined = spark.read.parquet(f"{scratch}/quarantine")
+    assert quarantined.where("valid AND label IS NOT NULL").count() == 0
+    assert quarantined.count() > 0
+
+
+def test_typed_records(spark):
+    from workforce.operators.contract import as_scoring_records, records_from_values
+    values = tuple(DEFAULT_CONTRACT.defaults[f] for f in DEFAULT_CONTRACT.fields)
+    df = records_from_values(spark, [values])
+    assert df.columns == list(DEFAULT_CONTRACT.fields)
+    wide = df.withColumn("request_id", F.lit(7)).withColumn("Age", F.lit("41"))
+    typed = as_scoring_records(wide, ["request_id"])
+    assert typed.columns[0] == "request_id" and typed.first().Age == 41
+    with pytest.raises(ValueError):
+        as_scoring_records(df.drop("OverTime"))

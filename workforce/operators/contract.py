@@ -90,3 +90,19 @@ def split_valid(df: DataFrame, contract: ScoringContract = DEFAULT_CONTRACT) ->
     good = checked.where(F.col("valid")).drop("violations", "valid")
     bad = checked.where(~F.col("valid")).drop("valid")
     return good, bad
+
+
+def records_from_values(spark, rows, contract: ScoringContract = DEFAULT_CONTRACT) -> DataFrame:
+    """Bind positional value tuples (in record order) to the scoring schema."""
+    return spark.createDataFrame(rows, contract.record_schema())
+
+
+def as_scoring_records(df: DataFrame, keys: list[str] | tuple[str, ...] = (),
+                       contract: ScoringContract = DEFAULT_CONTRACT) -> DataFrame:
+    """``keys`` followed by the scoring fields, matched by name and cast to
+    the scoring types; a field missing from ``df`` fails."""
+    missing = [f for f in contract.fields if f not in df.columns]
+    if missing:
+        raise ValueError(f"scoring fields missing: {missing}")
+    return df.select(*[col(k) for k in keys],
+                     *[col(f).cast(contract.spark_type(f)).alias(f) for f in contract.fields])

@@ -13,7 +13,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from workforce.functions.labels import encode_label
+from workforce.jobs import modeling as model_jobs
 from workforce.ml.artifacts import ModelStore
 from workforce.ml.evaluation import curve_areas
 from workforce.ml.features import FEATURES, fit_features as fit_transform, slot_fields
@@ -26,12 +26,10 @@ from workforce.ml.training import (
     cross_validate,
     labelled,
     memo_key,
-    refit_forest,
-    train_forest as fit_forest,
 )
-from workforce.operators.contract import split_valid, validate
+from workforce.operators.contract import validate
 from workforce.operators.ranking import equal_groups, ordered_positions, top_k_per_group
-from workforce.plans.inputs import SETTLED_CTE, settled
+from workforce.plans.inputs import SETTLED_CTE, hr, settled
 from workforce.schema import DEFAULT_CONTRACT, SCORING_FIELDS
 from workforce.session import fresh_folder
 from workforce.sources.sinks import write_table
@@ -46,12 +44,8 @@ def trained_model(spark: SparkSession, data_dir: str,
     in a model store and promoted there as the current version."""
     key = memo_key(spark, data_dir, settings)
     if key not in _MODELS:
-        rows = labelled(settled(spark, data_dir)).where(F.col("split") == "train")
-        model = fit_forest(rows, settings)
-        store = ModelStore(spark, fresh_folder(spark, "models"))
-        version = store.add(model.transform, model.forest)
-        store.promote(version)
-        _MODELS[key] = (model, store, version)
+        run = model_jobs.train_and_save(spark, hr(spark, data_dir), fresh_folder(spark, "models"), settings)
+        _MODELS[key] = (run.model, run.store, run.version)
     return _MODELS[key]
 
 
@@ -214,12 +208,9 @@ def _current(spark: SparkSession, data_dir: str):
 def score_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every distinct valid scoring request scored with the saved models;
     invalid requests go to a quarantine table with their violations."""
-    transform, forest = _current(spark, data_dir)
-    requests = read_table(spark, data_dir, "score_requests").dropDuplicates(["request_id"])
-    good, bad = split_valid(requests)
-    write_table(bad, fresh_folder(spark, "quarantine/score_requests"))
-    return score(good, transform, forest, ["request_id", "EmployeeNumber"]).select(
-        "request_id", "EmployeeNumber", "risk", "prediction")
+    _, store, _ = trained_model(spark, data_dir)
+    return model_jobs.score_requests(read_table(spark, data_dir, "score_requests"), store,
+                                     fresh_folder(spark, "quarantine/score_requests"))
 
 
 def score_single_record(spark: SparkSession, data_dir: str, request_id: int | None = None) -> DataFrame:
@@ -239,29 +230,11 @@ def score_single_record(spark: SparkSession, data_dir: str, request_id: int | No
 
 def retrain_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refit the forest on the new labelled batch with the transform frozen,
-    judge current and refit on held-out batch rows, keep the better one."""
-    _, store, version = trained_model(spark, data_dir)
-    transform, current = store.load()
-    batch = read_table(spark, data_dir, "retrain_batch").dropDuplicates(["EmployeeNumber"])
-    checked = validate(batch).withColumn("label", encode_label("Attrition"))
-    usable = checked.where(F.col("valid") & F.col("label").isNotNull())
-    unusable = checked.where(~(F.col("valid") & F.col("label").isNotNull()))
-    write_table(unusable, fresh_folder(spark, "quarantine/retrain_batch"))
-    train = usable.where(F.col("EmployeeNumber") % 5 != 0)
-    test = usable.where(F.col("EmployeeNumber") % 5 == 0)
-    refit = refit_forest(train, transform, current)
-    n_train = train.count()
-
-    def judged(name: str, forest) -> DataFrame:
-        scored = score(test, transform, forest, ["EmployeeNumber", "label"])
-        return curve_areas(scored, "risk", "label", cut=0.5).select(
-            F.lit(name).alias("model"), F.lit(n_train).cast("bigint").alias("train_rows"),
-            F.col("employees").alias("test_rows"), "accuracy", "majority_rate", "roc_auc")
-
-    result = judged("current", current).unionByName(judged("refit", refit))
-    figures = {r["model"]: r["roc_auc"] for r in result.select("model", "roc_auc").collect()}
-    candidate = store.add(transform, refit, transform_folder=version)
-    if figures.get("refit") is not None and (figures.get("current") is None
-                                             or figures["refit"] >= figures["current"]):
-        store.promote(candidate)
-    return result
+    judge current and refit on held-out batch rows, keep the better one.
+    The refit works on its own copy of the model store, so other queries of
+    the same application keep scoring with the trained model."""
+    model, _, version = trained_model(spark, data_dir)
+    store = ModelStore(spark, fresh_folder(spark, "retraining"))
+    store.promote(store.add(model.transform, model.forest, transform_folder=version))
+    return model_jobs.retrain(read_table(spark, data_dir, "retrain_batch"), store,
+                              fresh_folder(spark, "quarantine/retrain_batch"))
