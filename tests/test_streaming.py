@@ -68,3 +68,24 @@ def test_daily_hours_sets_late_rows_aside(spark, scratch):
     r = streams.read_daily_hours(spark, run).first()
     assert (r.records, r.hours, r.employees, r.late_records) == (3, 5.0, 2, 1)
     assert spark.read.parquet(f"{run}/late").where(F.col("employee_id") == 3).count() == 1
+
+
+def test_department_stream_salted_equals_broadcast(spark, scratch):
+    rows = _rows(spark, [(1, 2.0, False), (1, 3.0, False), (2, float("nan"), False), (3, 5.0, True),
+                         (None, 1.0, False), (9, 4.0, False)] + [(1, float(h), False) for h in range(40)])
+    src = f"{scratch}/in"
+    os.makedirs(src)
+    _deliver(spark, rows, src, "a")
+    # Made-up HR pairs: employee 1 in two departments, 9 has none.
+    pairs = spark.createDataFrame([(1, "Sales"), (1, "R&D"), (2, "Sales"), (3, None)],
+                                  "EmployeeNumber bigint, Department string")
+    results = []
+    for limit in (10, 0):
+        run = f"{scratch}/run{limit}"
+        finish(*streams.department_hours(file_stream(spark, src + "/*", ABSENCE_SCHEMA), pairs, run,
+                                         broadcast_limit_rows=limit))
+        results.append(sorted(map(str, streams.read_department_hours(spark, run).collect())))
+    assert results[0] == results[1]
+    by_dept = {r.split("Department=")[1].split(",")[0]: r for r in results[0]}
+    assert "records=43" in by_dept["'Sales'"] and "records=42" in by_dept["'R&D'"]
+    assert "records=3" in by_dept["None"]

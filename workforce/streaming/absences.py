@@ -98,17 +98,46 @@ def read_daily_hours(spark, folder: str) -> DataFrame:
                          "late_records")
 
 
+# Largest static side, in rows, that the department stream broadcasts; above
+# it the join is salted instead.
+BROADCAST_LIMIT_ROWS = 5_000_000
+SALT_BUCKETS = 16
+
+
+def join_static_pairs(stream: DataFrame, pairs: DataFrame, pair_rows: int,
+                      broadcast_limit_rows: int = BROADCAST_LIMIT_ROWS,
+                      salt_buckets: int = SALT_BUCKETS) -> DataFrame:
+    """Left join of the absence stream to static (EmployeeNumber, Department)
+    pairs, safe when one employee holds a large share of the stream.
+
+    Streaming queries run without adaptive skew handling. A static side of
+    ``pair_rows`` rows within the limit is broadcast, so the stream is not
+    shuffled at all. A larger one is joined on (key, salt): each absence row
+    gets a salt from a hash of its own values and the static side is
+    repeated once per salt, so one employee's absences spread over
+    ``salt_buckets`` tasks while every row still meets exactly its pairs.
+    """
+    if pair_rows <= broadcast_limit_rows:
+        joined = stream.join(F.broadcast(pairs), stream["employee_id"] == pairs["EmployeeNumber"], "left")
+        return joined.drop("EmployeeNumber")
+    salted = stream.withColumn("__salt", F.pmod(F.xxhash64(*stream.columns), F.lit(salt_buckets)))
+    spread = pairs.withColumn("__salt", F.explode(F.sequence(F.lit(0), F.lit(salt_buckets - 1)))) \
+        .withColumn("__salt", F.col("__salt").cast("long"))
+    cond = (salted["employee_id"] == spread["EmployeeNumber"]) & (salted["__salt"] == spread["__salt"])
+    return salted.join(spread, cond, "left").drop("EmployeeNumber", "__salt")
+
+
 def department_hours(stream: DataFrame, hr_pairs: DataFrame, folder: str,
-                     available_now: bool = True) -> list[StreamingQuery]:
+                     available_now: bool = True,
+                     broadcast_limit_rows: int = BROADCAST_LIMIT_ROWS) -> list[StreamingQuery]:
     """Running absence totals per department of the absence's employee.
 
     ``hr_pairs`` holds distinct (EmployeeNumber, Department) pairs of the
-    cleaned HR table; it is read once for the run and kept for every
-    trigger. Absences without a pair count under a NULL department.
+    cleaned HR table; it is read and sized once for the run and kept for
+    every trigger. Absences without a pair count under a NULL department.
     """
     pairs = hr_pairs.persist()
-    joined = stream.join(pairs, stream["employee_id"] == pairs["EmployeeNumber"], "left") \
-        .drop("EmployeeNumber")
+    joined = join_static_pairs(stream, pairs, pairs.count(), broadcast_limit_rows)
     totals = joined.groupBy("Department").agg(
         F.count(F.lit(1)).cast("bigint").alias("records"),
         F.coalesce(F.sum(present("absence_hours")), F.lit(0.0)).alias("hours"))
