@@ -154,7 +154,7 @@ def cross_validate(train_rows: DataFrame, candidates=CANDIDATES,
         means.append(sum(values) / len(values) if values else float("nan"))
     best = max(range(len(candidates)),
                key=lambda i: (means[i] if means[i] == means[i] else float("-inf"), -i))
-    return means, train_forest(train_rows, candidates[best], partitions)
+    return means, best
 
 
 def train_rows_of(settled: DataFrame) -> DataFrame:

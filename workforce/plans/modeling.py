@@ -158,12 +158,12 @@ def rank_factors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def select_best_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cross-validated ROC area of each candidate forest over key-based
-    folds of the training employees; the best is refitted and saved."""
+    folds of the training employees. The chosen settings are refitted on all
+    training employees and saved (a fit with the same rows, settings and
+    seed made earlier in the application is reused, being identical)."""
     rows = labelled(settled(spark, data_dir)).where(F.col("split") == "train")
-    means, best = cross_validate(rows, CANDIDATES)
-    store = ModelStore(spark, fresh_folder(spark, "selected"))
-    store.promote(store.add(best.transform, best.forest))
-    top = CANDIDATES.index(best.settings)
+    means, top = cross_validate(rows, CANDIDATES)
+    trained_model(spark, data_dir, CANDIDATES[top])
     out = [(c.name, float(m), i == top) for i, (c, m) in enumerate(zip(CANDIDATES, means))]
     return spark.createDataFrame(out, "candidate string, mean_auc double, chosen boolean")
 
