@@ -81,3 +81,20 @@ def test_jdbc_zone_round_trip(spark):
     zone.write(df, "T1", "overwrite")
     zone.write(df, "T1", "append")
     assert zone.read(spark, "T1").count() == 4
+
+
+def test_jdbc_partitioned_read_keeps_out_of_range_and_null_keys(spark):
+    try:
+        spark._jvm.java.lang.Class.forName("org.apache.derby.jdbc.EmbeddedDriver")
+    except Exception:
+        pytest.skip("no embedded JDBC driver on the class path")
+    from workforce.sources.jdbc import read_jdbc, write_jdbc
+    url = "jdbc:derby:memory:wfparts;create=true"
+    props = {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
+    rows = [(i, float(i)) for i in range(-5, 120)] + [(None, 1.0)]
+    write_jdbc(spark.createDataFrame(rows, "k int, v double"), url, "PARTS", "overwrite", props)
+    df = read_jdbc(spark, url, "PARTS", props, partition_column="k", lower_bound=0, upper_bound=100,
+                   num_partitions=4)
+    assert df.rdd.getNumPartitions() == 4
+    assert df.count() == len(rows)
+    assert df.where("k IS NULL").count() == 1

@@ -19,6 +19,15 @@ _NUMERIC = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType, T.D
             T.DecimalType)
 
 
+def _is_numeric(f: T.StructField) -> bool:
+    return isinstance(f.dataType, _NUMERIC)
+
+
+def _missing(f: T.StructField):
+    c = col(f.name)
+    return c.isNull() | F.isnan(c) if isinstance(f.dataType, (T.FloatType, T.DoubleType)) else c.isNull()
+
+
 def profile_columns(df: DataFrame, exact: bool = True, rsd: float = 0.01) -> DataFrame:
     """One row per column: row_count, null_count, distinct_count, min_value,
     max_value, mean and stddev (sample; NULL below two values).
@@ -31,19 +40,18 @@ def profile_columns(df: DataFrame, exact: bool = True, rsd: float = 0.01) -> Dat
     cells = []
     for f in df.schema.fields:
         c = col(f.name)
+        missing = _missing(f)
         floating = isinstance(f.dataType, (T.FloatType, T.DoubleType))
-        missing = c.isNull() | F.isnan(c) if floating else c.isNull()
-        if floating:
-            # Distinct by value: -0.0 and 0.0 are one value.
-            text = F.when(~missing, (c + F.lit(0.0)).cast("string"))
-        else:
-            text = F.when(~missing, c.cast("string"))
-        number = F.when(~missing, c.cast("double")) if isinstance(f.dataType, _NUMERIC) else F.lit(None).cast("double")
+        value = c + F.lit(0.0) if floating else c  # -0.0 and 0.0 are one value
+        # Exact counts compare the values themselves, as text; approximate
+        # counts only need a 64-bit hash of each value.
+        key = value.cast("string") if exact else F.xxhash64(value)
+        number = F.when(~missing, c.cast("double")) if _is_numeric(f) else F.lit(None).cast("double")
         cells.append(F.struct(F.lit(f.name).alias("column_name"), missing.alias("missing"),
-                              text.alias("text"), number.alias("number")))
+                              F.when(~missing, key).alias("value"), number.alias("number")))
     long = df.select(F.inline(F.array(*cells)))
-    distinct = (F.count_distinct("text") if exact else F.approx_count_distinct("text", rsd))
-    stats = long.groupBy("column_name").agg(
+    distinct = F.count_distinct("value") if exact else F.approx_count_distinct("value", rsd)
+    return long.groupBy("column_name").agg(
         F.count(F.lit(1)).cast("bigint").alias("row_count"),
         F.count_if("missing").cast("bigint").alias("null_count"),
         distinct.cast("bigint").alias("distinct_count"),
@@ -52,4 +60,12 @@ def profile_columns(df: DataFrame, exact: bool = True, rsd: float = 0.01) -> Dat
         F.avg("number").alias("mean"),
         F.stddev_samp("number").alias("stddev"),
     )
-    return stats
+
+
+def _is_numeric(f: T.StructField) -> bool:
+    return isinstance(f.dataType, _NUMERIC)
+
+
+def _missing(f: T.StructField):
+    c = col(f.name)
+    return c.isNull() | F.isnan(c) if isinstance(f.dataType, (T.FloatType, T.DoubleType)) else c.isNull()
