@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from workforce.functions.labels import encode_label as label_of
+from workforce.functions.text import loose_key
 from workforce.operators import contract as domain
 from workforce.operators.cleaning import quarantine_incomplete
 from workforce.operators.profile import profile_columns as profile
@@ -212,3 +213,34 @@ PROFILE_COLUMNS_SQL = _profile_sql("hr_employees", HR_SCHEMA)
 def profile_columns_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """One-pass profile of the large absence table, distinct counts approximate."""
     return profile(read_table(spark, data_dir, "absences"), exact=False)
+
+
+def category_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Text values of the HR data that are not listed options of their
+    field, with how many rows carry each and the listed option they equal
+    when compared loosely (white space collapsed, trimmed, lower case); NULL
+    when none does. Shows which variants a repair step could map back."""
+    rows = hr(spark, data_dir)
+    cells = F.array(*[F.struct(F.lit(f).alias("field"), F.col(f).alias("value")) for f in _TEXT])
+    counts = rows.select(F.inline(cells)).where(F.col("value").isNotNull()) \
+        .groupBy("field", "value").agg(F.count(F.lit(1)).cast("bigint").alias("rows"))
+    listed = [(f, o, o.lower()) for f in _TEXT for o in DEFAULT_CONTRACT.options[f]]
+    # The option list is fixed by the form (a few dozen rows).
+    options = spark.createDataFrame(listed, "field string, option string, option_key string")
+    unlisted = counts.join(options, (counts["field"] == options["field"]) & (counts["value"] == options["option"]),
+                           "left_anti")
+    keyed = unlisted.withColumn("__key", loose_key("value"))
+    matched = keyed.join(F.broadcast(options), (keyed["field"] == options["field"])
+                         & (keyed["__key"] == options["option_key"]), "left")
+    return matched.select(keyed["field"], "value", "rows", F.col("option").alias("loose_match"))
+
+
+CATEGORY_VARIANTS_SQL = "WITH cells AS (" + " UNION ALL ".join(
+    f"SELECT '{f}' AS field, {f} AS value FROM hr_employees WHERE {f} IS NOT NULL AND NOT ({_sql_text_ok(f)})"
+    for f in _TEXT) + """),
+options AS (""" + " UNION ALL ".join(
+    f"SELECT '{f}' AS field, '{o}' AS option" for f in _TEXT for o in DEFAULT_CONTRACT.options[f]) + """)
+SELECT c.field, c.value, count(*)::BIGINT AS rows, any_value(o.option) AS loose_match
+FROM cells c LEFT JOIN options o ON c.field = o.field
+  AND lower(trim(regexp_replace(c.value, '[\\s\\pZ\\x{0085}\\x{000B}]+', ' ', 'g'))) = lower(o.option)
+GROUP BY c.field, c.value"""
