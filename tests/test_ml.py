@@ -144,3 +144,14 @@ def test_typed_records(spark):
     assert typed.columns[0] == "request_id" and typed.first().Age == 41
     with pytest.raises(ValueError):
         as_scoring_records(df.drop("OverTime"))
+
+
+def test_weekly_job_writes_exploration_and_current_model(spark, data_root, scratch):
+    from workforce.jobs import modeling as jobs
+    hr = spark.read.parquet(os.path.join(data_root, "sf0.01", "hr_employees.parquet"))
+    run, summary = jobs.weekly(spark, hr, f"{scratch}/weekly")
+    assert run.store.current() == run.version
+    for name, rows in (("profile_columns", 24), ("label_correlation", 16)):
+        assert spark.read.parquet(f"{run.version}/exploration/{name}").count() == rows
+    r = summary.first()
+    assert r.test_rows > 0 and 0.0 <= r.accuracy <= 1.0 and r.roc_auc >= 0.75

@@ -49,6 +49,38 @@ def train_and_save(spark: SparkSession, hr: DataFrame, store_root: str,
     return Training(model, store, version)
 
 
+def weekly(spark: SparkSession, hr: DataFrame, store_root: str,
+           settings: ForestSettings = DEFAULT_SETTINGS) -> tuple[Training, DataFrame]:
+    """The weekly run: explore, fit features, train and save.
+
+    Writes the column profile, the leaving rate per factor level and the
+    correlations with leaving under the new version's ``exploration``
+    folder, trains and saves the transform and forest, and returns the
+    training together with a one-row summary of held-out figures.
+    """
+    from workforce.operators.exploration import correlations_with_leaving, rates_by_factor
+    from workforce.operators.profile import profile_columns
+    from workforce.schema import HR_NUMERIC_FIELDS, SCORING_FIELDS
+
+    run = train_and_save(spark, hr, store_root, settings)
+    people = settled_employees(hr)
+    for name, table in (("profile_columns", profile_columns(hr)),
+                        ("rate_by_factor", rates_by_factor(people, (*SCORING_FIELDS, "Education"))),
+                        ("label_correlation", correlations_with_leaving(people, HR_NUMERIC_FIELDS))):
+        write_table(table, f"{run.version}/exploration/{name}")
+    return run, holdout_summary(run, hr)
+
+
+def holdout_summary(run: Training, hr: DataFrame) -> DataFrame:
+    """Held-out accuracy, majority-class rate and curve areas of a training."""
+    test = labelled(settled_employees(hr)).where(F.col("split") == "test")
+    scored = score(test, run.model.transform, run.model.forest, ["EmployeeNumber", "label"])
+    return curve_areas(scored, "risk", "label", cut=0.5).select(
+        F.lit(run.version).alias("model_version"),
+        F.lit(run.model.settings.name).alias("settings"),
+        F.col("employees").alias("test_rows"), "accuracy", "majority_rate", "roc_auc", "pr_auc")
+
+
 def score_requests(requests: DataFrame, store: ModelStore, quarantine: str,
                    keys: tuple[str, ...] = ("request_id", "EmployeeNumber")) -> DataFrame:
     """Score every distinct valid request with the current saved models;

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from workforce.functions.bands import age_band, income_band, tenure_band
 from workforce.functions.labels import is_leaver
 from workforce.functions.numeric import safe_ratio
-from workforce.operators.columns import col
+from workforce.operators.exploration import correlations_with_leaving, rates_by_factor
 from workforce.plans.inputs import SETTLED_CTE, settled
 from workforce.schema import HR_NUMERIC_FIELDS, SCORING_FIELDS
 from workforce.sources.tables import read_table
@@ -31,14 +31,7 @@ def _rates(df: DataFrame, *groups: Column | str) -> DataFrame:
 
 def rate_by_factor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Headcount, leavers and leaving rate for each level of each factor."""
-    s = settled(spark, data_dir)
-    pairs = F.array(*[F.struct(F.lit(f).alias("factor"), col(f).cast("string").alias("level"))
-                      for f in FACTORS])
-    long = s.select(F.inline(pairs), is_leaver().alias("__left"))
-    return long.groupBy("factor", "level").agg(
-        F.count(F.lit(1)).cast("bigint").alias("employees"),
-        F.count_if("__left").cast("bigint").alias("leavers"),
-    ).withColumn("leave_rate", safe_ratio(F.col("leavers"), F.col("employees")))
+    return rates_by_factor(settled(spark, data_dir), FACTORS)
 
 
 RATE_BY_FACTOR_SQL = f"""WITH {SETTLED_CTE},
@@ -52,16 +45,7 @@ FROM long GROUP BY factor, level"""
 
 def label_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pearson correlation of each numeric field with leaving (1/0)."""
-    s = settled(spark, data_dir).withColumn("__y", is_leaver().cast("double"))
-    pairs = F.array(*[F.struct(F.lit(f).alias("column_name"), col(f).cast("double").alias("x"))
-                      for f in HR_NUMERIC_FIELDS])
-    long = s.select(F.inline(pairs), "__y")
-    # covariance over the product of deviations; try_divide leaves NULL when a
-    # deviation is zero (constant field or class) or below two employees.
-    return long.groupBy("column_name").agg(
-        F.try_divide(F.covar_samp("x", "__y"), F.stddev_samp("x") * F.stddev_samp("__y")).alias("correlation"),
-        F.count(F.lit(1)).cast("bigint").alias("employees"),
-    )
+    return correlations_with_leaving(settled(spark, data_dir), HR_NUMERIC_FIELDS)
 
 
 LABEL_CORRELATION_SQL = f"""WITH {SETTLED_CTE},

@@ -32,7 +32,6 @@ from workforce.operators.ranking import equal_groups, ordered_positions, top_k_p
 from workforce.plans.inputs import SETTLED_CTE, hr, settled
 from workforce.schema import DEFAULT_CONTRACT, SCORING_FIELDS
 from workforce.session import fresh_folder
-from workforce.sources.sinks import write_table
 from workforce.sources.tables import read_table
 
 _MODELS: dict[tuple, tuple[TrainedModel, ModelStore, str]] = {}
@@ -169,21 +168,13 @@ def select_best_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def weekly_modeling(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Exploration tables, feature fitting and forest training in one run:
-    writes the exploration tables beside the saved transform and forest and
-    returns the run's summary with the held-out figures."""
-    from workforce.plans import attrition, quality
-    model, store, version = trained_model(spark, data_dir)
-    for name, df in (("profile_columns", quality.profile_columns(spark, data_dir)),
-                     ("rate_by_factor", attrition.rate_by_factor(spark, data_dir)),
-                     ("label_correlation", attrition.label_correlation(spark, data_dir))):
-        write_table(df, f"{version}/exploration/{name}")
-    metrics = model_holdout_metrics(spark, data_dir)
-    return metrics.select(
-        F.lit(version).alias("model_version"),
-        F.lit(model.settings.name).alias("settings"),
-        F.lit(len(slot_fields(model.transform))).alias("feature_slots"),
-        "test_rows", "accuracy", "majority_rate", "roc_auc", "pr_auc")
+    """The weekly run of exploration, feature fitting and forest training:
+    exploration tables are written beside the newly saved transform and
+    forest; returns the run's summary with the held-out figures."""
+    run, summary = model_jobs.weekly(spark, hr(spark, data_dir), fresh_folder(spark, "weekly"))
+    return summary.select("model_version", "settings",
+                          F.lit(len(slot_fields(run.model.transform))).alias("feature_slots"),
+                          "test_rows", "accuracy", "majority_rate", "roc_auc", "pr_auc")
 
 
 def load_scoring_artifacts(spark: SparkSession, data_dir: str) -> DataFrame:
