@@ -98,3 +98,27 @@ def test_jdbc_partitioned_read_keeps_out_of_range_and_null_keys(spark):
     assert df.rdd.getNumPartitions() == 4
     assert df.count() == len(rows)
     assert df.where("k IS NULL").count() == 1
+
+
+def test_daily_etl_with_database_zones_equals_folder_zones(spark, data_root, scratch):
+    try:
+        spark._jvm.java.lang.Class.forName("org.apache.derby.jdbc.EmbeddedDriver")
+    except Exception:
+        pytest.skip("no embedded JDBC driver on the class path")
+    import os
+    folder = os.path.join(data_root, "sf0.001")
+    exports = {}
+    for name, sep in (("hr_employees", ","), ("survey_responses", ","), ("absences", ";")):
+        exports[name] = f"{scratch}/{name}"
+        write_delimited(spark.read.parquet(os.path.join(folder, f"{name}.parquet")), exports[name], sep)
+    props = (("driver", "org.apache.derby.jdbc.EmbeddedDriver"),)
+    in_db = etl.Zones(etl.FolderZone(f"{scratch}/s1"),
+                      etl.JdbcZone("jdbc:derby:memory:wfcleaned;create=true", props),
+                      etl.JdbcZone("jdbc:derby:memory:wfwarehouse;create=true", props))
+    in_files = etl.Zones(etl.FolderZone(f"{scratch}/s2"), etl.FolderZone(f"{scratch}/c2"),
+                         etl.FolderZone(f"{scratch}/w2"))
+    a = etl.daily_etl(spark, exports["hr_employees"], exports["survey_responses"], exports["absences"], in_db)
+    b = etl.daily_etl(spark, exports["hr_employees"], exports["survey_responses"], exports["absences"],
+                      in_files)
+    assert a.count() == b.count() > 0
+    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
