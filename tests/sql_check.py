@@ -1,4 +1,4 @@
-"""Comparing a query's rows with its reference SQL run by DuckDB over the
+"""Comparing a query's rows with the SQL of its expected rows, run by DuckDB over the
 same Parquet tables."""
 
 from __future__ import annotations

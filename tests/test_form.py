@@ -4,8 +4,8 @@ from __future__ import annotations
 
 import pytest
 
-from workforce.operators.contract import check_categories, check_ranges, fill_defaults, validate
-from workforce.schema import DEFAULT_CONTRACT as C
+from workforce.operators.form import check_categories, check_ranges, fill_defaults, validate
+from workforce.schema import SCORING_FORM as C
 
 
 def _record(spark, **changes):

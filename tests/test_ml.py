@@ -15,7 +15,7 @@ from workforce.ml.scoring import score
 from workforce.ml.training import labelled, refit_forest, train_forest
 from workforce.operators.settled import settled_employees
 from workforce.plans import modeling
-from workforce.schema import DEFAULT_CONTRACT
+from workforce.schema import SCORING_FORM
 
 
 @pytest.fixture(scope="module")
@@ -38,7 +38,7 @@ def test_transform_reloads_identically_and_needs_no_label(spark, rows, scratch):
 def test_slots_and_unseen_category(spark, rows):
     transform = fit_features(rows.where("split = 'train'"))
     slots = slot_fields(transform)
-    assert slots[0] == "Age" and set(slots) == set(DEFAULT_CONTRACT.fields)
+    assert slots[0] == "Age" and set(slots) == set(SCORING_FORM.fields)
     first = rows.limit(1).withColumn("JobRole", F.lit("Made-up role never seen"))
     vec = transform.transform(first).select(vector_to_array(FEATURES).alias("v")).first().v
     role = [v for v, f in zip(vec, slots) if f == "JobRole"]
@@ -135,10 +135,10 @@ def test_retrain_promotes_only_a_refit_that_is_not_worse(spark, data_root, scrat
 
 
 def test_typed_records(spark):
-    from workforce.operators.contract import as_scoring_records, records_from_values
-    values = tuple(DEFAULT_CONTRACT.defaults[f] for f in DEFAULT_CONTRACT.fields)
+    from workforce.operators.form import as_scoring_records, records_from_values
+    values = tuple(SCORING_FORM.defaults[f] for f in SCORING_FORM.fields)
     df = records_from_values(spark, [values])
-    assert df.columns == list(DEFAULT_CONTRACT.fields)
+    assert df.columns == list(SCORING_FORM.fields)
     wide = df.withColumn("request_id", F.lit(7)).withColumn("Age", F.lit("41"))
     typed = as_scoring_records(wide, ["request_id"])
     assert typed.columns[0] == "request_id" and typed.first().Age == 41

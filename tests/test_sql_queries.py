@@ -1,4 +1,4 @@
-"""Every query that carries reference SQL returns exactly the SQL's rows,
+"""Every query that carries SQL of its expected rows returns exactly the SQL's rows,
 on the sf0.01 tables and on the small tables with NULLs, repeated rows and
 repeated keys."""
 
@@ -8,7 +8,7 @@ import os
 
 import pytest
 
-import oracle
+import sql_check
 from workforce.plans import absence, attrition, etl, evaluation, modeling, monitoring, quality, streams, survey
 
 MODULES = (absence, attrition, etl, evaluation, modeling, monitoring, quality, streams, survey)
@@ -36,5 +36,5 @@ def test_every_query_with_sql_is_covered():
 @pytest.mark.parametrize("module,query,sql", CASES)
 def test_query_matches_sql(spark, data_root, module, query, sql, scale):
     folder = os.path.join(data_root, scale)
-    ok, msg = oracle.same_rows(getattr(module, query)(spark, folder), getattr(module, sql), folder)
+    ok, msg = sql_check.same_rows(getattr(module, query)(spark, folder), getattr(module, sql), folder)
     assert ok, msg

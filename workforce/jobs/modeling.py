@@ -25,7 +25,7 @@ from workforce.ml.training import (
     refit_forest,
     train_forest,
 )
-from workforce.operators.contract import split_valid, validate
+from workforce.operators.form import split_valid, validate
 from workforce.operators.settled import settled_employees
 from workforce.sources.sinks import write_table
 
@@ -95,7 +95,7 @@ def score_requests(requests: DataFrame, store: ModelStore, quarantine: str,
 def retrain(batch: DataFrame, store: ModelStore, quarantine: str,
             key: str = "EmployeeNumber") -> DataFrame:
     """Refit the forest on a new labelled batch with the current transform
-    frozen and the current forest's settings. Current and refit are judged
+    frozen and the current forest's settings. Current and refit are evaluated
     on the batch rows whose key is divisible by 5; the refit is saved as a
     new version and becomes current only if its ROC area is not lower.
     Returns one row per model with train and test sizes, accuracy,
@@ -112,14 +112,14 @@ def retrain(batch: DataFrame, store: ModelStore, quarantine: str,
     refit = refit_forest(train, transform, current)
     n_train = train.count()
 
-    def judged(name: str, forest) -> DataFrame:
+    def evaluated(name: str, forest) -> DataFrame:
         scored = score(test, transform, forest, [key, "label"])
         return curve_areas(scored, "risk", "label", cut=0.5).select(
             F.lit(name).alias("model"), F.lit(n_train).cast("bigint").alias("train_rows"),
             F.col("employees").alias("test_rows"), "accuracy", "majority_rate", "roc_auc")
 
     # Two rows; collected once to decide the promotion and returned as a table.
-    rows = judged("current", current).unionByName(judged("refit", refit)).collect()
+    rows = evaluated("current", current).unionByName(evaluated("refit", refit)).collect()
     figures = {r["model"]: r["roc_auc"] for r in rows}
     candidate = store.add(transform, refit, transform_folder=_transform_folder(spark, store, current_version))
     better = figures.get("refit") is not None and (

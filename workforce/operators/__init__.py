@@ -9,7 +9,7 @@ from workforce.operators.cleaning import (
     missing_columns,
     quarantine_incomplete,
 )
-from workforce.operators.contract import (
+from workforce.operators.form import (
     category_violations,
     check_categories,
     check_ranges,

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from workforce.operators.columns import col
-from workforce.schema import DEFAULT_CONTRACT, ScoringContract
+from workforce.schema import SCORING_FORM, ScoringForm
 
 
 def _failing(name: str, ok: Column) -> Column:
@@ -21,11 +21,11 @@ def _failing(name: str, ok: Column) -> Column:
     return F.when(~F.coalesce(ok, F.lit(False)), F.lit(name))
 
 
-def _field_ok(name: str, contract: ScoringContract) -> Column:
-    if name in contract.bounds:
-        lo, hi = contract.bounds[name]
+def _field_ok(name: str, form: ScoringForm) -> Column:
+    if name in form.bounds:
+        lo, hi = form.bounds[name]
         return col(name).between(F.lit(lo), F.lit(hi))
-    return col(name).isin(*contract.options[name])
+    return col(name).isin(*form.options[name])
 
 
 def _names(flags: list[Column]) -> Column:
@@ -34,75 +34,75 @@ def _names(flags: list[Column]) -> Column:
     return F.array_compact(F.array(*flags))
 
 
-def range_violations(contract: ScoringContract = DEFAULT_CONTRACT) -> Column:
+def range_violations(form: ScoringForm = SCORING_FORM) -> Column:
     """Integer fields that are NULL or outside their inclusive bounds."""
-    return _names([_failing(f, _field_ok(f, contract)) for f in contract.integer_fields])
+    return _names([_failing(f, _field_ok(f, form)) for f in form.integer_fields])
 
 
-def category_violations(contract: ScoringContract = DEFAULT_CONTRACT) -> Column:
+def category_violations(form: ScoringForm = SCORING_FORM) -> Column:
     """Text fields that are NULL or not exactly one of their options."""
-    return _names([_failing(f, _field_ok(f, contract)) for f in contract.text_fields])
+    return _names([_failing(f, _field_ok(f, form)) for f in form.text_fields])
 
 
-def violations(contract: ScoringContract = DEFAULT_CONTRACT) -> Column:
+def violations(form: ScoringForm = SCORING_FORM) -> Column:
     """Every failing field, in scoring-record order."""
-    return _names([_failing(f, _field_ok(f, contract)) for f in contract.fields])
+    return _names([_failing(f, _field_ok(f, form)) for f in form.fields])
 
 
-def check_ranges(df: DataFrame, contract: ScoringContract = DEFAULT_CONTRACT) -> DataFrame:
+def check_ranges(df: DataFrame, form: ScoringForm = SCORING_FORM) -> DataFrame:
     """Adds ``range_violations`` and ``in_range``."""
-    return (df.withColumn("range_violations", range_violations(contract))
+    return (df.withColumn("range_violations", range_violations(form))
             .withColumn("in_range", F.size("range_violations") == 0))
 
 
-def check_categories(df: DataFrame, contract: ScoringContract = DEFAULT_CONTRACT) -> DataFrame:
+def check_categories(df: DataFrame, form: ScoringForm = SCORING_FORM) -> DataFrame:
     """Adds ``category_violations`` and ``in_domain``."""
-    return (df.withColumn("category_violations", category_violations(contract))
+    return (df.withColumn("category_violations", category_violations(form))
             .withColumn("in_domain", F.size("category_violations") == 0))
 
 
-def validate(df: DataFrame, contract: ScoringContract = DEFAULT_CONTRACT) -> DataFrame:
+def validate(df: DataFrame, form: ScoringForm = SCORING_FORM) -> DataFrame:
     """Adds ``violations`` and ``valid``."""
-    return (df.withColumn("violations", violations(contract))
+    return (df.withColumn("violations", violations(form))
             .withColumn("valid", F.size("violations") == 0))
 
 
-def fill_defaults(df: DataFrame, contract: ScoringContract = DEFAULT_CONTRACT) -> DataFrame:
+def fill_defaults(df: DataFrame, form: ScoringForm = SCORING_FORM) -> DataFrame:
     """Each NULL field takes the form's default; an absent field is added with
     it. Present values, valid or not, are kept. Other columns pass through
     in place; added fields follow them in record order."""
     present = set(df.columns)
     out = []
     for c in df.columns:
-        if c in contract.defaults:
-            out.append(F.coalesce(col(c), F.lit(contract.defaults[c]).cast(contract.spark_type(c))).alias(c))
+        if c in form.defaults:
+            out.append(F.coalesce(col(c), F.lit(form.defaults[c]).cast(form.spark_type(c))).alias(c))
         else:
             out.append(col(c))
-    for f in contract.fields:
+    for f in form.fields:
         if f not in present:
-            out.append(F.lit(contract.defaults[f]).cast(contract.spark_type(f)).alias(f))
+            out.append(F.lit(form.defaults[f]).cast(form.spark_type(f)).alias(f))
     return df.select(*out)
 
 
-def split_valid(df: DataFrame, contract: ScoringContract = DEFAULT_CONTRACT) -> tuple[DataFrame, DataFrame]:
+def split_valid(df: DataFrame, form: ScoringForm = SCORING_FORM) -> tuple[DataFrame, DataFrame]:
     """(valid rows unchanged, invalid rows with their ``violations``)."""
-    checked = validate(df, contract)
+    checked = validate(df, form)
     good = checked.where(F.col("valid")).drop("violations", "valid")
     bad = checked.where(~F.col("valid")).drop("valid")
     return good, bad
 
 
-def records_from_values(spark, rows, contract: ScoringContract = DEFAULT_CONTRACT) -> DataFrame:
+def records_from_values(spark, rows, form: ScoringForm = SCORING_FORM) -> DataFrame:
     """Bind positional value tuples (in record order) to the scoring schema."""
-    return spark.createDataFrame(rows, contract.record_schema())
+    return spark.createDataFrame(rows, form.record_schema())
 
 
 def as_scoring_records(df: DataFrame, keys: list[str] | tuple[str, ...] = (),
-                       contract: ScoringContract = DEFAULT_CONTRACT) -> DataFrame:
+                       form: ScoringForm = SCORING_FORM) -> DataFrame:
     """``keys`` followed by the scoring fields, matched by name and cast to
     the scoring types; a field missing from ``df`` fails."""
-    missing = [f for f in contract.fields if f not in df.columns]
+    missing = [f for f in form.fields if f not in df.columns]
     if missing:
         raise ValueError(f"scoring fields missing: {missing}")
     return df.select(*[col(k) for k in keys],
-                     *[col(f).cast(contract.spark_type(f)).alias(f) for f in contract.fields])
+                     *[col(f).cast(form.spark_type(f)).alias(f) for f in form.fields])

@@ -1,7 +1,7 @@
 """Metrics of leaving predictions, shown for a fixed rule-based score.
 
 The rule score stands in for a model wherever metrics must be checked
-exactly; the same metric code judges the trained forest.
+exactly; the same metric code evaluates the trained forest.
 """
 
 from __future__ import annotations

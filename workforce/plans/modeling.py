@@ -27,10 +27,10 @@ from workforce.ml.training import (
     labelled,
     memo_key,
 )
-from workforce.operators.contract import validate
+from workforce.operators.form import validate
 from workforce.operators.ranking import equal_groups, ordered_positions, top_k_per_group
 from workforce.plans.inputs import SETTLED_CTE, hr, settled
-from workforce.schema import DEFAULT_CONTRACT, SCORING_FIELDS
+from workforce.schema import SCORING_FORM, SCORING_FIELDS
 from workforce.session import fresh_folder
 from workforce.sources.tables import read_table
 
@@ -70,7 +70,7 @@ def fit_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _fit_features_sql() -> str:
-    C = DEFAULT_CONTRACT
+    C = SCORING_FORM
     parts, stats = [], []
     for f in C.fields:
         if f in C.bounds:
@@ -221,7 +221,7 @@ def score_single_record(spark: SparkSession, data_dir: str, request_id: int | No
 
 def retrain_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refit the forest on the new labelled batch with the transform frozen,
-    judge current and refit on held-out batch rows, keep the better one.
+    evaluate current and refit on held-out batch rows, keep the better one.
     The refit works on its own copy of the model store, so other queries of
     the same application keep scoring with the trained model."""
     model, _, version = trained_model(spark, data_dir)

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from workforce.operators.columns import col
 from workforce.plans.inputs import SETTLED_CTE, settled
-from workforce.schema import DEFAULT_CONTRACT as C
+from workforce.schema import SCORING_FORM as C
 from workforce.sources.tables import read_table
 
 BINS = 10

@@ -7,18 +7,18 @@ from pyspark.sql import functions as F
 
 from workforce.functions.labels import encode_label as label_of
 from workforce.functions.text import loose_key
-from workforce.operators import contract as domain
+from workforce.operators import form as domain
 from workforce.operators.cleaning import quarantine_incomplete
 from workforce.operators.profile import profile_columns as profile
 from workforce.operators.quality import conflicting_rows, duplicate_report
 from workforce.plans.inputs import hr
-from workforce.schema import DEFAULT_CONTRACT, HR_COLUMNS, HR_SCHEMA, SCORING_FIELDS, TABLE_SCHEMAS
+from workforce.schema import SCORING_FORM, HR_COLUMNS, HR_SCHEMA, SCORING_FIELDS, TABLE_SCHEMAS
 from workforce.session import fresh_folder
 from workforce.sources.sinks import write_table
 from workforce.sources.tables import read_table
 
-_INT = DEFAULT_CONTRACT.integer_fields
-_TEXT = DEFAULT_CONTRACT.text_fields
+_INT = SCORING_FORM.integer_fields
+_TEXT = SCORING_FORM.text_fields
 
 
 def _requests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,17 +37,17 @@ def _sql_fail_list(fields, test) -> str:
 
 
 def _sql_int_ok(f: str) -> str:
-    lo, hi = DEFAULT_CONTRACT.bounds[f]
+    lo, hi = SCORING_FORM.bounds[f]
     return f"{f} BETWEEN {lo} AND {hi}"
 
 
 def _sql_text_ok(f: str) -> str:
-    opts = ", ".join("'" + o.replace("'", "''") + "'" for o in DEFAULT_CONTRACT.options[f])
+    opts = ", ".join("'" + o.replace("'", "''") + "'" for o in SCORING_FORM.options[f])
     return f"{f} IN ({opts})"
 
 
 def _sql_ok(f: str) -> str:
-    return _sql_int_ok(f) if f in DEFAULT_CONTRACT.bounds else _sql_text_ok(f)
+    return _sql_int_ok(f) if f in SCORING_FORM.bounds else _sql_text_ok(f)
 
 
 CHECK_RANGES_SQL = f"""SELECT DISTINCT request_id, {_sql_fail_list(_INT, _sql_int_ok)} AS range_violations,
@@ -73,7 +73,7 @@ def fill_defaults(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _sql_default(f: str) -> str:
-    d = DEFAULT_CONTRACT.defaults[f]
+    d = SCORING_FORM.defaults[f]
     return str(d) if isinstance(d, int) else "'" + str(d).replace("'", "''") + "'"
 
 
@@ -84,7 +84,7 @@ FILL_DEFAULTS_SQL = "SELECT DISTINCT request_id, " + ", ".join(
 def validate_score_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every failing field of each request, in scoring-record order. Invalid
     requests are written whole, with their violations, to a quarantine
-    table; valid ones pass on unchanged (see ``operators.contract.split_valid``)."""
+    table; valid ones pass on unchanged (see ``operators.form.split_valid``)."""
     requests = _requests(spark, data_dir)
     _, invalid = domain.split_valid(requests.dropDuplicates(["request_id"]))
     write_table(invalid, fresh_folder(spark, "quarantine/score_requests"))
@@ -224,7 +224,7 @@ def category_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     cells = F.array(*[F.struct(F.lit(f).alias("field"), F.col(f).alias("value")) for f in _TEXT])
     counts = rows.select(F.inline(cells)).where(F.col("value").isNotNull()) \
         .groupBy("field", "value").agg(F.count(F.lit(1)).cast("bigint").alias("rows"))
-    listed = [(f, o, o.lower()) for f in _TEXT for o in DEFAULT_CONTRACT.options[f]]
+    listed = [(f, o, o.lower()) for f in _TEXT for o in SCORING_FORM.options[f]]
     # The option list is fixed by the form (a few dozen rows).
     options = spark.createDataFrame(listed, "field string, option string, option_key string")
     unlisted = counts.join(options, (counts["field"] == options["field"]) & (counts["value"] == options["option"]),
@@ -239,7 +239,7 @@ CATEGORY_VARIANTS_SQL = "WITH cells AS (" + " UNION ALL ".join(
     f"SELECT '{f}' AS field, {f} AS value FROM hr_employees WHERE {f} IS NOT NULL AND NOT ({_sql_text_ok(f)})"
     for f in _TEXT) + """),
 options AS (""" + " UNION ALL ".join(
-    f"SELECT '{f}' AS field, '{o}' AS option" for f in _TEXT for o in DEFAULT_CONTRACT.options[f]) + """)
+    f"SELECT '{f}' AS field, '{o}' AS option" for f in _TEXT for o in SCORING_FORM.options[f]) + """)
 SELECT c.field, c.value, count(*)::BIGINT AS rows, any_value(o.option) AS loose_match
 FROM cells c LEFT JOIN options o ON c.field = o.field
   AND lower(trim(regexp_replace(c.value, '[\\s\\pZ\\x{0085}\\x{000B}]+', ' ', 'g'))) = lower(o.option)

@@ -58,7 +58,7 @@ CATEGORY_DOMAIN: tuple[tuple[str, tuple[str, ...]], ...] = (
 
 
 @dataclass(frozen=True)
-class ScoringContract:
+class ScoringForm:
     """The value domain of a scoring record.
 
     ``fields`` fixes the record order; ``bounds`` maps each integer field to
@@ -93,7 +93,7 @@ class ScoringContract:
         return T.StructType([T.StructField(f, self.spark_type(f), True) for f in self.fields])
 
 
-DEFAULT_CONTRACT = ScoringContract()
+SCORING_FORM = ScoringForm()
 
 HR_KEY = "EmployeeNumber"
 LABEL_TEXT = "Attrition"
@@ -105,7 +105,7 @@ HR_COLUMNS: tuple[str, ...] = (HR_KEY, *SCORING_FIELDS, "Education", LABEL_TEXT)
 ABSENCE_CONFLICT_COLUMNS: tuple[str, ...] = ("reported_age", "reported_education", "distance_to_work")
 
 # Numeric HR fields: the 15 integer scoring fields and Education.
-HR_NUMERIC_FIELDS: tuple[str, ...] = (*DEFAULT_CONTRACT.integer_fields, "Education")
+HR_NUMERIC_FIELDS: tuple[str, ...] = (*SCORING_FORM.integer_fields, "Education")
 
 
 _SIMPLE_TYPES = {"bigint": T.LongType(), "int": T.IntegerType(), "double": T.DoubleType(),
@@ -124,7 +124,7 @@ def _struct(spec: str) -> T.StructType:
 
 HR_SCHEMA = T.StructType(
     [T.StructField(HR_KEY, T.LongType(), True)]
-    + [T.StructField(f, DEFAULT_CONTRACT.spark_type(f), True) for f in SCORING_FIELDS]
+    + [T.StructField(f, SCORING_FORM.spark_type(f), True) for f in SCORING_FIELDS]
     + [T.StructField("Education", T.IntegerType(), True),
        T.StructField(LABEL_TEXT, T.StringType(), True)]
 )
@@ -144,7 +144,7 @@ SCORE_REQUEST_SCHEMA = T.StructType(
     [T.StructField("request_id", T.LongType(), True),
      T.StructField("requested_at", T.TimestampType(), True),
      T.StructField(HR_KEY, T.LongType(), True)]
-    + [T.StructField(f, DEFAULT_CONTRACT.spark_type(f), True) for f in SCORING_FIELDS]
+    + [T.StructField(f, SCORING_FORM.spark_type(f), True) for f in SCORING_FIELDS]
 )
 
 RETRAIN_SCHEMA = HR_SCHEMA

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from workforce.ml.scoring import score
-from workforce.operators.contract import validate
+from workforce.operators.form import validate
 from workforce.streaming.runner import start
 
 
