@@ -1,18 +1,22 @@
 """Saved feature transform and forest.
 
 A model store keeps each trained version in its own folder (``transform``
-and ``forest`` beside each other) and names the current version in a
-one-row table. New versions are written first and become current only when
+and ``forest`` beside each other). Promotions are appended to a log and the
+latest one names the current version; an append either commits whole or not
+at all, so a failure while promoting never leaves the store without a
+current model. New versions are written first and become current only when
 promoted, so a failed or worse refit never replaces the working model.
 """
 
 from __future__ import annotations
 
+import time
 import uuid
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import RandomForestClassificationModel
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 from workforce.ml.training import TrainedModel
 
@@ -32,7 +36,7 @@ def load_forest(folder: str) -> RandomForestClassificationModel:
 
 
 class ModelStore:
-    """Versions under ``root/versions/<id>``, the current one named in ``root/current``."""
+    """Versions under ``root/versions/<id>``; the promotion log in ``root/promotions``."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -56,10 +60,13 @@ class ModelStore:
 
     def promote(self, folder: str) -> None:
         (self.spark.createDataFrame([(folder,)], "version string")
-         .write.mode("overwrite").parquet(f"{self.root}/current"))
+         .withColumn("promoted_at", F.current_timestamp())
+         .withColumn("sequence", F.lit(time.time_ns()))
+         .write.mode("append").parquet(f"{self.root}/promotions"))
 
     def current(self) -> str:
-        return self.spark.read.parquet(f"{self.root}/current").first()[0]
+        log = self.spark.read.parquet(f"{self.root}/promotions")
+        return log.orderBy(F.col("sequence").desc()).select("version").first()[0]
 
     def load(self, folder: str | None = None) -> tuple[PipelineModel, RandomForestClassificationModel]:
         folder = folder or self.current()
