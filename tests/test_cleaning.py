@@ -122,3 +122,15 @@ def test_skewed_key_join_keeps_every_pair(spark):
     assert joined.count() == 5000 + 49
     assert joined.where(F.col("EmployeeNumber") == 7).count() == 5001
     assert not math.isnan(joined.agg(F.sum("absence_hours")).first()[0])
+
+
+def test_wide_tables_plan_quickly(spark):
+    import time
+    cols = [F.col("id").alias(f"c{i}") for i in range(40)]
+    left = clean_rows(spark.range(100).select(F.col("id").alias("k"), *cols))
+    right = clean_rows(spark.range(100).select(F.col("id").alias("k2"),
+                                               *[F.col("id").alias(f"r{i}") for i in range(20)]))
+    joined = enrich_complete(enrich_left(left, right.withColumnRenamed("k2", "employee_id"), "k"))
+    start = time.perf_counter()
+    joined._jdf.queryExecution().executedPlan()
+    assert time.perf_counter() - start < 30
