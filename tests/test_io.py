@@ -27,6 +27,15 @@ def test_csv_edge_cases(spark, scratch):
     assert rows[3][1] == "z"
 
 
+def test_null_markers(spark, scratch):
+    path = f"{scratch}/n.csv"
+    _write(path, 'a,b\n1,\\N\n2,""\n3,\n')
+    ours = {r.a: r.b for r in read_delimited(spark, path, None).collect()}
+    assert ours[1] is None and ours[2] == ""
+    plain = {r.a: r.b for r in read_delimited(spark, path, None, nullValue="").collect()}
+    assert plain[3] is None and plain[1] == "\\N"
+
+
 def test_header_mismatch_fails_before_writing(spark, scratch):
     path = f"{scratch}/hr.csv"
     _write(path, "EmployeeNumber,Age\n1,30\n")
