@@ -13,6 +13,7 @@ only on the rows, the seed and the settings, not on the cluster's layout.
 
 from __future__ import annotations
 
+import math
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
@@ -62,8 +63,17 @@ CANDIDATES: tuple[ForestSettings, ...] = (
     ForestSettings(num_trees=60, max_depth=6),
 )
 
-# Number of hash partitions the fitting rows are laid out in.
+# Fitting rows are laid out in at least this many hash partitions, and in
+# more (a power of two) when there are more than this many rows per partition.
 FIT_PARTITIONS = 16
+ROWS_PER_FIT_PARTITION = 250_000
+
+
+def fit_partitions(rows: int) -> int:
+    """Partitions for ``rows`` fitting rows: a function of the input alone, so
+    the layout, and with it the fit, does not depend on the cluster."""
+    needed = math.ceil(max(rows, 1) / ROWS_PER_FIT_PARTITION)
+    return max(FIT_PARTITIONS, 1 << max(0, math.ceil(math.log2(needed))))
 
 
 def split_of(key: str = KEY) -> Column:
@@ -93,8 +103,9 @@ class TrainedModel:
 
 
 def train_forest(train_rows: DataFrame, settings: ForestSettings = DEFAULT_SETTINGS,
-                 partitions: int = FIT_PARTITIONS) -> TrainedModel:
+                 partitions: int | None = None) -> TrainedModel:
     """Fit the feature transform and a forest on labelled training rows."""
+    partitions = partitions or fit_partitions(train_rows.count())
     layout = fit_layout(train_rows, partitions).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         transform = fit_features(layout)
@@ -107,20 +118,20 @@ def train_forest(train_rows: DataFrame, settings: ForestSettings = DEFAULT_SETTI
 
 def refit_forest(train_rows: DataFrame, transform: PipelineModel,
                  current: RandomForestClassificationModel,
-                 partitions: int = FIT_PARTITIONS) -> RandomForestClassificationModel:
+                 partitions: int | None = None) -> RandomForestClassificationModel:
     """Fit a new forest with the current forest's settings on rows encoded by
     a frozen transform. A fitted model cannot be refitted itself, so a fresh
     estimator is built from the model's own parameter values."""
     estimator = RandomForestClassifier()
     values = {p.name: v for p, v in current.extractParamMap().items() if estimator.hasParam(p.name)}
     estimator = estimator.setParams(**values)
-    layout = fit_layout(train_rows, partitions)
+    layout = fit_layout(train_rows, partitions or fit_partitions(train_rows.count()))
     features = transform.transform(layout).select(KEY, FEATURES, LABEL)
     return estimator.setFeaturesCol(FEATURES).setLabelCol(LABEL).fit(features)
 
 
 def cross_validate(train_rows: DataFrame, candidates=CANDIDATES,
-                   partitions: int = FIT_PARTITIONS, parallelism: int | None = None):
+                   partitions: int | None = None, parallelism: int | None = None):
     """Mean held-out ROC area of each candidate over the key-based folds.
 
     For every (candidate, fold) pair the feature transform and the forest are
@@ -133,6 +144,7 @@ def cross_validate(train_rows: DataFrame, candidates=CANDIDATES,
     from workforce.ml.evaluation import curve_areas
     from workforce.ml.scoring import score
 
+    partitions = partitions or fit_partitions(train_rows.count())
     rows = fit_layout(train_rows.withColumn("fold", fold_of()), partitions) \
         .persist(StorageLevel.MEMORY_AND_DISK)
     tasks = [(c, k) for c in range(len(candidates)) for k in range(FOLDS)]
