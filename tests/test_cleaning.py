@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import math
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from workforce.operators import (
@@ -113,12 +115,15 @@ def test_conflicting_rows_name_differing_columns(spark):
     assert got == {1: (2, ["v"]), 2: (2, ["t"])}
 
 
-def test_skewed_key_join_keeps_every_pair(spark):
+@pytest.mark.parametrize("broadcast_hr", [False, True])
+def test_skewed_key_join_keeps_every_pair(spark, broadcast_hr):
     hr = spark.range(1, 50).select(F.col("id").alias("EmployeeNumber"), F.lit("x").alias("Department"))
     hot = spark.range(0, 5000).select(F.lit(7).cast("bigint").alias("employee_id"),
                                       F.col("id").cast("double").alias("absence_hours"))
     cold = spark.range(1, 50).select(F.col("id").alias("employee_id"), F.lit(1.0).alias("absence_hours"))
-    joined = enrich_left(hr, hot.unionByName(cold))
+    joined = enrich_left(hr, hot.unionByName(cold), broadcast_hr=broadcast_hr)
+    if broadcast_hr:
+        assert "BroadcastHashJoin" in joined._jdf.queryExecution().executedPlan().toString()
     assert joined.count() == 5000 + 49
     assert joined.where(F.col("EmployeeNumber") == 7).count() == 5001
     assert not math.isnan(joined.agg(F.sum("absence_hours")).first()[0])
