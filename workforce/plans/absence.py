@@ -267,3 +267,33 @@ SELECT CAST(date_trunc('month', absence_date) AS DATE) AS month, count(*)::BIGIN
   count(*) FILTER (WHERE delay >= 8)::BIGINT AS late_records, avg(delay) AS mean_delay_days,
   (count(*) FILTER (WHERE delay >= 8))::DOUBLE / count(*) AS late_share
 FROM f GROUP BY 1"""
+
+
+def absence_reasons_by_department(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per department of settled employees and reason category: clean absence
+    records, hours and the category's share of the department's hours.
+    Absences are summed per employee and category first, so the join to HR
+    and the lookup sees one row per pair; unknown codes form category NULL."""
+    reasons = read_table(spark, data_dir, "absence_reasons").select("code", "category")
+    clean = clean_absences(spark, data_dir)
+    per_code = clean.groupBy("employee_id", "reason_code").agg(
+        F.count(F.lit(1)).cast("bigint").alias("records"), F.sum("absence_hours").alias("hours"))
+    named = per_code.join(reasons, per_code["reason_code"] == reasons["code"], "left")
+    s = settled(spark, data_dir).select("EmployeeNumber", "Department")
+    joined = named.join(s, named["employee_id"] == s["EmployeeNumber"], "inner")
+    out = joined.groupBy("Department", "category").agg(
+        F.sum("records").cast("bigint").alias("records"), F.sum("hours").alias("hours"))
+    # One row per department and category: a small table.
+    dept_hours = F.sum("hours").over(Window.partitionBy("Department"))
+    return out.withColumn("hours_share", F.when(dept_hours != 0, F.col("hours") / dept_hours))
+
+
+ABSENCE_REASONS_BY_DEPARTMENT_SQL = f"""WITH {SETTLED_CTE}, {ABSENCE_CLEAN_CTE},
+g AS (SELECT s.Department, r.category, count(*)::BIGINT AS records, sum(a.absence_hours) AS hours
+      FROM absence_clean a JOIN settled s ON a.employee_id = s.EmployeeNumber
+      LEFT JOIN absence_reasons r ON a.reason_code = r.code
+      GROUP BY s.Department, r.category)
+SELECT Department, category, records, hours,
+  CASE WHEN sum(hours) OVER (PARTITION BY Department) <> 0
+       THEN hours / sum(hours) OVER (PARTITION BY Department) END AS hours_share
+FROM g"""
