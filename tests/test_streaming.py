@@ -89,3 +89,23 @@ def test_department_stream_salted_equals_broadcast(spark, scratch):
     by_dept = {r.split("Department=")[1].split(",")[0]: r for r in results[0]}
     assert "records=43" in by_dept["'Sales'"] and "records=42" in by_dept["'R&D'"]
     assert "records=3" in by_dept["None"]
+
+
+def test_daily_people_state_bound_keeps_result_for_ordered_arrivals(spark, data_root, scratch):
+    import sql_check
+    from pyspark.sql import Window
+
+    from workforce.plans.streams import ABSENCE_DAILY_HOURS_STREAM_SQL
+
+    folder = os.path.join(data_root, "sf0.01")
+    table = spark.read.parquet(os.path.join(folder, "absences.parquet"))
+    # Deliver the table as four files, in the order its records were entered.
+    parts = table.withColumn("__part", F.ntile(4).over(Window.orderBy("recorded_at")))
+    for part in range(1, 5):
+        parts.where(F.col("__part") == part).drop("__part").coalesce(1) \
+            .write.parquet(f"{scratch}/in/part{part}")
+    stream = file_stream(spark, f"{scratch}/in/part*", ABSENCE_SCHEMA, max_files_per_trigger=1)
+    finish(*streams.daily_hours(stream, f"{scratch}/run", people_within="8 days"))
+    got = streams.read_daily_hours(spark, f"{scratch}/run")
+    ok, msg = sql_check.same_rows(got, ABSENCE_DAILY_HOURS_STREAM_SQL, folder)
+    assert ok, msg

@@ -61,12 +61,21 @@ def is_late(days: int = LATE_AFTER_DAYS) -> Column:
     return F.unix_seconds("recorded_at") >= due
 
 
-def daily_hours(stream: DataFrame, folder: str, available_now: bool = True) -> list[StreamingQuery]:
+def daily_hours(stream: DataFrame, folder: str, available_now: bool = True,
+                people_within: str | None = None) -> list[StreamingQuery]:
     """Running totals per absence day; late records go to ``folder/late``.
 
     Three queries share the stream: late rows to a side table, totals per
     day (one state row per day), and distinct on-time employees per day.
     Their results are combined by :func:`read_daily_hours`.
+
+    The distinct (day, employee) pairs are the only state that grows with
+    the data. On-time rows of a day are entered within eight days of it, so
+    when files arrive in the order records were entered, ``people_within``
+    set to the lateness window ("8 days") lets a day's pairs be forgotten
+    once rows more than that past the day have arrived, without changing
+    the result. By default nothing is forgotten, which is exact in any
+    arrival order.
     """
     flagged = stream.withColumn("__late", is_late())
     late = flagged.where("__late").drop("__late")
@@ -74,9 +83,13 @@ def daily_hours(stream: DataFrame, folder: str, available_now: bool = True) -> l
         F.count_if(~F.col("__late")).cast("bigint").alias("records"),
         F.coalesce(F.sum(F.when(~F.col("__late"), present("absence_hours"))), F.lit(0.0)).alias("hours"),
         F.count_if("__late").cast("bigint").alias("late_records"))
-    people = (flagged.where(~F.col("__late") & F.col("employee_id").isNotNull())
-              .select("absence_date", "employee_id").dropDuplicates()
-              .groupBy("absence_date").agg(F.count(F.lit(1)).cast("bigint").alias("employees")))
+    on_time = (flagged.where(~F.col("__late") & F.col("employee_id").isNotNull())
+               .select(F.col("absence_date").cast("timestamp").alias("__day"), "employee_id"))
+    if people_within:
+        on_time = on_time.withWatermark("__day", people_within)
+    people = (on_time.dropDuplicates(["__day", "employee_id"])
+              .groupBy(F.col("__day").cast("date").alias("absence_date"))
+              .agg(F.count(F.lit(1)).cast("bigint").alias("employees")))
     return [
         start(late, f"{folder}/_checkpoints/late", path=f"{folder}/late", available_now=available_now),
         start(totals, f"{folder}/_checkpoints/totals", mode="complete",
