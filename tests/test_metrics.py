@@ -107,3 +107,15 @@ def test_cut_counts_match_confusion(spark):
     want = confusion(df, "label", F.col("score") > 0.5).first()
     assert (got.tp, got.fp, got.fn, got.tn) == (want.tp, want.fp, want.fn, want.tn)
     assert got.accuracy == pytest.approx(want.accuracy) and got.majority_rate == pytest.approx(want.majority_rate)
+
+
+def test_positions_with_a_heavy_tie_match_a_sort(spark):
+    rnd = random.Random(11)
+    # A third of the rows share one made-up score; the rest are spread out.
+    rows = [(i, 0.5 if i % 3 == 0 else round(rnd.random(), 3)) for i in range(3000)]
+    df = spark.createDataFrame(rows, "k long, v double")
+    for descending in (False, True):
+        placed = ordered_positions(df, "v", ["k"], descending=descending, ranges=8, tie_splits=4)
+        got = {r.k: r.position for r in placed.collect()}
+        expected = sorted(rows, key=lambda r: ((-r[1] if descending else r[1]), r[0]))
+        assert [got[k] for k, _ in expected] == list(range(1, 3001))
