@@ -27,6 +27,7 @@ from workforce.ml.training import (
 )
 from workforce.operators.form import split_valid, validate
 from workforce.operators.settled import settled_employees
+from workforce.session import shared_root
 from workforce.sources.sinks import write_table
 
 
@@ -74,7 +75,8 @@ def weekly(spark: SparkSession, hr: DataFrame, store_root: str,
 def holdout_summary(run: Training, hr: DataFrame) -> DataFrame:
     """Held-out accuracy, majority-class rate and curve areas of a training."""
     test = labelled(settled_employees(hr)).where(F.col("split") == "test")
-    scored = score(test, run.model.transform, run.model.forest, ["EmployeeNumber", "label"])
+    shared_root(hr.sparkSession)
+    scored = score(test, run.model.transform, run.model.forest, ["EmployeeNumber", "label"]).checkpoint()
     return curve_areas(scored, "risk", "label", cut=0.5).select(
         F.lit(run.version).alias("model_version"),
         F.lit(run.model.settings.name).alias("settings"),
@@ -101,6 +103,7 @@ def retrain(batch: DataFrame, store: ModelStore, quarantine: str,
     Returns one row per model with train and test sizes, accuracy,
     majority-class rate and ROC area."""
     spark = batch.sparkSession
+    shared_root(spark)
     current_version = store.current()
     transform, current = store.load(current_version)
     checked = validate(batch.dropDuplicates([key])).withColumn("label", encode_label("Attrition"))
@@ -113,7 +116,7 @@ def retrain(batch: DataFrame, store: ModelStore, quarantine: str,
     n_train = train.count()
 
     def evaluated(name: str, forest) -> DataFrame:
-        scored = score(test, transform, forest, [key, "label"])
+        scored = score(test, transform, forest, [key, "label"]).checkpoint()
         return curve_areas(scored, "risk", "label", cut=0.5).select(
             F.lit(name).alias("model"), F.lit(n_train).cast("bigint").alias("train_rows"),
             F.col("employees").alias("test_rows"), "accuracy", "majority_rate", "roc_auc")

@@ -31,7 +31,7 @@ from workforce.operators.form import validate
 from workforce.operators.ranking import equal_groups, ordered_positions, top_k_per_group
 from workforce.plans.inputs import SETTLED_CTE, hr, settled
 from workforce.schema import SCORING_FORM, SCORING_FIELDS
-from workforce.session import fresh_folder
+from workforce.session import fresh_folder, shared_root
 from workforce.sources.tables import read_table
 
 _MODELS: dict[tuple, tuple[TrainedModel, ModelStore, str]] = {}
@@ -126,7 +126,10 @@ def calibration_deciles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean risk against observed leaving in ten equal-sized groups of
     held-out employees ordered by risk."""
     test = _risks(spark, data_dir).where(F.col("split") == "test").select("EmployeeNumber", "risk", "label")
-    placed = ordered_positions(test, "risk", ["EmployeeNumber"])
+    # The ordering reads the scored rows several times; a checkpoint in the
+    # shared folder scores them once and cuts the lineage.
+    shared_root(spark)
+    placed = ordered_positions(test.checkpoint(), "risk", ["EmployeeNumber"])
     grouped = placed.withColumn("decile", equal_groups(F.col("position"), F.col("total"), 10))
     return grouped.groupBy("decile").agg(
         F.count(F.lit(1)).cast("bigint").alias("employees"),
@@ -136,7 +139,8 @@ def calibration_deciles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def model_holdout_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Held-out accuracy, majority-class rate and curve areas of the forest."""
-    test = _risks(spark, data_dir).where(F.col("split") == "test")
+    shared_root(spark)
+    test = _risks(spark, data_dir).where(F.col("split") == "test").select("risk", "label").checkpoint()
     return curve_areas(test, "risk", "label", cut=0.5).select(
         F.col("employees").alias("test_rows"), "accuracy", "majority_rate", "roc_auc", "pr_auc")
 
