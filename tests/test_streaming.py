@@ -109,3 +109,22 @@ def test_daily_people_state_bound_keeps_result_for_ordered_arrivals(spark, data_
     got = streams.read_daily_hours(spark, f"{scratch}/run")
     ok, msg = sql_check.same_rows(got, ABSENCE_DAILY_HOURS_STREAM_SQL, folder)
     assert ok, msg
+
+
+def test_dedupe_with_event_time_bound_for_ordered_arrivals(spark, data_root, scratch):
+    from pyspark.sql import Window
+
+    folder = os.path.join(data_root, "sf0.01")
+    table = spark.read.parquet(os.path.join(folder, "absences.parquet"))
+    # Four deliveries in entry order; copies share recorded_at, so they never
+    # straddle the bound.
+    parts = table.withColumn("__part", F.ntile(4).over(Window.orderBy("recorded_at")))
+    for part in range(1, 5):
+        parts.where(F.col("__part") == part).drop("__part").coalesce(1) \
+            .write.parquet(f"{scratch}/in/part{part}")
+    stream = file_stream(spark, f"{scratch}/in/part*", ABSENCE_SCHEMA, max_files_per_trigger=1)
+    finish(streams.dedupe_to(stream, f"{scratch}/out", f"{scratch}/ck", dedupe_within="1 day"))
+    got = spark.read.schema(ABSENCE_SCHEMA).parquet(f"{scratch}/out")
+    want = table.dropDuplicates()
+    assert got.count() == want.count()
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
