@@ -119,3 +119,15 @@ def test_positions_with_a_heavy_tie_match_a_sort(spark):
         got = {r.k: r.position for r in placed.collect()}
         expected = sorted(rows, key=lambda r: ((-r[1] if descending else r[1]), r[0]))
         assert [got[k] for k, _ in expected] == list(range(1, 3001))
+
+
+def test_ordering_with_nulls_nan_and_empty_input(spark):
+    df = spark.createDataFrame([(1, None), (2, float("nan")), (3, 0.5), (4, 0.5), (5, -1.0)],
+                               "k long, v double")
+    placed = {r.k: r.position for r in ordered_positions(df, "v", ["k"], ranges=4).collect()}
+    assert sorted(placed.values()) == [1, 2, 3, 4, 5]
+    assert placed[5] < placed[3] < placed[4]
+    empty = spark.createDataFrame([], "k long, v double")
+    assert ordered_positions(empty, "v", ["k"]).count() == 0
+    assert curve_areas(spark.createDataFrame([], "score double, label double"), "score", "label") \
+        .first().employees == 0

@@ -36,13 +36,17 @@ def _ranges(df: DataFrame, order_col: str, ranges: int) -> DataFrame:
     probs = [i / ranges for i in range(1, ranges)]
     cuts = [float(c) for c in df.stat.approxQuantile(order_col, probs, 1.0 / (4 * ranges))] \
         if ranges > 1 else []
+    cuts = [c for c in cuts if math.isfinite(c)]
     # A value cut at more than once holds several ranges' worth of rows; a
     # split just above it gives it a range of its own.
-    heavy = {c for c in cuts if cuts.count(c) > 1 and math.isfinite(c)}
-    splits = [float("-inf"), *sorted(set(cuts) | {math.nextafter(c, math.inf) for c in heavy}), float("inf")]
+    heavy = {c for c in cuts if cuts.count(c) > 1}
+    inner = sorted(set(cuts) | {math.nextafter(c, math.inf) for c in heavy}) or [0.0]
+    splits = [float("-inf"), *inner, float("inf")]
     bucketizer = Bucketizer(splits=splits, inputCol="__order", outputCol="__range",
                             handleInvalid="keep")
-    return bucketizer.transform(df.withColumn("__order", F.col(order_col).cast("double")))
+    ranged = bucketizer.transform(df.withColumn("__order", F.col(order_col).cast("double")))
+    # NULL sorts first ascending and last descending: a range below all others.
+    return ranged.withColumn("__range", F.coalesce(F.col("__range"), F.lit(-1.0)))
 
 
 def ordered_positions(df: DataFrame, order_col: str, tie_cols: list[str],
