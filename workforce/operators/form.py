@@ -1,8 +1,8 @@
 """The scoring form's value domain, applied to whole tables.
 
-The interactive form bounded each integer input and offered a fixed list for
-each text input, with a preset default. Here those rules become column
-predicates over any number of records: each check returns the names of the
+A scoring record's integer fields have inclusive bounds and its text fields
+fixed option lists, each with a default for an untouched field. Here those
+rules are column predicates over any number of records: each check returns the names of the
 failing fields as an array, in a fixed order, so one pass over a table
 validates every row and explains every rejection.
 """

@@ -209,8 +209,9 @@ def score_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def score_single_record(spark: SparkSession, data_dir: str, request_id: int | None = None) -> DataFrame:
-    """'Yes' or 'No' for one request (by default the lowest request_id), as
-    the interactive predictor answers; no row when it is invalid."""
+    """'Yes' (the forest predicts leaving) or 'No' for one request, by
+    default the lowest request_id, for answering a single enquiry; no row
+    when the request is invalid."""
     transform, forest = _current(spark, data_dir)
     requests = read_table(spark, data_dir, "score_requests")
     if request_id is None:
