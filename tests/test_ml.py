@@ -155,3 +155,23 @@ def test_weekly_job_writes_exploration_and_current_model(spark, data_root, scrat
         assert spark.read.parquet(f"{run.version}/exploration/{name}").count() == rows
     r = summary.first()
     assert r.test_rows > 0 and 0.0 <= r.accuracy <= 1.0 and r.roc_auc >= 0.75
+
+
+def test_stream_quarantine_holds_the_invalid_requests(spark, data_root, scratch):
+    from workforce.operators.form import validate
+    from workforce.schema import SCORE_REQUEST_SCHEMA
+    from workforce.streaming import scoring as scoring_streams
+    from workforce.streaming.runner import file_stream, finish
+    folder = os.path.join(data_root, "sf0.01")
+    _, store, _ = modeling.trained_model(spark, folder)
+    transform, forest = store.load()
+    stream = file_stream(spark, folder, SCORE_REQUEST_SCHEMA, pattern="score_requests.parquet")
+    for _ in range(2):
+        finish(*scoring_streams.score_requests(stream, transform, forest, f"{scratch}/run"))
+    quarantined = spark.read.parquet(f"{scratch}/run/quarantine").drop("batch")
+    requests = spark.read.parquet(os.path.join(folder, "score_requests.parquet"))
+    invalid = validate(requests.dropDuplicates(["request_id"])).where("NOT valid")
+    assert quarantined.count() == invalid.count() > 0
+    assert quarantined.where("size(violations) = 0").count() == 0
+    scored = scoring_streams.read_scored(spark, f"{scratch}/run")
+    assert scored.count() + quarantined.count() == requests.select("request_id").distinct().count()

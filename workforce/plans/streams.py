@@ -105,5 +105,5 @@ def score_request_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     run = fresh_folder(spark, "stream_scoring")
     _twice(lambda: scoring_streams.score_requests(
         _stream(spark, data_dir, "score_requests"), transform, forest, run))
-    return spark.read.parquet(f"{run}/scored").select(
+    return scoring_streams.read_scored(spark, run).select(
         "request_id", "EmployeeNumber", "risk", F.col("prediction"))

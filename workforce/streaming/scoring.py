@@ -3,15 +3,15 @@
 The saved transform and forest are loaded once by the caller and applied to
 the stream as ordinary transformations, so each trigger scores its new
 requests in parallel with no per-request model loading. Valid requests are
-scored to one file sink and invalid ones, with their violations, to a
-quarantine sink; both commit exactly once per trigger, so a restart neither
-loses nor rescores requests.
+scored and invalid ones, with their violations, set aside in one pass per
+trigger; a restart neither loses nor rescores requests.
 """
 
 from __future__ import annotations
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import RandomForestClassificationModel
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -25,19 +25,39 @@ def score_requests(stream: DataFrame, transform: PipelineModel,
                    forest: RandomForestClassificationModel, folder: str,
                    dedupe_within: str | None = None,
                    available_now: bool = True) -> list[StreamingQuery]:
+    """One query: repeated request_ids are dropped across triggers, then each
+    trigger's requests are validated once and written to ``folder/scored``
+    (valid, scored) and ``folder/quarantine`` (invalid, with violations),
+    each in a folder named after the trigger's batch id. A trigger replayed
+    after a failure overwrites its own folders, so no request is lost,
+    doubled or rescored."""
     s = stream
     keys = ["request_id"]
     if dedupe_within:
         s = s.withWatermark("requested_at", dedupe_within)
         keys.append("requested_at")
     checked = validate(s.dropDuplicates(keys))
-    good = checked.where(F.col("valid"))
-    bad = checked.where(~F.col("valid")).drop("valid")
-    scored = score(good, transform, forest, ["request_id", "EmployeeNumber"]).select(
-        "request_id", "EmployeeNumber", "risk", "prediction")
-    return [
-        start(scored, f"{folder}/_checkpoints/scored", path=f"{folder}/scored",
-              available_now=available_now),
-        start(bad, f"{folder}/_checkpoints/quarantine", path=f"{folder}/quarantine",
-              available_now=available_now),
-    ]
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        try:
+            good = batch.where(F.col("valid"))
+            scored = score(good, transform, forest, ["request_id", "EmployeeNumber"]).select(
+                "request_id", "EmployeeNumber", "risk", "prediction")
+            scored.write.mode("overwrite").parquet(f"{folder}/scored/batch={batch_id}")
+            batch.where(~F.col("valid")).drop("valid") \
+                .write.mode("overwrite").parquet(f"{folder}/quarantine/batch={batch_id}")
+        finally:
+            batch.unpersist()
+
+    return [start(checked, f"{folder}/_checkpoints/requests", foreach_batch=write,
+                  available_now=available_now)]
+
+
+def read_scored(spark, folder: str) -> DataFrame:
+    """All scored requests written by :func:`score_requests`."""
+    try:
+        return spark.read.parquet(f"{folder}/scored").drop("batch")
+    except AnalysisException:
+        return spark.createDataFrame([], "request_id bigint, EmployeeNumber bigint, risk double, "
+                                         "prediction string")
