@@ -139,3 +139,12 @@ def test_wide_tables_plan_quickly(spark):
     start = time.perf_counter()
     joined._jdf.queryExecution().executedPlan()
     assert time.perf_counter() - start < 30
+
+
+def test_duplicate_summary_counts_null_and_nan_copies(spark):
+    from workforce.operators import duplicate_summary
+    rows = [(1, 1.0), (1, 1.0), (None, float("nan")), (None, float("nan")), (2, None), (3, 0.0)]
+    df = spark.createDataFrame(rows, "a int, d double")
+    r = duplicate_summary("t", df).first()
+    assert (r.table_name, r.total_rows, r.distinct_rows, r.extra_copies, r.complete_distinct_rows) == \
+        ("t", 6, 4, 2, 2)
