@@ -31,3 +31,10 @@ def test_bands_include_out_of_range_values(spark):
         ("55 and over", "10000 and over", "20 and over"),
         (None, None, None),
     ]
+
+
+def test_rule_score_points(spark):
+    from workforce.functions import rule_score
+    rows = [("Yes", 1, 4000, 25), ("No", 2, 5000, 30), ("Yes", 3, 9000, 40), (None, None, None, None)]
+    df = spark.createDataFrame(rows, "OverTime string, JobSatisfaction int, MonthlyIncome int, Age int")
+    assert [r[0] for r in df.select(rule_score()).collect()] == [85, 0, 30, 0]
