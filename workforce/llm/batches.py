@@ -14,7 +14,7 @@ import pyarrow.compute as pc
 NO_WORD = np.uint64(0x9E3779B97F4A7C15)
 
 
-def slices(batches: Iterable[pa.RecordBatch], column: str, most_bytes: int = 16 << 20) -> Iterator[pa.RecordBatch]:
+def slices(batches: Iterable[pa.RecordBatch], column: str, most_bytes: int = 4 << 20) -> Iterator[pa.RecordBatch]:
     """Cut batches so that each holds about ``most_bytes`` of ``column`` at
     most; a longer value stands alone. Bounds the memory of what follows."""
     for batch in batches:
