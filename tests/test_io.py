@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import os
+
 import pytest
 from pyspark.sql import functions as F
 
 from workforce.jobs import etl
-from workforce.schema import SURVEY_SCHEMA
+from workforce.schema import ABSENCE_SCHEMA, SURVEY_SCHEMA
 from workforce.sources.files import HeaderMismatch, read_delimited, write_delimited
 from workforce.sources.sinks import SameTableError, read_staged_deliveries, stage_delivery_once, write_table
 
@@ -68,6 +70,48 @@ def test_overwrite_of_a_source_is_refused(spark, scratch):
     assert spark.read.parquet(target).count() == 5
 
 
+def test_failed_replacement_keeps_the_table(spark, scratch):
+    zone = etl.FolderZone(f"{scratch}/a zone")
+    zone.write(spark.range(5), "t", "overwrite")
+    broken = spark.range(9).select(F.expr("if(id < 8, id, raise_error('made to fail'))").cast("long").alias("id"))
+    with pytest.raises(Exception, match="made to fail"):
+        zone.write(broken, "t", "overwrite")
+    assert zone.read(spark, "t").count() == 5
+    zone.write(zone.read(spark, "t").where("id > 1"), "t", "overwrite")
+    zone.write(spark.range(1), "t", "append")
+    assert sorted(x.id for x in zone.read(spark, "t").collect()) == [0, 2, 3, 4]
+
+
+def test_cleaning_a_table_into_itself_is_refused(spark, scratch):
+    folder, same = etl.FolderZone(f"{scratch}/a zone"), etl.FolderZone(f"file:{scratch}/a zone/")
+    folder.write(spark.range(3), "t", "overwrite")
+    with pytest.raises(SameTableError):
+        etl.clean(spark, folder, "t", same, "t")
+    database = etl.JdbcZone("jdbc:derby:memory:x;create=true")
+    with pytest.raises(SameTableError):
+        etl.clean(spark, database, "T", database, "t")
+
+
+def test_unreadable_values_fail_the_ingest(spark, scratch):
+    zone = etl.FolderZone(f"{scratch}/staging")
+    names = ABSENCE_SCHEMA.fieldNames()
+    _write(f"{scratch}/a.csv", ";".join(names) + "\n" + ";".join(["4o"] + ["\\N"] * (len(names) - 1)) + "\n")
+    with pytest.raises(Exception, match="4o|MALFORMED"):
+        etl.ingest_absences(spark, f"{scratch}/a.csv", zone)
+
+
+def test_new_rows_under_an_old_file_name_are_staged(spark, scratch):
+    table, file = f"{scratch}/staged", f"{scratch}/daily.csv"
+    for text, total in (("a\n1\n", 1), ("a\n1\n", 1), ("a\n1\n2\n", 3)):
+        if not os.path.exists(file) or open(file).read() != text:
+            _write(file, text)
+        day = spark.read.option("header", "true").csv(file)
+        stage_delivery_once(spark, day, table)
+        assert read_staged_deliveries(spark, table, day.schema).count() == total
+    with pytest.raises(ValueError):
+        stage_delivery_once(spark, spark.createDataFrame([("1",)], "a string"), table)
+
+
 def test_repeated_delivery_adds_nothing(spark, scratch):
     delivery = spark.createDataFrame([(1, 2.0), (1, 2.0), (2, float("nan"))], "a int, b double")
     table = f"{scratch}/staged"

@@ -175,3 +175,17 @@ def test_stream_quarantine_holds_the_invalid_requests(spark, data_root, scratch)
     assert quarantined.where("size(violations) = 0").count() == 0
     scored = scoring_streams.read_scored(spark, f"{scratch}/run")
     assert scored.count() + quarantined.count() == requests.select("request_id").distinct().count()
+
+
+def test_changed_table_gets_a_new_model(spark, data_root, scratch):
+    from workforce.plans.modeling import trained_model
+
+    people = spark.read.parquet(f"{data_root}/sf0.001/hr_employees.parquet")
+    swapped = people.replace({"Yes": "No", "No": "Yes"}, subset=["Attrition"])
+    models = []
+    for table in (people, swapped):
+        table.write.mode("overwrite").parquet(f"{scratch}/data/hr_employees.parquet")
+        model, _, _ = trained_model(spark, f"{scratch}/data")
+        assert trained_model(spark, f"{scratch}/data")[0] is model
+        models.append(model)
+    assert models[0] is not models[1]

@@ -29,3 +29,13 @@ def test_signed_zero_and_nan(spark):
     r = profile_columns(df).first()
     assert (r.row_count, r.null_count, r.distinct_count) == (5, 2, 2)
     assert r.min_value == 0.0 and r.max_value == 1.5
+
+
+def test_columns_of_an_empty_table_are_listed(spark):
+    from workforce.operators.exploration import correlations_with_leaving
+
+    empty = spark.createDataFrame([], "a int, b string, Attrition string")
+    for exact in (True, False):
+        assert {(x.column_name, x.row_count, x.mean) for x in profile_columns(empty, exact).collect()} == {
+            (x, 0, None) for x in empty.columns}
+    assert [tuple(x) for x in correlations_with_leaving(empty, ["a"]).collect()] == [("a", None, 0)]

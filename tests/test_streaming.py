@@ -53,7 +53,7 @@ def test_dedupe_equals_batch_distinct_in_any_order(spark, scratch):
     finish(streams.dedupe_to(file_stream(spark, src + "/*", ABSENCE_SCHEMA), f"{run}/o", f"{run}/ck"))
     _deliver(spark, rows, src, "b")
     finish(streams.dedupe_to(file_stream(spark, src + "/*", ABSENCE_SCHEMA), f"{run}/o", f"{run}/ck"))
-    got = spark.read.parquet(f"{run}/o")
+    got = streams.read_distinct(spark, f"{run}/o", ABSENCE_SCHEMA)
     assert got.count() == spark.createDataFrame(rows, ABSENCE_SCHEMA).dropDuplicates().count() == 3
 
 
@@ -70,7 +70,7 @@ def test_daily_hours_sets_late_rows_aside(spark, scratch):
     assert spark.read.parquet(f"{run}/late").where(F.col("employee_id") == 3).count() == 1
 
 
-def test_department_stream_salted_equals_broadcast(spark, scratch):
+def test_department_stream_with_a_heavy_employee(spark, scratch):
     rows = _rows(spark, [(1, 2.0, False), (1, 3.0, False), (2, float("nan"), False), (3, 5.0, True),
                          (None, 1.0, False), (9, 4.0, False)] + [(1, float(h), False) for h in range(40)])
     src = f"{scratch}/in"
@@ -79,16 +79,10 @@ def test_department_stream_salted_equals_broadcast(spark, scratch):
     # Made-up HR pairs: employee 1 in two departments, 9 has none.
     pairs = spark.createDataFrame([(1, "Sales"), (1, "R&D"), (2, "Sales"), (3, None)],
                                   "EmployeeNumber bigint, Department string")
-    results = []
-    for limit in (10, 0):
-        run = f"{scratch}/run{limit}"
-        finish(*streams.department_hours(file_stream(spark, src + "/*", ABSENCE_SCHEMA), pairs, run,
-                                         broadcast_limit_rows=limit))
-        results.append(sorted(map(str, streams.read_department_hours(spark, run).collect())))
-    assert results[0] == results[1]
-    by_dept = {r.split("Department=")[1].split(",")[0]: r for r in results[0]}
-    assert "records=43" in by_dept["'Sales'"] and "records=42" in by_dept["'R&D'"]
-    assert "records=3" in by_dept["None"]
+    run = f"{scratch}/run"
+    finish(*streams.department_hours(file_stream(spark, src + "/*", ABSENCE_SCHEMA), run))
+    found = {x.Department: tuple(x)[1:] for x in streams.read_department_hours(spark, run, pairs).collect()}
+    assert found == {"Sales": (43, 785.0, 2), "R&D": (42, 785.0, 1), None: (3, 10.0, 2)}
 
 
 def test_daily_people_state_bound_keeps_result_for_ordered_arrivals(spark, data_root, scratch):
@@ -111,20 +105,25 @@ def test_daily_people_state_bound_keeps_result_for_ordered_arrivals(spark, data_
     assert ok, msg
 
 
-def test_dedupe_with_event_time_bound_for_ordered_arrivals(spark, data_root, scratch):
-    from pyspark.sql import Window
-
-    folder = os.path.join(data_root, "sf0.01")
-    table = spark.read.parquet(os.path.join(folder, "absences.parquet"))
-    # Four deliveries in entry order; copies share recorded_at, so they never
-    # straddle the bound.
-    parts = table.withColumn("__part", F.ntile(4).over(Window.orderBy("recorded_at")))
-    for part in range(1, 5):
-        parts.where(F.col("__part") == part).drop("__part").coalesce(1) \
-            .write.parquet(f"{scratch}/in/part{part}")
+def test_dedupe_of_deliveries_out_of_order(spark, data_root, scratch):
+    table = spark.read.parquet(os.path.join(data_root, "sf0.001", "absences.parquet"))
+    for part in range(3):
+        (table.where(F.pmod(F.xxhash64("employee_id", "absence_hours"), F.lit(3)) == part)
+         .unionByName(table.limit(200)).coalesce(1).write.parquet(f"{scratch}/in/part{2 - part}"))
     stream = file_stream(spark, f"{scratch}/in/part*", ABSENCE_SCHEMA, max_files_per_trigger=1)
-    finish(streams.dedupe_to(stream, f"{scratch}/out", f"{scratch}/ck", dedupe_within="1 day"))
-    got = spark.read.schema(ABSENCE_SCHEMA).parquet(f"{scratch}/out")
-    want = table.dropDuplicates()
+    finish(streams.dedupe_to(stream, f"{scratch}/out", f"{scratch}/ck"))
+    got, want = streams.read_distinct(spark, f"{scratch}/out", ABSENCE_SCHEMA), table.dropDuplicates()
     assert got.count() == want.count()
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_streams_read_tables_stored_as_folders(spark, data_root, scratch):
+    from workforce.plans import streams as plans
+
+    for name in ("absences", "hr_employees", "survey_responses"):
+        spark.read.parquet(f"{data_root}/sf0.001/{name}.parquet").repartition(3).write.parquet(f"{scratch}/data/{name}.parquet")
+    for query in (plans.ingest_absences_incremental, plans.absence_dedup_stream, plans.absence_daily_hours_stream,
+                  plans.absence_department_stream, plans.survey_stream_team_share):
+        one, parts = (query(spark, x).drop("hours", "mean_rating") for x in (f"{data_root}/sf0.001", f"{scratch}/data"))
+        assert one.count() > 0
+        assert one.exceptAll(parts).isEmpty() and parts.exceptAll(one).isEmpty(), query.__name__

@@ -21,12 +21,6 @@ from pyspark.sql import functions as F
 from workforce.ml.training import TrainedModel
 
 
-def save_model(model: TrainedModel, folder: str) -> str:
-    model.transform.write().overwrite().save(f"{folder}/transform")
-    model.forest.write().overwrite().save(f"{folder}/forest")
-    return folder
-
-
 def load_transform(folder: str) -> PipelineModel:
     return PipelineModel.load(f"{folder}/transform")
 

@@ -101,7 +101,7 @@ def curve_areas(scored: DataFrame, score: str, label: str, cut: float | None = N
     out = [
         (p + n).cast("bigint").alias("employees"),
         p.cast("bigint").alias("positives"),
-        F.when(both, F.col("__roc") / (p * n)).alias("roc_auc"),
+        F.when(both, F.col("__roc") / (p.cast("double") * n)).alias("roc_auc"),
         F.when(both, F.col("__pr") / p).alias("pr_auc"),
     ]
     if cut is not None:

@@ -167,11 +167,3 @@ def cross_validate(train_rows: DataFrame, candidates=CANDIDATES,
     best = max(range(len(candidates)),
                key=lambda i: (means[i] if means[i] == means[i] else float("-inf"), -i))
     return means, best
-
-
-def train_rows_of(settled: DataFrame) -> DataFrame:
-    return labelled(settled).where(F.col("split") == "train")
-
-
-def memo_key(spark: SparkSession, data_dir: str, settings: ForestSettings) -> tuple:
-    return (spark.sparkContext.applicationId, data_dir.rstrip("/"), settings)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from workforce.functions.labels import is_leaver
 from workforce.functions.numeric import safe_ratio
-from workforce.operators.columns import col
+from workforce.operators.columns import col, every_name
 
 
 def rates_by_factor(people: DataFrame, factors, label: str = "Attrition") -> DataFrame:
@@ -32,7 +32,8 @@ def correlations_with_leaving(people: DataFrame, fields, label: str = "Attrition
     cells = F.array(*[F.struct(F.lit(f).alias("column_name"), col(f).cast("double").alias("x"))
                       for f in fields])
     long = people.select(F.inline(cells), is_leaver(label).cast("double").alias("__y"))
-    return long.groupBy("column_name").agg(
+    found = long.groupBy("column_name").agg(
         F.try_divide(F.covar_samp("x", "__y"), F.stddev_samp("x") * F.stddev_samp("__y")).alias("correlation"),
         F.count(F.lit(1)).cast("bigint").alias("employees"),
     )
+    return every_name(found, fields).fillna(0, ["employees"])

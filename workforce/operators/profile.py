@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from workforce.operators.columns import col
+from workforce.operators.columns import col, every_name
 
 _NUMERIC = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType, T.DoubleType,
             T.DecimalType)
@@ -51,7 +51,7 @@ def profile_columns(df: DataFrame, exact: bool = True, rsd: float = 0.01) -> Dat
                               F.when(~missing, key).alias("value"), number.alias("number")))
     long = df.select(F.inline(F.array(*cells)))
     distinct = F.count_distinct("value") if exact else F.approx_count_distinct("value", rsd)
-    return long.groupBy("column_name").agg(
+    found = long.groupBy("column_name").agg(
         F.count(F.lit(1)).cast("bigint").alias("row_count"),
         F.count_if("missing").cast("bigint").alias("null_count"),
         distinct.cast("bigint").alias("distinct_count"),
@@ -60,12 +60,4 @@ def profile_columns(df: DataFrame, exact: bool = True, rsd: float = 0.01) -> Dat
         F.avg("number").alias("mean"),
         F.stddev_samp("number").alias("stddev"),
     )
-
-
-def _is_numeric(f: T.StructField) -> bool:
-    return isinstance(f.dataType, _NUMERIC)
-
-
-def _missing(f: T.StructField):
-    c = col(f.name)
-    return c.isNull() | F.isnan(c) if isinstance(f.dataType, (T.FloatType, T.DoubleType)) else c.isNull()
+    return every_name(found, df.columns).fillna(0, ["row_count", "null_count", "distinct_count"])

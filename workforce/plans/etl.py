@@ -12,6 +12,7 @@ from workforce.jobs import etl
 from workforce.plans.inputs import ABSENCE_COMPLETE_SQL, HR_COMPLETE_SQL
 from workforce.schema import TABLE_SCHEMAS
 from workforce.session import fresh_folder
+from workforce.sources.sinks import qualified
 from workforce.sources.tables import read_table, table_path
 
 # The staged tables are the data folder's own tables.
@@ -31,6 +32,9 @@ class StagedFolder(etl.Zone):
     def write(self, df: DataFrame, name: str, mode: str) -> None:
         raise PermissionError("the source data folder is read only")
 
+    def place(self, spark: SparkSession, name: str) -> str:
+        return qualified(spark, table_path(self.data_dir, STAGED_NAMES[name]))
+
 
 def _zones(spark: SparkSession, data_dir: str) -> etl.Zones:
     run = fresh_folder(spark, "etl")

@@ -25,13 +25,13 @@ from workforce.ml.training import (
     TrainedModel,
     cross_validate,
     labelled,
-    memo_key,
 )
 from workforce.operators.form import validate
 from workforce.operators.ranking import equal_groups, ordered_positions, top_k_per_group
 from workforce.plans.inputs import SETTLED_CTE, hr, settled
 from workforce.schema import SCORING_FORM, SCORING_FIELDS
 from workforce.session import fresh_folder, shared_root
+from workforce.sources.sinks import files_id
 from workforce.sources.tables import read_table
 
 _MODELS: dict[tuple, tuple[TrainedModel, ModelStore, str]] = {}
@@ -40,10 +40,12 @@ _MODELS: dict[tuple, tuple[TrainedModel, ModelStore, str]] = {}
 def trained_model(spark: SparkSession, data_dir: str,
                   settings: ForestSettings = DEFAULT_SETTINGS) -> tuple[TrainedModel, ModelStore, str]:
     """The forest trained on the training employees of ``data_dir``, saved
-    in a model store and promoted there as the current version."""
-    key = memo_key(spark, data_dir, settings)
+    in a model store and promoted there as the current version. Trained once
+    for as long as the table's files stay the same."""
+    rows = hr(spark, data_dir)
+    key = (spark.sparkContext.applicationId, files_id(rows), settings)
     if key not in _MODELS:
-        run = model_jobs.train_and_save(spark, hr(spark, data_dir), fresh_folder(spark, "models"), settings)
+        run = model_jobs.train_and_save(spark, rows, fresh_folder(spark, "models"), settings)
         _MODELS[key] = (run.model, run.store, run.version)
     return _MODELS[key]
 

@@ -68,8 +68,8 @@ FROM score_requests"""
 
 def fill_defaults(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each request with every missing field given the form's default."""
-    filled = domain.fill_defaults(_requests(spark, data_dir).select("request_id", *SCORING_FIELDS))
-    return filled.dropDuplicates(["request_id"])
+    filled = domain.fill_defaults(_requests(spark, data_dir))
+    return filled.select("request_id", *SCORING_FIELDS).dropDuplicates(["request_id"])
 
 
 def _sql_default(f: str) -> str:

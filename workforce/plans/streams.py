@@ -14,6 +14,7 @@ from workforce.operators.cleaning import drop_incomplete
 from workforce.plans.inputs import HR_COMPLETE_SQL, hr
 from workforce.schema import TABLE_SCHEMAS
 from workforce.session import fresh_folder
+from workforce.sources.tables import table_path
 from workforce.streaming import absences as absence_streams
 from workforce.streaming import scoring as scoring_streams
 from workforce.streaming import survey as survey_streams
@@ -21,7 +22,8 @@ from workforce.streaming.runner import file_stream, finish
 
 
 def _stream(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    return file_stream(spark, data_dir, TABLE_SCHEMAS[table], pattern=f"{table}.parquet")
+    # The table may be one file or a folder of part files.
+    return file_stream(spark, f"{table_path(data_dir, table)}*", TABLE_SCHEMAS[table])
 
 
 def _twice(start) -> None:
@@ -45,7 +47,7 @@ def absence_dedup_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     run = fresh_folder(spark, "stream_dedup")
     _twice(lambda: [absence_streams.dedupe_to(
         _stream(spark, data_dir, "absences"), f"{run}/rows", f"{run}/_checkpoint")])
-    return spark.read.schema(TABLE_SCHEMAS["absences"]).parquet(f"{run}/rows")
+    return absence_streams.read_distinct(spark, f"{run}/rows", TABLE_SCHEMAS["absences"])
 
 
 ABSENCE_DEDUP_STREAM_SQL = "SELECT DISTINCT * FROM absences"
@@ -71,8 +73,8 @@ def absence_department_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running absence hours per department of the cleaned HR table."""
     run = fresh_folder(spark, "stream_department")
     pairs = drop_incomplete(hr(spark, data_dir)).select("EmployeeNumber", "Department").distinct()
-    _twice(lambda: absence_streams.department_hours(_stream(spark, data_dir, "absences"), pairs, run))
-    return absence_streams.read_department_hours(spark, run)
+    _twice(lambda: absence_streams.department_hours(_stream(spark, data_dir, "absences"), run))
+    return absence_streams.read_department_hours(spark, run, pairs)
 
 
 ABSENCE_DEPARTMENT_STREAM_SQL = f"""WITH pairs AS (

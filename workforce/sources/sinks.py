@@ -14,31 +14,23 @@ committed, so a failed run leaves no partial rows behind.
 from __future__ import annotations
 
 import hashlib
-import os
+import uuid
+from urllib.parse import unquote
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from workforce.sources.tables import read_existing
+
 
 class SameTableError(ValueError):
     """The target of an overwrite is one of the job's sources."""
 
 
-def _norm(path: str) -> str:
-    path = path.rstrip("/")
-    if path.startswith("file:"):
-        path = path[len("file:"):]
-        while path.startswith("//"):
-            path = path[1:]
-    return os.path.normpath(path) if "://" not in path else path
-
-
-def _sources_of(df: DataFrame) -> list[str]:
-    try:
-        return [_norm(p) for p in df.inputFiles()]
-    except Exception:
-        return []
+def qualified(spark: SparkSession, path: str) -> str:
+    """The full form of a path, by which two spellings of it can be compared."""
+    place = spark._jvm.org.apache.hadoop.fs.Path(path.rstrip("/") or "/")
+    return place.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(place).toString()
 
 
 def write_table(
@@ -52,9 +44,10 @@ def write_table(
     """Replace (``overwrite``) or add to (``append``) the table at ``path``."""
     if mode not in ("overwrite", "append"):
         raise ValueError(f"unsupported write mode {mode!r}")
-    target = _norm(path)
     if mode == "overwrite":
-        for source in _sources_of(df):
+        target = qualified(df.sparkSession, path)
+        for source in df.inputFiles():
+            source = qualified(df.sparkSession, unquote(source))
             if source == target or source.startswith(target + "/"):
                 raise SameTableError(f"refusing to overwrite {path}: the job reads from it")
     writer = df.write.mode(mode).format(fmt)
@@ -63,6 +56,43 @@ def write_table(
     writer.save(path)
 
 
+class VersionedTable:
+    """A table that is replaced as a whole or not at all.
+
+    Every replacement is written to a new folder under ``path``. Only when it
+    is complete does the log beside it name it as the current one, so readers
+    always find a whole table and a failed run leaves the last one in place.
+    Earlier versions stay until their owner removes them. A plain Parquet
+    folder at ``path`` is read as it is until it is replaced.
+    """
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark, self.path = spark, path.rstrip("/")
+        self.log = f"{self.path}/_versions"
+
+    def _latest(self) -> tuple[int, str] | None:
+        log = read_existing(self.spark, self.log)
+        latest = log and log.agg(F.max(F.struct("number", "folder"))).first()[0]
+        return latest and (latest["number"], latest["folder"])
+
+    def folder(self) -> str:
+        latest = self._latest()
+        return f"{self.path}/{latest[1]}" if latest else self.path
+
+    def read(self) -> DataFrame:
+        return self.spark.read.parquet(self.folder())
+
+    def append(self, rows: DataFrame) -> None:
+        rows.write.mode("append").parquet(self.folder())
+
+    def replace(self, rows: DataFrame) -> None:
+        latest = self._latest()
+        folder = f"version-{uuid.uuid4().hex}"
+        rows.write.parquet(f"{self.path}/{folder}")
+        (self.spark.createDataFrame([((latest[0] if latest else 0) + 1, folder)], "number long, folder string")
+         .coalesce(1).write.mode("append").parquet(self.log))
+
+
 class DeliveryLog:
     """The record of staged deliveries, kept as a Parquet table beside the
     staged table: one row per delivery with the folder holding its rows.
@@ -73,10 +103,7 @@ class DeliveryLog:
         self.path = f"{table_path.rstrip('/')}/_deliveries"
 
     def table(self) -> DataFrame | None:
-        try:
-            return self.spark.read.parquet(self.path)
-        except AnalysisException:
-            return None
+        return read_existing(self.spark, self.path)
 
     def has(self, delivery: str) -> bool:
         log = self.table()
@@ -88,13 +115,24 @@ class DeliveryLog:
          .write.mode("append").parquet(self.path))
 
 
+def files_id(source: DataFrame) -> str | None:
+    """A digest of the files that a DataFrame reads, by path, size and time of
+    change; None if it reads none."""
+    spark, found = source.sparkSession, []
+    for name in sorted(source.inputFiles()):
+        path = spark._jvm.org.apache.hadoop.fs.Path(spark._jvm.java.net.URI(name))
+        status = path.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(path)
+        found.append(f"{name} {status.getLen()} {status.getModificationTime()}")
+    return hashlib.sha256("\n".join(found).encode()).hexdigest()[:32] if found else None
+
+
 def delivery_id(source: DataFrame, name: str | None = None) -> str:
-    """A delivery's identity: the given name, else a digest of its file list
-    (paths, as delivered)."""
-    if name:
-        return name
-    files = sorted(source.inputFiles())
-    return hashlib.sha256("\n".join(files).encode()).hexdigest()[:32]
+    """A delivery's identity: the given name, else its files. A file replaced
+    under the same name is another delivery."""
+    found = name or files_id(source)
+    if not found:
+        raise ValueError("a delivery that isn't read from files needs a name")
+    return found
 
 
 def _folder_key(delivery: str) -> str:

@@ -1,21 +1,22 @@
 """Streaming jobs over arriving attendance files.
 
-State is kept only where a result needs it: running totals per absence day
-or department hold one row per group; exact distinct counts hold the
-distinct (group, employee) pairs; de-duplication holds the rows seen. The
-optional ``dedupe_within`` bounds that last state by event time: copies of
-a record share ``recorded_at``, so once the watermark has passed a
-``recorded_at`` its rows can be forgotten. It is exact only when copies
-arrive within that delay of each other, so by default no state is dropped.
+State is kept only where a result needs it: running totals hold one row per
+absence day or employee, exact distinct counts the distinct (day, employee)
+pairs. Dropping repeated rows needs none: each trigger compares its rows with
+those already written for the same days of entry.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import DateType, LongType, StructField, StructType
 
 from workforce.functions.numeric import present
+from workforce.sources.tables import read_existing
 from workforce.streaming.runner import replace_result, start
 
 LATE_AFTER_DAYS = 8
@@ -28,31 +29,48 @@ def stage_incrementally(stream: DataFrame, target: str, checkpoint: str,
     return start(stream, checkpoint, path=target, available_now=available_now)
 
 
-def _value_key(stream: DataFrame) -> list[Column]:
-    # Floating values compare by value: every NaN is one value, -0.0 is 0.0.
-    keys = []
-    for f in stream.schema.fields:
-        c = F.col(f.name)
-        if f.dataType.typeName() in ("double", "float"):
-            c = F.when(F.isnan(c), F.lit(float("nan"))).otherwise(c + F.lit(0.0))
-        keys.append(c.alias(f"__k_{f.name}"))
-    return keys
+def _by_value(rows: DataFrame) -> list[Column]:
+    """The columns of a table, so that equal values compare as equal: every
+    NaN is one value, and -0.0 is 0.0."""
+    return [F.when(F.isnan(f.name), F.lit(float("nan"))).otherwise(F.col(f.name) + F.lit(0.0)).alias(f.name)
+            if f.dataType.typeName() in ("double", "float") else F.col(f.name) for f in rows.schema.fields]
 
 
-def dedupe_rows(stream: DataFrame, dedupe_within: str | None = None,
-                event_time: str = "recorded_at") -> DataFrame:
-    """Drop rows equal in every column to one already seen (NULL = NULL, NaN = NaN)."""
-    keyed = stream.select("*", *_value_key(stream))
-    if dedupe_within:
-        keyed = keyed.withWatermark(event_time, dedupe_within)
-    keys = [c for c in keyed.columns if c.startswith("__k_")]
-    return keyed.dropDuplicates(keys).drop(*keys)
+def dedupe_to(stream: DataFrame, target: str, checkpoint: str, entered: str = "recorded_at",
+              available_now: bool = True) -> StreamingQuery:
+    """Write rows that equal no row written before, in any order of arrival.
 
+    Copies share their time of entry, so a trigger's distinct rows are joined
+    only to rows already written for the same days. Each trigger has a folder
+    of its own, which a repeated trigger replaces. Read the rows with
+    :func:`read_distinct`.
+    """
+    columns = stream.columns
 
-def dedupe_to(stream: DataFrame, target: str, checkpoint: str, dedupe_within: str | None = None,
-              available_now: bool = True) -> StreamingQuery:
-    return start(dedupe_rows(stream, dedupe_within), checkpoint, path=target,
-                 available_now=available_now)
+    def write(batch: DataFrame, trigger: int) -> None:
+        spark = batch.sparkSession
+        fresh = batch.select(*_by_value(batch)).distinct().withColumn("entered_on", F.to_date(entered))
+        # One value for each calendar day.
+        days = [x[0] for x in fresh.select("entered_on").distinct().collect()]
+        written = _written_rows(spark, target, stream.schema)
+        if written is not None and days:
+            earlier = written.where((F.col("trigger") < trigger) & F.col("entered_on").isin(days)).alias("earlier")
+            same = [F.col(f"fresh.{x}").eqNullSafe(F.col(f"earlier.{x}")) for x in columns]
+            fresh = fresh.alias("fresh").join(earlier, reduce(Column.__and__, same), "left_anti")
+        fresh.write.mode("overwrite").partitionBy("entered_on").parquet(f"{target}/trigger={trigger}")
+
+    return start(stream, checkpoint, foreach_batch=write, available_now=available_now)
+
+
+def _written_rows(spark: SparkSession, target: str, schema: StructType) -> DataFrame | None:
+    places = StructType([*schema.fields, StructField("trigger", LongType()), StructField("entered_on", DateType())])
+    return read_existing(spark, target, places)
+
+
+def read_distinct(spark: SparkSession, target: str, schema: StructType) -> DataFrame:
+    """The rows that :func:`dedupe_to` has written."""
+    rows = _written_rows(spark, target, schema)
+    return spark.createDataFrame([], schema) if rows is None else rows.select(*schema.fieldNames())
 
 
 def is_late(days: int = LATE_AFTER_DAYS) -> Column:
@@ -101,9 +119,8 @@ def daily_hours(stream: DataFrame, folder: str, available_now: bool = True,
 
 def read_daily_hours(spark, folder: str) -> DataFrame:
     totals = spark.read.parquet(f"{folder}/totals")
-    try:
-        people = spark.read.parquet(f"{folder}/people")
-    except Exception:
+    people = read_existing(spark, f"{folder}/people")
+    if people is None:
         people = spark.createDataFrame([], "absence_date date, employees bigint")
     joined = totals.join(people, "absence_date", "left")
     return joined.select("absence_date", "records", "hours",
@@ -111,66 +128,26 @@ def read_daily_hours(spark, folder: str) -> DataFrame:
                          "late_records")
 
 
-# Largest static side, in rows, that the department stream broadcasts; above
-# it the join is salted instead.
-BROADCAST_LIMIT_ROWS = 5_000_000
-SALT_BUCKETS = 16
-
+def department_hours(stream: DataFrame, folder: str, available_now: bool = True) -> list[StreamingQuery]:
+    """Running absence totals per employee, from which
+    :func:`read_department_hours` makes those of departments.
 
-def join_static_pairs(stream: DataFrame, pairs: DataFrame, pair_rows: int,
-                      broadcast_limit_rows: int = BROADCAST_LIMIT_ROWS,
-                      salt_buckets: int = SALT_BUCKETS) -> DataFrame:
-    """Left join of the absence stream to static (EmployeeNumber, Department)
-    pairs, safe when one employee holds a large share of the stream.
-
-    Streaming queries run without adaptive skew handling. A static side of
-    ``pair_rows`` rows within the limit is broadcast, so the stream is not
-    shuffled at all. A larger one is joined on (key, salt): each absence row
-    gets a salt from a hash of its own values and the static side is
-    repeated once per salt, so one employee's absences spread over
-    ``salt_buckets`` tasks while every row still meets exactly its pairs.
-    """
-    if pair_rows <= broadcast_limit_rows:
-        joined = stream.join(F.broadcast(pairs), stream["employee_id"] == pairs["EmployeeNumber"], "left")
-        return joined.drop("EmployeeNumber")
-    salted = stream.withColumn("__salt", F.pmod(F.xxhash64(*stream.columns), F.lit(salt_buckets)))
-    spread = pairs.withColumn("__salt", F.explode(F.sequence(F.lit(0), F.lit(salt_buckets - 1)))) \
-        .withColumn("__salt", F.col("__salt").cast("long"))
-    cond = (salted["employee_id"] == spread["EmployeeNumber"]) & (salted["__salt"] == spread["__salt"])
-    return salted.join(spread, cond, "left").drop("EmployeeNumber", "__salt")
-
-
-def department_hours(stream: DataFrame, hr_pairs: DataFrame, folder: str,
-                     available_now: bool = True,
-                     broadcast_limit_rows: int = BROADCAST_LIMIT_ROWS) -> list[StreamingQuery]:
-    """Running absence totals per department of the absence's employee.
-
-    ``hr_pairs`` holds distinct (EmployeeNumber, Department) pairs of the
-    cleaned HR table; it is read and sized once for the run and kept for
-    every trigger. Absences without a pair count under a NULL department.
+    Rows are combined before they are shuffled, so an employee with a large
+    share of all absences costs one row per task, and the state holds one row
+    per employee.
     """
-    pairs = hr_pairs.persist()
-    joined = join_static_pairs(stream, pairs, pairs.count(), broadcast_limit_rows)
-    totals = joined.groupBy("Department").agg(
-        F.count(F.lit(1)).cast("bigint").alias("records"),
-        F.coalesce(F.sum(present("absence_hours")), F.lit(0.0)).alias("hours"))
-    people = (joined.where(F.col("employee_id").isNotNull()).select("Department", "employee_id")
-              .dropDuplicates().groupBy("Department")
-              .agg(F.count(F.lit(1)).cast("bigint").alias("employees")))
-    return [
-        start(totals, f"{folder}/_checkpoints/totals", mode="complete",
-              foreach_batch=replace_result(f"{folder}/totals"), available_now=available_now),
-        start(people, f"{folder}/_checkpoints/people", mode="complete",
-              foreach_batch=replace_result(f"{folder}/people"), available_now=available_now),
-    ]
+    totals = stream.groupBy("employee_id").agg(
+        F.count(F.lit(1)).cast("bigint").alias("records"), F.sum(present("absence_hours")).alias("hours"))
+    return [start(totals, f"{folder}/_checkpoints/totals", mode="complete",
+                  foreach_batch=replace_result(f"{folder}/totals"), available_now=available_now)]
 
 
-def read_department_hours(spark, folder: str) -> DataFrame:
+def read_department_hours(spark: SparkSession, folder: str, hr_pairs: DataFrame) -> DataFrame:
+    """Totals per department. ``hr_pairs`` holds the distinct (EmployeeNumber,
+    Department) pairs of the cleaned HR table; absences without a pair count
+    under a NULL department."""
     totals = spark.read.parquet(f"{folder}/totals")
-    try:
-        people = spark.read.parquet(f"{folder}/people")
-    except Exception:
-        people = spark.createDataFrame([], "Department string, employees bigint")
-    joined = totals.join(people, totals["Department"].eqNullSafe(people["Department"]), "left")
-    return joined.select(totals["Department"], "records", "hours",
-                         F.coalesce(people["employees"], F.lit(0)).cast("bigint").alias("employees"))
+    joined = totals.join(hr_pairs, totals["employee_id"] == hr_pairs["EmployeeNumber"], "left")
+    return joined.groupBy("Department").agg(
+        F.sum("records").cast("bigint").alias("records"), F.coalesce(F.sum("hours"), F.lit(0.0)).alias("hours"),
+        F.count("employee_id").cast("bigint").alias("employees"))
