@@ -13,7 +13,7 @@ from workforce.llm.batches import slices
 #: The mark that stands for a blank.
 MARK = "▁"
 #: Words whose pieces a Python worker remembers.
-MOST_WORDS = 300_000
+MOST_WORDS = 200_000
 
 
 def encode_documents(documents: DataFrame, model: str) -> DataFrame:
@@ -31,7 +31,7 @@ def encode_documents(documents: DataFrame, model: str) -> DataFrame:
     """
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces = Pieces.of(model)
-        for batch in slices(batches, "text", 8 << 20):
+        for batch in slices(batches, "text"):
             ids = pa.array(pieces.encode(batch.column("text").to_pylist()), pa.list_(pa.int32()))
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), ids], names=["doc_id", "pieces"])
 
@@ -44,7 +44,8 @@ def decode_documents(encoded: DataFrame, model: str) -> DataFrame:
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces = Pieces.of(model)
         for batch in batches:
-            texts = pa.array(map(pieces.decode, batch.column("pieces").to_pylist()), pa.string())
+            # One row at a time: as Python numbers, a whole batch of ids takes ten times its size.
+            texts = pa.array([pieces.decode(x.as_py()) for x in batch.column("pieces")], pa.string())
             yield pa.RecordBatch.from_arrays([*batch.columns, texts], names=["doc_id", "pieces", "text"])
 
     return encoded.select("doc_id", "pieces").mapInArrow(decode, "doc_id long, pieces array<int>, text string")
