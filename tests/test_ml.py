@@ -94,6 +94,18 @@ def test_calibration_deciles_cover_test_employees(spark, data_root):
     assert deciles[-1].observed_rate > deciles[0].observed_rate
 
 
+def test_group_errors_add_up_to_the_held_out_predictions(spark, data_root):
+    folder = os.path.join(data_root, "sf0.01")
+    tests = modeling.train_forest(spark, folder).collect()
+    want = (len(tests), sum(r.label == 1.0 for r in tests), sum(r.prediction == "Yes" for r in tests))
+    missed = sum(r.label == 1.0 and r.prediction == "No" for r in tests)
+    groups = modeling.model_errors_by_group(spark, folder).collect()
+    for factor in ("Age", "MaritalStatus"):
+        own = [r for r in groups if r.factor == factor]
+        assert tuple(sum(r[x] for r in own) for x in ("employees", "leavers", "flagged")) == want
+        assert sum(r.miss_rate * r.leavers for r in own if r.leavers) == pytest.approx(missed)
+
+
 def test_top_risk_never_rises_with_rank(spark, data_root):
     rows = modeling.top_risk_by_department(spark, os.path.join(data_root, "sf0.01")).collect()
     by_dept = {}

@@ -9,9 +9,9 @@ import os
 import pytest
 
 import sql_check
-from workforce.plans import absence, attrition, etl, evaluation, modeling, monitoring, quality, streams, survey
+from workforce.plans import absence, attrition, etl, evaluation, modeling, monitoring, quality, streams, survey, turnover
 
-MODULES = (absence, attrition, etl, evaluation, modeling, monitoring, quality, streams, survey)
+MODULES = (absence, attrition, etl, evaluation, modeling, monitoring, quality, streams, survey, turnover)
 
 
 def _cases():
@@ -29,7 +29,7 @@ CASES = _cases()
 
 
 def test_every_query_with_sql_is_covered():
-    assert len(CASES) >= 48
+    assert len(CASES) >= 52
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])

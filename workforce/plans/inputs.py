@@ -31,6 +31,17 @@ def clean_absences(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean_rows(absences(spark, data_dir))
 
 
+def survey_responses(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    """One row per response_id, narrowed to the columns needed."""
+    return (read_table(spark, data_dir, "survey_responses")
+            .select("response_id", *columns).dropDuplicates(["response_id"]))
+
+
+def loose_key_sql(column: str) -> str:
+    """SQL of a loosely compared name: white space collapsed, trimmed, lower case."""
+    return rf"lower(trim(regexp_replace({column}, '[\s\pZ\x{{0085}}\x{{000B}}]+', ' ', 'g')))"
+
+
 def _quoted(name: str) -> str:
     return '"' + name.replace('"', '""') + '"'
 

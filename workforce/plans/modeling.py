@@ -13,6 +13,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from workforce.functions.bands import age_band
+from workforce.functions.numeric import safe_ratio
 from workforce.jobs import modeling as model_jobs
 from workforce.ml.artifacts import ModelStore
 from workforce.ml.evaluation import curve_areas
@@ -54,7 +56,7 @@ def _risks(spark: SparkSession, data_dir: str) -> DataFrame:
     model, _, _ = trained_model(spark, data_dir)
     rows = labelled(settled(spark, data_dir))
     scored = score(rows, model.transform, model.forest, ["EmployeeNumber", "Department", "Attrition",
-                                                         "label", "split"])
+                                                         "Age", "MaritalStatus", "label", "split"])
     return scored
 
 
@@ -147,6 +149,20 @@ def model_holdout_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("employees").alias("test_rows"), "accuracy", "majority_rate", "roc_auc", "pr_auc")
 
 
+def model_errors_by_group(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Held-out error rates per age band and marital status, to show whether
+    the forest treats groups of people unequally."""
+    test = _risks(spark, data_dir).where(F.col("split") == "test")
+    groups = F.array(F.struct(F.lit("Age").alias("factor"), age_band().alias("level")),
+                     F.struct(F.lit("MaritalStatus").alias("factor"), F.col("MaritalStatus").alias("level")))
+    left, flagged = F.col("label") == 1.0, F.col("prediction") == "Yes"
+    return (test.withColumn("group", F.explode(groups)).groupBy("group.factor", "group.level")
+            .agg(F.count(F.lit(1)).alias("employees"), F.count_if(left).alias("leavers"),
+                 F.count_if(flagged).alias("flagged"), F.avg("risk").alias("mean_risk"),
+                 safe_ratio(F.count_if(flagged & ~left), F.count_if(~left)).alias("false_alarm_rate"),
+                 safe_ratio(F.count_if(~flagged & left), F.count_if(left)).alias("miss_rate")))
+
+
 def rank_factors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 21 scoring fields ranked by the forest's importance, summed over
     each field's feature slots."""

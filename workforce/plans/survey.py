@@ -13,20 +13,7 @@ from pyspark.sql import functions as F
 from workforce.functions.labels import is_leaver
 from workforce.functions.numeric import safe_ratio
 from workforce.functions.text import loose_key
-from workforce.plans.inputs import SETTLED_CTE, settled
-from workforce.sources.tables import read_table
-
-_SQL_SPACE = r"[\s\pZ\x{0085}\x{000B}]+"
-
-
-def _sql_key(column: str) -> str:
-    return f"lower(trim(regexp_replace({column}, '{_SQL_SPACE}', ' ', 'g')))"
-
-
-def _responses(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
-    """One row per response_id, narrowed to the columns needed."""
-    return (read_table(spark, data_dir, "survey_responses")
-            .select("response_id", *columns).dropDuplicates(["response_id"]))
+from workforce.plans.inputs import SETTLED_CTE, loose_key_sql, settled, survey_responses
 
 
 def _satisfaction(df: DataFrame, *groups) -> DataFrame:
@@ -39,13 +26,13 @@ def _satisfaction(df: DataFrame, *groups) -> DataFrame:
 
 def survey_team_satisfaction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per loosely compared team name: responses, rated, mean rating, share satisfied."""
-    r = _responses(spark, data_dir, "team", "rating", "satisfied") \
+    r = survey_responses(spark, data_dir, "team", "rating", "satisfied") \
         .withColumn("team_key", loose_key("team")).where(F.col("team_key").isNotNull())
     return _satisfaction(r, "team_key")
 
 
 SURVEY_TEAM_SATISFACTION_SQL = f"""WITH r AS (SELECT DISTINCT response_id, team, rating, satisfied FROM survey_responses)
-SELECT {_sql_key("team")} AS team_key, count(DISTINCT response_id)::BIGINT AS responses,
+SELECT {loose_key_sql("team")} AS team_key, count(DISTINCT response_id)::BIGINT AS responses,
   count(rating)::BIGINT AS rated, avg(rating) AS mean_rating, avg(satisfied) AS satisfied_share
 FROM r WHERE team IS NOT NULL GROUP BY 1"""
 
@@ -57,7 +44,7 @@ def _utc_date(ts: str):
 
 def survey_wave_satisfaction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Satisfaction per calendar quarter (UTC) and loosely compared department."""
-    r = _responses(spark, data_dir, "submitted_at", "department", "rating", "satisfied") \
+    r = survey_responses(spark, data_dir, "submitted_at", "department", "rating", "satisfied") \
         .withColumn("quarter_start", F.trunc(_utc_date("submitted_at"), "quarter")) \
         .withColumn("department_key", loose_key("department"))
     out = _satisfaction(r, "quarter_start", "department_key")
@@ -67,7 +54,7 @@ def survey_wave_satisfaction(spark: SparkSession, data_dir: str) -> DataFrame:
 SURVEY_WAVE_SATISFACTION_SQL = f"""WITH r AS (SELECT DISTINCT response_id, submitted_at, department, rating, satisfied
                 FROM survey_responses)
 SELECT CAST(date_trunc('quarter', CAST(timezone('UTC', submitted_at) AS DATE)) AS DATE) AS quarter_start,
-  {_sql_key("department")} AS department_key, count(DISTINCT response_id)::BIGINT AS responses,
+  {loose_key_sql("department")} AS department_key, count(DISTINCT response_id)::BIGINT AS responses,
   avg(rating) AS mean_rating, avg(satisfied) AS satisfied_share
 FROM r GROUP BY 1, 2"""
 
@@ -83,7 +70,7 @@ def department_satisfaction_vs_attrition(spark: SparkSession, data_dir: str) ->
             F.count(F.lit(1)).cast("bigint").alias("employees"),
             F.count_if(is_leaver()).cast("bigint").alias("leavers")) \
         .withColumn("leave_rate", safe_ratio(F.col("leavers"), F.col("employees")))
-    answers = _responses(spark, data_dir, "department", "rating", "satisfied") \
+    answers = survey_responses(spark, data_dir, "department", "rating", "satisfied") \
         .withColumn("department_key", loose_key("department")).where(F.col("department_key").isNotNull())
     opinions = _satisfaction(answers, "department_key").drop("rated")
     return people.join(opinions, "department_key", "full_outer").select(
@@ -93,12 +80,12 @@ def department_satisfaction_vs_attrition(spark: SparkSession, data_dir: str) ->
 
 def _department_sql() -> str:
     return f"""WITH {SETTLED_CTE},
-people AS (SELECT {_sql_key("Department")} AS department_key, count(*)::BIGINT AS employees,
+people AS (SELECT {loose_key_sql("Department")} AS department_key, count(*)::BIGINT AS employees,
              count(*) FILTER (WHERE Attrition = 'Yes')::BIGINT AS leavers,
              (count(*) FILTER (WHERE Attrition = 'Yes'))::DOUBLE / count(*) AS leave_rate
            FROM settled GROUP BY 1),
 r AS (SELECT DISTINCT response_id, department, rating, satisfied FROM survey_responses),
-opinions AS (SELECT {_sql_key("department")} AS department_key, count(*)::BIGINT AS responses,
+opinions AS (SELECT {loose_key_sql("department")} AS department_key, count(*)::BIGINT AS responses,
                avg(rating) AS mean_rating, avg(satisfied) AS satisfied_share
              FROM r WHERE department IS NOT NULL GROUP BY 1)
 SELECT coalesce(p.department_key, o.department_key) AS department_key, p.employees, p.leavers,
