@@ -16,9 +16,12 @@ NO_WORD = np.uint64(0x9E3779B97F4A7C15)
 
 def slices(batches: Iterable[pa.RecordBatch], column: str, most_bytes: int = 4 << 20) -> Iterator[pa.RecordBatch]:
     """Cut batches so that each holds about ``most_bytes`` of ``column`` at
-    most; a longer value stands alone. Bounds the memory of what follows."""
+    most, or as many elements of its lists; a longer value stands alone.
+    Bounds the memory of what follows."""
     for batch in batches:
-        sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
+        values = batch.column(column)
+        length = pc.list_value_length if pa.types.is_list(values.type) else pc.binary_length
+        sizes = pc.fill_null(length(values), 0).to_numpy(zero_copy_only=False)
         part = np.cumsum(sizes, dtype=np.int64) // most_bytes
         cuts = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), len(batch)]
         for start, end in zip(cuts, cuts[1:]):

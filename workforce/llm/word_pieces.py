@@ -4,8 +4,11 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterable, Iterator
+from functools import cache
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from workforce.llm.batches import slices
@@ -42,15 +45,40 @@ def decode_documents(encoded: DataFrame, model: str) -> DataFrame:
     """Add to ``doc_id, pieces`` the ``text`` that the pieces spell. Texts come
     back as they were, except that the mark itself comes back as a blank."""
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pieces = Pieces.of(model)
-        for batch in batches:
-            # One row at a time: as Python numbers, a whole batch of ids takes ten times its size.
-            texts = pa.array([pieces.decode(x.as_py()) for x in batch.column("pieces")], pa.string())
+        spelled = spellings(model)
+        for batch in slices(batches, "pieces"):
+            texts = spell(batch.column("pieces"), spelled)
             yield pa.RecordBatch.from_arrays([*batch.columns, texts], names=["doc_id", "pieces", "text"])
 
     return encoded.select("doc_id", "pieces").mapInArrow(decode, "doc_id long, pieces array<int>, text string")
 
 
+@cache
+def spellings(path: str) -> pa.Array:
+    """The bytes that each piece of a model stands for, at the piece's id;
+    none for control pieces."""
+    from sentencepiece import SentencePieceProcessor
+
+    model = SentencePieceProcessor(model_file=path)
+    names = [model.id_to_piece(i) for i in range(model.get_piece_size())]
+    return pa.array([bytes([int(name[3:5], 16)]) if model.is_byte(i)
+                     else b"" if model.is_control(i) or model.is_unknown(i)
+                     else name.replace(MARK, " ").encode() for i, name in enumerate(names)], pa.binary())
+
+
+def spell(pieces: pa.ListArray, spelled: pa.Array) -> pa.Array:
+    """The text of each list of piece ids, without the blank that every
+    encoding starts with. Bytes that are no UTF-8 become U+FFFD."""
+    ends = np.concatenate([[0], np.cumsum(pc.fill_null(pc.list_value_length(pieces), 0))])
+    parts = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), spelled.take(pieces.flatten()))
+    joined = pc.binary_replace_slice(pc.binary_join(parts, b""), 0, 1, b"")
+    try:
+        texts = joined.cast(pa.string())
+    except pa.ArrowInvalid:
+        texts = pa.array([x.decode("utf-8", "replace") for x in joined.to_pylist()], pa.string())
+    return pc.if_else(pieces.is_valid(), texts, None)
+
+
 class Pieces:
     """A model's pieces, and the walk that splits words into them.
 
@@ -73,13 +101,11 @@ class Pieces:
         self.ids = {model.id_to_piece(i): i for i in plain}
         self.names = {i: name for name, i in self.ids.items()}
         self.scores = {name: model.get_score(i) for name, i in self.ids.items()}
-        self.spelled = ({i: name.replace(MARK, " ").encode() for name, i in self.ids.items()}
-                        | {i: bytes([x]) for x, i in self.bytes.items()})
         self.reached = {name: i for name, i in self.ids.items() if self.merge(name) == [name]}
         ends = "" if any("\n" in x for x in self.ids) else "\n"
         self.word = re.compile(f"{MARK}+[^{MARK}{ends}]*|[^{MARK}{ends}]+" + (f"|{ends}" if ends else ""))
-        # The ends of these pieces; those that are no such piece themselves have None.
-        self.ends = {x[i:]: self.reached.get(x[i:]) for x in self.reached for i in range(len(x))}
+        # The ends of these pieces; those that are no such piece themselves have -1.
+        self.ends = {x[i:]: self.reached.get(x[i:], -1) for x in self.reached for i in range(len(x))}
         self.apart: dict[tuple[int, int], bool] = {}
         self.known: dict[str, tuple[int, ...]] = {}
 
@@ -98,14 +124,11 @@ class Pieces:
             known.popitem()
         return ids
 
-    def decode(self, ids: list[int] | None) -> str | None:
-        if ids is None:
-            return None
-        return b"".join([self.spelled[i] for i in ids]).decode("utf-8", "replace")[1:]
-
     def learn(self, words: Iterable[str]) -> None:
         """Walk the words' trie; the states of the current path are kept, one
-        for each prefix: where its last piece starts, and that piece's id."""
+        for each prefix: where its last piece starts, and that piece's id, -1
+        for a character spelled in bytes."""
+        ends, apart = self.ends, self.apart
         starts, last, before = [0], [-1], ""
         for word in sorted(words):
             shared = 0
@@ -115,7 +138,18 @@ class Pieces:
                 shared += 1
             del starts[shared + 1:], last[shared + 1:]
             for end in range(shared + 1, len(word) + 1):
-                start, piece = self.last_piece(word, last, end)
+                # The longest piece that ends here and that the piece before it leaves alone.
+                start, fitting = end - 1, []
+                while start >= 0 and (piece := ends.get(word[start:end])) is not None:
+                    if piece >= 0:
+                        fitting.append((start, piece))
+                    start -= 1
+                start, piece = end - 1, -1  # a character without a piece, spelled in bytes
+                while fitting:
+                    at, longest = fitting.pop()
+                    if last[at] < 0 or (apart.get((last[at], longest)) or self.stay_apart(last[at], longest)):
+                        start, piece = at, longest
+                        break
                 starts.append(start)
                 last.append(piece)
             ids, at = [], len(word)
@@ -127,19 +161,6 @@ class Pieces:
                 at = starts[at]
             self.known[word], before = tuple(ids[::-1]), word
 
-    def last_piece(self, word: str, last: list[int], end: int) -> tuple[int, int]:
-        """Start and id of the last piece of the word's first ``end``
-        characters; -1 for a character without a piece, spelled in bytes."""
-        ends, start, fitting = self.ends, end - 1, []
-        while start >= 0 and (part := word[start:end]) in ends:
-            if (piece := ends[part]) is not None:
-                fitting.append((start, piece))
-            start -= 1
-        for start, piece in reversed(fitting):
-            if last[start] < 0 or self.stay_apart(last[start], piece):
-                return start, piece
-        return end - 1, -1
-
     def stay_apart(self, left: int, right: int) -> bool:
         found = self.apart.get((left, right))
         if found is None:
