@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 from typing import NamedTuple
 
@@ -19,6 +20,9 @@ from workforce.llm.storage import written
 
 #: Marks cut from both ends of a word.
 MARKS = ".,;:!?\"'()[]*_-"
+#: Tasks for one pass over the training rows, whose number is bounded. With
+#: more, Spark adds a second stage to each of the many passes.
+FIT_TASKS = 4
 
 
 class Link(NamedTuple):
@@ -65,14 +69,16 @@ def train_chain(documents: DataFrame, labels: DataFrame, categories: Sequence[st
     links = []
     for i, category in enumerate(categories):
         earlier = [f"p_{x}" for x in categories[:i]]
-        seen = VectorAssembler(inputCols=["presence", *earlier], outputCol="features").transform(rows)
+        seen = VectorAssembler(inputCols=["presence", *earlier], outputCol="features").transform(rows).coalesce(FIT_TASKS)
         learner = LogisticRegression(labelCol=f"is_{category}", regParam=0.002, elasticNetParam=1.0, maxIter=50)
-        model = learner.fit(seen)
+        # The fits don't depend on each other, and each is a long row of short jobs.
+        training = [seen] + [seen.where(F.col("fold") != fold) for fold in range(folds) if i + 1 < len(categories)]
+        with ThreadPoolExecutor(len(training)) as pool:
+            model, *others = pool.map(learner.fit, training)
         weights = model.coefficients.toArray()
         links.append(Link(category, model.intercept, weights[:len(vocabulary)], weights[len(vocabulary):]))
-        if i + 1 < len(categories):
-            parts = [learner.fit(seen.where(F.col("fold") != fold)).transform(seen.where(F.col("fold") == fold))
-                     for fold in range(folds)]
+        if others:
+            parts = [other.transform(seen.where(F.col("fold") == fold)) for fold, other in enumerate(others)]
             rows = written(reduce(DataFrame.unionByName, parts)
                            .withColumn(f"p_{category}", vector_to_array("probability")[1])
                            .drop("features", "rawPrediction", "probability", "prediction"))
