@@ -14,7 +14,9 @@ from workforce.ml.features import FEATURES, fit_features, slot_fields
 from workforce.ml.scoring import score
 from workforce.ml.training import labelled, refit_forest, train_forest
 from workforce.operators.settled import settled_employees
-from workforce.plans import modeling
+from workforce.jobs import modeling as model_jobs
+from workforce.ml.artifacts import ModelStore
+from workforce.plans import modeling, retention
 from workforce.schema import SCORING_FORM
 
 
@@ -201,3 +203,38 @@ def test_changed_table_gets_a_new_model(spark, data_root, scratch):
         assert trained_model(spark, f"{scratch}/data")[0] is model
         models.append(model)
     assert models[0] is not models[1]
+
+
+def test_selected_model_is_published_and_served_without_training(spark, data_root, scratch):
+    data = os.path.join(data_root, "sf0.001")
+    served = sorted(modeling.serve_selected_model(spark, data, f"{scratch}/serving").collect())
+    assert served and {x.prediction for x in served} <= {"Yes", "No"}
+    requests = spark.read.parquet(f"{data}/score_requests.parquet")
+    again = model_jobs.score_requests(requests, ModelStore(spark, f"{scratch}/serving"), f"{scratch}/rejected")
+    assert sorted(again.collect()) == served
+    areas = modeling.select_best_model(spark, data).collect()
+    chosen = [x for x in areas if x.chosen]
+    assert len(chosen) == 1 and chosen[0].mean_auc == max(x.mean_auc for x in areas)
+    assert {x.candidate for x in served} == {chosen[0].candidate}
+
+
+def test_levers_change_one_valid_field(spark):
+    people = spark.createDataFrame(
+        [(1, "Yes", "Travel_Rarely", 0, 5009), (2, "No", "Non-Travel", 3, 19999), (3, None, "Sometimes", None, 5)],
+        "EmployeeNumber long, OverTime string, BusinessTravel string, StockOptionLevel int, MonthlyIncome int")
+    rest = [F.lit(None).cast(SCORING_FORM.spark_type(f)).alias(f) for f in SCORING_FORM.fields if f not in people.columns]
+    found = retention.apply_levers(people.select("*", *rest)).orderBy("EmployeeNumber", "preference")
+    assert [(x.EmployeeNumber, x.lever, x.OverTime, x.BusinessTravel, x.StockOptionLevel, x.MonthlyIncome)
+            for x in found.collect()] == [
+        (1, "overtime", "No", "Travel_Rarely", 0, 5009), (1, "travel", "Yes", "Non-Travel", 0, 5009),
+        (1, "stock", "Yes", "Travel_Rarely", 1, 5009), (1, "raise", "Yes", "Travel_Rarely", 0, 5509)]
+
+
+def test_levers_start_from_the_reported_risk(spark, data_root):
+    data = os.path.join(data_root, "sf0.001")
+    risks = {x.EmployeeNumber: x.risk for x in modeling.risk_scores(spark, data).collect()}
+    rows = retention.retention_levers(spark, data).collect()
+    assert rows and all(x.risk == risks[x.EmployeeNumber] and x.reduction == x.risk - x.new_risk for x in rows)
+    best = {x.EmployeeNumber: x.reduction for x in rows if x.best}
+    assert len(best) == sum(x.best for x in rows) == len({x.EmployeeNumber for x in rows})
+    assert all(x.reduction <= best[x.EmployeeNumber] for x in rows)

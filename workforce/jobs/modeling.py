@@ -7,6 +7,7 @@ tables. Rejected rows are written, with their reasons, to a quarantine path.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,12 +18,15 @@ from workforce.ml.artifacts import ModelStore
 from workforce.ml.evaluation import curve_areas
 from workforce.ml.scoring import score
 from workforce.ml.training import (
+    CANDIDATES,
     DEFAULT_SETTINGS,
     ForestSettings,
     TEST_MODULUS,
     TrainedModel,
+    cross_validate,
     labelled,
     refit_forest,
+    settings_of,
     train_forest,
 )
 from workforce.operators.form import split_valid, validate
@@ -50,6 +54,17 @@ def train_and_save(spark: SparkSession, hr: DataFrame, store_root: str,
     return Training(model, store, version)
 
 
+def publish_best(spark: SparkSession, hr: DataFrame, store_root: str,
+                 candidates: Sequence[ForestSettings] = CANDIDATES) -> Training:
+    """Choose the best candidate by cross-validation on the training
+    employees of ``hr``, refit it on all of them and make it the store's
+    current model. Until then, and if anything fails, the store goes on
+    serving the model it had."""
+    rows = labelled(settled_employees(hr)).where(F.col("split") == "train")
+    _, best = cross_validate(rows, candidates)
+    return train_and_save(spark, hr, store_root, candidates[best])
+
+
 def weekly(spark: SparkSession, hr: DataFrame, store_root: str,
            settings: ForestSettings = DEFAULT_SETTINGS) -> tuple[Training, DataFrame]:
     """The weekly run: explore, fit features, train and save.
@@ -86,12 +101,14 @@ def holdout_summary(run: Training, hr: DataFrame) -> DataFrame:
 def score_requests(requests: DataFrame, store: ModelStore, quarantine: str,
                    keys: tuple[str, ...] = ("request_id", "EmployeeNumber")) -> DataFrame:
     """Score every distinct valid request with the current saved models;
-    invalid requests go to ``quarantine`` with their violations."""
+    invalid requests go to ``quarantine`` with their violations. ``candidate``
+    names the settings of the forest that scored."""
     transform, forest = store.load()
     distinct = requests.dropDuplicates([keys[0]])
     good, bad = split_valid(distinct)
     write_table(bad, quarantine)
-    return score(good, transform, forest, list(keys)).select(*keys, "risk", "prediction")
+    return score(good, transform, forest, list(keys)).select(
+        *keys, F.lit(settings_of(forest).name).alias("candidate"), "risk", "prediction")
 
 
 def retrain(batch: DataFrame, store: ModelStore, quarantine: str,

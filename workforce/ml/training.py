@@ -55,6 +55,12 @@ class ForestSettings:
             featureSubsetStrategy=self.feature_subset, seed=self.seed)
 
 
+def settings_of(forest: RandomForestClassificationModel) -> ForestSettings:
+    """The settings that a fitted, perhaps reloaded, forest was made with."""
+    return ForestSettings(forest.getNumTrees, forest.getMaxDepth(), forest.getMinInstancesPerNode(),
+                          forest.getFeatureSubsetStrategy(), forest.getSeed())
+
+
 DEFAULT_SETTINGS = ForestSettings()
 
 # Candidates compared by cross-validation, in order of preference on ties.

@@ -223,7 +223,17 @@ def score_table(spark: SparkSession, data_dir: str) -> DataFrame:
     invalid requests go to a quarantine table with their violations."""
     _, store, _ = trained_model(spark, data_dir)
     return model_jobs.score_requests(read_table(spark, data_dir, "score_requests"), store,
-                                     fresh_folder(spark, "quarantine/score_requests"))
+                                     fresh_folder(spark, "quarantine/score_requests")).drop("candidate")
+
+
+def serve_selected_model(spark: SparkSession, data_dir: str, store_root: str | None = None) -> DataFrame:
+    """Select the best forest, publish it in the model store at
+    ``store_root`` (by default a new one) and score every distinct valid
+    request with the published copy. ``jobs.modeling.score_requests`` on the
+    same store serves it again later without training."""
+    published = model_jobs.publish_best(spark, hr(spark, data_dir), store_root or fresh_folder(spark, "serving"))
+    return model_jobs.score_requests(read_table(spark, data_dir, "score_requests"), published.store,
+                                     fresh_folder(spark, "quarantine/served_requests"))
 
 
 def score_single_record(spark: SparkSession, data_dir: str, request_id: int | None = None) -> DataFrame:
