@@ -112,6 +112,14 @@ def test_boilerplate_goes_but_copied_texts_stay(spark):
     assert not quality_rules.judge_documents(both, most_documents=20, least_left=0.9).where("doc_id = 30").first().kept
 
 
+def test_a_much_copied_page_exempts_no_shared_line(spark):
+    footer = "All prices include tax"
+    pages = [f"{prose(i)}\n{footer}" for i in range(30)]
+    copies = [f"{prose(77)}\n{footer}"] * 70 + [f"{prose(77)} changed{i}\n{footer}" for i in range(30)]
+    judged = quality_rules.judge_documents(documents(spark, *pages, *copies), most_documents=20).collect()
+    assert len(judged) == 130 and all(x.removed_lines == [1] and x.kept for x in judged)
+
+
 # Made up for the test: none of these belong to anybody.
 @pytest.mark.parametrize("text, spans", [
     ("mail jo.d+1@a-b.example.com.", [("email", 5, 27)]),

@@ -11,6 +11,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, functions as F
 
 from workforce.llm.batches import Words, slices, split_words
+from workforce.llm.near_duplicates import group_near_duplicates
 from workforce.llm.storage import written
 
 #: Words that a document needs at least.
@@ -34,22 +35,19 @@ def judge_documents(documents: DataFrame, most_documents: int = 100, least_left:
     its own.
 
     A line, compared without regard to case and spacing, is boilerplate if
-    more than ``most_documents`` different documents of the host hold it.
-    Copies are not different documents: those with the same least 3-word
-    window count once, and a line whose documents are mostly copies of few
-    texts stays, so that a text isn't lost for having been copied. A document
-    left with under ``least_left`` of its words is rejected.
+    more than ``most_documents`` different documents of the host hold it. A
+    group of near-duplicates counts once, so that a text isn't lost for having
+    been copied. A document left with under ``least_left`` of its words is
+    rejected.
     """
     measured = written(
-        documents.select("doc_id", "text", F.coalesce("source", F.lit("")).alias("source"))
-        .mapInArrow(_measure, "doc_id long, source string, " + "".join(f"{x} long, " for x in MEASURES)
-                    + "sample long, lines array<struct<number: int, line: long, words: int>>")
+        documents.select("doc_id", "text", F.coalesce("source", F.lit("")).alias("source"),
+                         F.xxhash64("text").alias("digest"))
+        .mapInArrow(_measure, "doc_id long, source string, digest long, " + "".join(f"{x} long, " for x in MEASURES)
+                    + "lines array<struct<number: int, line: long, words: int>>")
         .withColumn("row", F.monotonically_increasing_id()))
-    lines = measured.select("row", "source", "sample", F.inline("lines"))
-    frequent = (lines.groupBy("source", "line", "sample").agg(F.count_distinct("row").alias("copies"))
-                .groupBy("source", "line").agg(F.count("*").alias("texts"), F.sum("copies").alias("copies"))
-                .where((F.col("texts") > most_documents) & (3 * F.col("texts") > F.col("copies")))
-                .select("source", "line"))
+    lines = measured.select("row", "source", "digest", F.inline("lines"))
+    frequent = _shared_lines(documents, lines, most_documents)
     removed = (lines.join(frequent, ["source", "line"]).groupBy("row")
                .agg(F.sum("words").alias("removed_words"), F.sort_array(F.collect_set("number")).alias("removed_lines")))
     failed = (F.col("n_words") < LEAST_WORDS) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
@@ -60,6 +58,22 @@ def judge_documents(documents: DataFrame, most_documents: int = 100, least_left:
                     (~failed & (left >= least_left * F.col("n_words"))).alias("kept")))
 
 
+def _shared_lines(documents: DataFrame, lines: DataFrame, most_documents: int) -> DataFrame:
+    """The ``source, line`` that more than ``most_documents`` different
+    documents hold. Only lines in as many different texts can be among them,
+    so only documents with such lines are searched for near-duplicates."""
+    common = written(lines.select("source", "line", "digest").distinct().groupBy("source", "line")
+                     .agg(F.count("*").alias("n")).where(F.col("n") > most_documents).select("source", "line"))
+    held = written(lines.join(common, ["source", "line"]).select("source", "line", "digest").distinct())
+    compared = written(documents.select(F.xxhash64("text").alias("doc_id"), "text")
+                       .join(held.select(F.col("digest").alias("doc_id")).distinct(), "doc_id", "left_semi")
+                       .dropDuplicates(["doc_id"]))
+    groups = group_near_duplicates(compared).select(F.col("doc_id").alias("digest"), "component_id")
+    return (held.join(groups, "digest").groupBy("source", "line")
+            .agg(F.count_distinct("component_id").alias("n")).where(F.col("n") > most_documents)
+            .select("source", "line"))
+
+
 def clean_documents(documents: DataFrame, **limits: float) -> DataFrame:
     """The documents that the rules keep, without their boilerplate lines.
 
@@ -79,13 +93,13 @@ def _measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches, "text"):
         texts = pc.fill_null(batch.column("text"), "")
         words = split_words(texts)
-        sample, repeated = _windows(words)
+        repeated = _repeated_words(words)
         duplicates, lines = _lines(texts)
-        columns = [batch.column("doc_id"), batch.column("source"), np.diff(words.starts),
-                   *_characters(texts), duplicates, repeated, sample, lines]
+        columns = [batch.column("doc_id"), batch.column("source"), batch.column("digest"), np.diff(words.starts),
+                   *_characters(texts), duplicates, repeated, lines]
         yield pa.RecordBatch.from_arrays(
             [x if isinstance(x, pa.Array) else pa.array(x, pa.int64()) for x in columns],
-            names=["doc_id", "source", *MEASURES, "sample", "lines"])
+            names=["doc_id", "source", "digest", *MEASURES, "lines"])
 
 
 def _characters(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -99,29 +113,22 @@ def _characters(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
                  for x in (starts_word_char, symbol))
 
 
-def _windows(words: Words) -> tuple[np.ndarray, np.ndarray]:
-    """Per text, the least hash of its 3-word windows (0 if it has none), and
-    the words in windows found twice or more."""
+def _repeated_words(words: Words) -> np.ndarray:
+    """Per text, the words in 3-word windows found twice or more."""
     starts, codes, vocabulary = words
     n = len(starts) - 1
     texts = np.repeat(np.arange(n), np.diff(starts))
     first = np.flatnonzero(texts[:-2] == texts[2:]) if len(codes) > 2 else np.empty(0, dtype=np.int64)
-    least = np.zeros(n, dtype=np.int64)
     if not len(first):
-        return least, least
-    hashed = pd.util.hash_array(np.asarray(vocabulary.to_pylist(), dtype=object), categorize=False)
-    size, factor = len(vocabulary), np.uint64(0xFF51AFD7ED558CCD)
-    mixed = ((hashed[codes[first]] * factor) ^ hashed[codes[first + 1]]) * factor ^ hashed[codes[first + 2]]
-    begins = np.flatnonzero(np.diff(texts[first], prepend=-1))
-    least[texts[first[begins]]] = np.minimum.reduceat(mixed * factor, begins).view(np.int64)
-    pairs, _ = pd.factorize(codes[first] * size + codes[first + 1])
-    triples, _ = pd.factorize(pairs * size + codes[first + 2])
+        return np.zeros(n, dtype=np.int64)
+    pairs, _ = pd.factorize(codes[first] * len(vocabulary) + codes[first + 1])
+    triples, _ = pd.factorize(pairs * len(vocabulary) + codes[first + 2])
     own, _ = pd.factorize(triples * n + texts[first])
     twice = first[np.bincount(own)[own] > 1]
     covered = np.zeros(len(codes), dtype=bool)
     for step in range(3):
         covered[twice + step] = True
-    return least, np.bincount(texts[covered], minlength=n)
+    return np.bincount(texts[covered], minlength=n)
 
 
 def _lines(texts: pa.Array) -> tuple[np.ndarray, pa.Array]:
