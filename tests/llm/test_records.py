@@ -30,6 +30,17 @@ def test_nearest_equal_exact_search(spark):
     assert hits >= 0.95 * 600 and len(found) == 600
 
 
+def test_recall_holds_over_hundreds_of_lists(spark):
+    data = np.random.default_rng(6).normal(size=(12_000, 24)).astype(np.float32)
+    vectors = spark.createDataFrame([(i, x.tolist()) for i, x in enumerate(data)], "vec_id long, embedding array<float>")
+    found = neighbours.find_nearest(vectors, vectors.where("vec_id % 100 = 0"), k=10, list_size=20).collect()
+    hits = 0
+    for query in range(0, 12_000, 100):
+        exact = np.argsort(((data - data[query]) ** 2).sum(axis=1))[1:11]
+        hits += len({x.vec_id for x in found if x.query_id == query} & set(exact.tolist()))
+    assert len(found) == 1_200 and hits >= 0.9 * 1_200, hits
+
+
 def test_nearest_in_tiny_tables(spark):
     rows = spark.createDataFrame([(0, [1.0, 0.0]), (1, [0.0, 1.0]), (2, [0.0, 1.0])], "vec_id long, embedding array<float>")
     assert [(x.rank, x.vec_id) for x in neighbours.find_nearest(rows, rows.where("vec_id = 0")).orderBy("rank").collect()] == [(1, 1), (2, 2)]

@@ -42,7 +42,9 @@ def find_nearest(vectors: DataFrame, queries: DataFrame, k: int = 10, *, list_si
     searched as a graph. A point is posted under its nearest centroid and up
     to ``copies`` in all whose distance is within ``copy_ratio`` of the
     nearest. A query reads the lists within ``list_ratio``, at least 4 and at
-    most ``lists``. Long lists are dealt over several tasks.
+    most ``lists`` or an eighth of all, whichever is more: a fixed number would
+    find ever fewer neighbours as the table grows. Long lists are dealt over
+    several tasks.
     """
     whole = F.col("embedding").isNotNull() & F.forall("embedding", lambda x: x.isNotNull() & (F.abs(x) < math.inf))
     sound = (vectors.select(F.col("vec_id").cast("long").alias("vec_id"), F.col("embedding").cast("array<float>"))
@@ -58,7 +60,7 @@ def find_nearest(vectors: DataFrame, queries: DataFrame, k: int = 10, *, list_si
     asked = written(asked.join(asked.groupBy("embedding").agg(F.min("query_id").alias("point")), "embedding"))
     graph = fit_graph(points, list_size)
     posted = written(_listed(points, graph, copies, copy_ratio, 1))
-    sought = _listed(asked.where("query_id = point"), graph, lists, list_ratio, 4)
+    sought = _listed(asked.where("query_id = point"), graph, max(lists, math.ceil(len(graph.centroids) / 8)), list_ratio, 4)
     sizes = posted.groupBy("list").count().collect()  # a row for each centroid
     parts = vectors.sparkSession.createDataFrame([(x[0], math.ceil(x[1] / BLOCK)) for x in sizes], "list long, parts long")
     posted = posted.join(F.broadcast(parts), "list").select(
@@ -111,9 +113,14 @@ def balanced_centroids(data: np.ndarray, count: int, rounds: int = 12) -> np.nda
 
 def nearest_centroids(graph: Graph, vectors: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
     """Search the graph for every vector at once: from some entries, follow
-    the links of the best ``width`` centroids until none gets better. Returns
+    the links of the best ``width`` centroids until none gets better. Where one
+    such step could reach all centroids, all are compared instead. Returns
     centroids and squared distances, nearest first."""
     count = len(graph.centroids)
+    if width * graph.links.shape[1] >= count:
+        away = np.maximum(_squares(vectors.astype(np.float64), graph.centroids), 0)
+        found = np.argsort(away, axis=1, kind="stable")[:, :width]
+        return found, np.take_along_axis(away, found, axis=1)
     entries = np.arange(0, count, max(1, count // (width + math.isqrt(count))))
     beam = np.broadcast_to(entries, (len(vectors), len(entries)))
     best = np.empty((len(vectors), 0), dtype=np.int64)
