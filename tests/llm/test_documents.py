@@ -120,6 +120,15 @@ def test_a_much_copied_page_exempts_no_shared_line(spark):
     assert len(judged) == 130 and all(x.removed_lines == [1] and x.kept for x in judged)
 
 
+def test_hosts_of_mostly_boilerplate_pages_lose_them(spark):
+    rows = documents(spark).limit(0)
+    for host in range(5):
+        shared = "\n".join(prose([host, line], 20) for line in range(4))
+        rows = rows.union(documents(spark, *(f"{shared}\n{prose([host, 9, page], 20)}" for page in range(30)), source=f"host{host}"))
+    judged = quality_rules.judge_documents(rows, most_documents=20).collect()
+    assert len(judged) == 150 and all(x.removed_lines == [0, 1, 2, 3] and not x.kept for x in judged)
+
+
 # Made up for the test: none of these belong to anybody.
 @pytest.mark.parametrize("text, spans", [
     ("mail jo.d+1@a-b.example.com.", [("email", 5, 27)]),
