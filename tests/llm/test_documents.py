@@ -153,6 +153,14 @@ def test_contexts_of_seeds_reveal_other_identifiers(spark):
     assert "user0" not in text and "write to [email] " in text
 
 
+def test_discovered_identifiers_reveal_more(spark):
+    # Made-up addresses: only those found after "write to" tell what follows "or ping".
+    texts = [f"write to user{i}@site.example" for i in range(60)]
+    texts += [f"write to {way} user{i}(at)site.example" for i in range(9) for way in ("", "me or ping")]
+    found = private_data.find_private_data(documents(spark, *texts, "so or ping user99(at)site.example")).collect()
+    assert all([x.kind for x in row.found] == ["email"] for row in found if row.doc_id >= 60)
+
+
 def test_toxicity_on_held_out_documents(spark):
     texts = [prose(i) + (" Rotten, fool!" if i % 4 == 0 else "") + (" rude" if i % 8 == 0 else "") for i in range(400)]
     labels = spark.createDataFrame([(i, int(i % 8 == 0), int(i % 4 == 0)) for i in range(300)], "doc_id long, rude int, toxic int")

@@ -42,8 +42,8 @@ def find_private_data(documents: DataFrame, confidence: float = 0.8, least_seeds
     search for identifiers written in other ways. The one and the two words
     before a mention are its lexical patterns. A pattern's confidence in a
     kind is the mean score of the distinct identifiers that follow it, given
-    at least ``least_seeds`` of a score; an identifier scores as its most
-    confident pattern, and seeds score 1. After ``rounds`` exchanges over the
+    that ``least_seeds`` of them, seeds or found by now, have a score for the
+    kind; an identifier scores as its most confident pattern, and seeds score 1. After ``rounds`` exchanges over the
     graph of patterns and identifiers, every mention of an identifier that
     scores ``confidence`` is added under its kind.
 
@@ -58,14 +58,14 @@ def find_private_data(documents: DataFrame, confidence: float = 0.8, least_seeds
     edges = written(
         each.select("instance", "kind", F.explode(F.array_distinct(F.array("near", "far"))).alias("pattern"))
         .where("pattern <> ''").groupBy("pattern", "instance").agg(F.max("kind").alias("kind")))
-    sizes = edges.groupBy("pattern").agg(F.count("*").alias("n"), F.count("kind").alias("seeds"))
-    sizes = sizes.where(F.col("seeds") >= least_seeds).drop("seeds")
+    sizes = edges.groupBy("pattern").agg(F.count("*").alias("n")).where(F.col("n") >= least_seeds)
     seeds = edges.where("kind is not null").select("instance", "kind", F.lit(1.0).alias("score")).distinct()
     unknown = edges.join(seeds.select("instance").distinct(), "instance", "left_anti").drop("kind")
     scores = seeds
     for _ in range(rounds):
         trusted = (edges.drop("kind").join(scores, "instance").groupBy("pattern", "kind")
-                   .agg(F.sum("score").alias("sum")).join(sizes, "pattern")
+                   .agg(F.sum("score").alias("sum"), F.count("*").alias("scored"))
+                   .where(F.col("scored") >= least_seeds).join(sizes, "pattern")
                    .select("pattern", "kind", (F.col("sum") / F.col("n")).alias("score"))
                    .where(F.col("score") >= confidence))
         scores = seeds.unionByName(unknown.join(trusted, "pattern").groupBy("instance", "kind")
