@@ -207,6 +207,18 @@ def test_licences_match_whole_texts_only(spark):
     assert found[3].digest is None
 
 
+def test_licences_match_however_they_are_wrapped(spark):
+    known = licences.known_licences(spark).orderBy("licence_id").collect()
+    notice = r"(?im)^([ \t]*copyright (?:\(c\)|[0-9<\[]).*)$"
+    texts = []
+    for separator in ("\n", "  ", "\n\n * "):
+        for licence in known:
+            parts = re.split(notice, licence.text)  # every second part is a notice, kept whole
+            texts.append("\n".join(x if i % 2 else separator.join(x.split()) for i, x in enumerate(parts)))
+    found = licences.scan_licences(documents(spark, *texts), licences.known_licences(spark)).orderBy("doc_id").collect()
+    assert [x.licence_id for x in found] == [x.licence_id for x in known] * 3
+
+
 def test_queries_over_the_tables(spark, data_root):
     counts = {queries.private_spans: "doc_id", queries.duplicate_groups: "doc_id", queries.document_quality: "doc_id"}
     for query, key in counts.items():

@@ -7,7 +7,10 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 #: Lines that differ between copies of one licence: who holds the copyright.
-COPYRIGHT_LINES = r"(?m)^[ \t#*/;-]*(copyright|\(c\)|©|all rights reserved)[^\n]*"
+#: A sign, a year or a placeholder tells them from lines of the licence's body
+#: that happen to start with the word.
+COPYRIGHT_LINES = (r"(?m)^[ \t#*/;-]*(?:copyright[: \t#*/;-]*(?:\(c\)|©|[0-9<\[{])"
+                   r"|(?:\(c\)|©)[ \t#*/;-]*(?:copyright\b|[0-9<\[{]))[^\n]*")
 #: Spellings that count as equal, applied to lower-case words.
 SPELLINGS = (
     (r"(licen|defen|offen|practi)c(?=e)", "$1s"),
@@ -18,11 +21,13 @@ SPELLINGS = (
 
 def canonical_text(text: Column) -> Column:
     """Lower case without copyright lines, punctuation, line breaks or
-    variants of spelling: words with one blank between them."""
+    variants of spelling: words with one blank between them. Wrapping does not
+    matter, as long as a copyright notice has its line to itself."""
     text = F.regexp_replace(F.lower(text), COPYRIGHT_LINES, "")
     for pattern, spelling in SPELLINGS:
         text = F.regexp_replace(text, pattern, spelling)
-    return F.trim(F.regexp_replace(text, r"[^\p{L}\p{N}]+", " "))
+    text = F.regexp_replace(text, r"[^\p{L}\p{N}]+", " ")
+    return F.trim(F.regexp_replace(text, r"\ball rights reserved\b ?", ""))
 
 
 def scan_licences(documents: DataFrame, licences: DataFrame) -> DataFrame:
