@@ -219,6 +219,13 @@ def test_licences_match_however_they_are_wrapped(spark):
     assert [x.licence_id for x in found] == [x.licence_id for x in known] * 3
 
 
+def test_common_licences_are_known(spark):
+    known = licences.known_licences(spark)
+    found = {x.licence_id for x in licences.scan_licences(known.selectExpr("0L doc_id", "text"), known).collect()}
+    assert found >= {"Apache-2.0", "BSD-2-Clause", "BSD-3-Clause", "CC0-1.0", "GPL-2.0", "GPL-3.0", "ISC", "LGPL-2.1", "LGPL-3.0",
+                     "MIT", "MPL-2.0", "Unlicense"}
+
+
 def test_queries_over_the_tables(spark, data_root):
     counts = {queries.private_spans: "doc_id", queries.duplicate_groups: "doc_id", queries.document_quality: "doc_id"}
     for query, key in counts.items():
