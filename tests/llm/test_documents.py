@@ -161,6 +161,16 @@ def test_discovered_identifiers_reveal_more(spark):
     assert all([x.kind for x in row.found] == ["email"] for row in found if row.doc_id >= 60)
 
 
+def test_rows_without_an_id_of_their_own_stay(spark):
+    # Made-up addresses.
+    texts = [f"{prose(i)} user{i}@site.example" for i in range(4)]
+    rows = documents(spark, *texts, ids=[7, 7, None, None])
+    for row in (rows, rows.withColumn("source", F.lit(None).cast("string"))):
+        assert sorted(x.text for x in quality_rules.clean_documents(row).collect()) == sorted(texts)
+    redacted = private_data.redact_documents(rows).collect()
+    assert sorted(x.text for x in redacted) == sorted(f"{prose(i)} [email]" for i in range(4))
+
+
 def test_toxicity_on_held_out_documents(spark):
     texts = [prose(i) + (" Rotten, fool!" if i % 4 == 0 else "") + (" rude" if i % 8 == 0 else "") for i in range(400)]
     labels = spark.createDataFrame([(i, int(i % 8 == 0), int(i % 4 == 0)) for i in range(300)], "doc_id long, rude int, toxic int")

@@ -52,7 +52,13 @@ def find_private_data(documents: DataFrame, confidence: float = 0.8, least_seeds
     arrays of (kind, start, end) in code points, end exclusive, by kind and
     start. A null text counts as an empty one.
     """
-    mentions = written(documents.select("doc_id", "text").mapInArrow(_mentions, f"doc_id long, mentions {MENTIONS}")
+    return _found(documents, confidence, least_seeds, rounds).drop("digest")
+
+
+def _found(documents: DataFrame, confidence: float = 0.8, least_seeds: int = 3, rounds: int = 3) -> DataFrame:
+    """The spans with the digest of each row's text."""
+    mentions = written(documents.select("doc_id", "text", F.xxhash64("text").alias("digest"))
+                       .mapInArrow(_mentions, f"doc_id long, digest long, mentions {MENTIONS}")
                        .withColumn("row", F.monotonically_increasing_id()))
     each = mentions.select("row", F.inline("mentions"))
     edges = written(
@@ -76,7 +82,7 @@ def find_private_data(documents: DataFrame, confidence: float = 0.8, least_seeds
              .agg(F.collect_list(F.struct("kind", "start", "end")).alias("found")))
     spans = "array<struct<kind: string, start: int, end: int>>"
     return (mentions.join(found, "row", "left")
-            .select("doc_id",
+            .select("doc_id", "digest",
                     F.transform(F.filter("mentions", lambda x: x["kind"].isNotNull()),
                                 lambda x: F.struct(x["kind"], x["start"], x["end"])).cast(spans).alias("base"),
                     _listed(F.coalesce("found", F.array().cast(spans))).alias("found")))
@@ -101,12 +107,14 @@ def all_spans(base, found):
 def redact_documents(documents: DataFrame) -> DataFrame:
     """Replace every span of personal data by its kind in brackets.
 
-    Takes and returns ``doc_id, text, lang, source, n_chars``; a row without
-    a doc_id is dropped, since no spans can be joined to it."""
-    spans = (find_private_data(documents).select("doc_id", F.concat("base", "found").alias("spans"))
-             .where("size(spans) > 0").dropDuplicates(["doc_id"]))
-    return (documents.where("doc_id is not null").select("doc_id", "text", "lang", "source", "n_chars")
-            .join(spans, "doc_id", "left")
+    Takes and returns ``doc_id, text, lang, source, n_chars``. Spans are joined
+    by doc_id and text, so rows without a doc_id or with a repeated one get
+    their own."""
+    spans = (_found(documents).select(F.col("doc_id").alias("found_id"), "digest", F.concat("base", "found").alias("spans"))
+             .where("size(spans) > 0").dropDuplicates(["found_id", "digest"]))
+    same = F.col("doc_id").eqNullSafe(F.col("found_id")) & (F.xxhash64("text") == F.col("digest"))
+    return (documents.select("doc_id", "text", "lang", "source", "n_chars")
+            .join(spans, same, "left").drop("found_id", "digest")
             .mapInArrow(_redact, "doc_id long, text string, lang string, source string, n_chars long"))
 
 
@@ -150,8 +158,8 @@ def _mentions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             taken = sorted((x.start, x.end) for x in spans)
             rows.append([_mention(text, *x) for x in spans]
                         + [_mention(text, None, *x) for x in _others(text, taken)])
-        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(rows, _MENTION_TYPE)],
-                                         names=["doc_id", "mentions"])
+        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("digest"), pa.array(rows, _MENTION_TYPE)],
+                                         names=["doc_id", "digest", "mentions"])
 
 
 _MENTION_TYPE = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32()),

@@ -40,6 +40,11 @@ def judge_documents(documents: DataFrame, most_documents: int = 100, least_left:
     been copied. A document left with under ``least_left`` of its words is
     rejected.
     """
+    return _judged(documents, most_documents, least_left).drop("host", "digest")
+
+
+def _judged(documents: DataFrame, most_documents: int = 100, least_left: float = 0.3) -> DataFrame:
+    """The verdicts with each row's host and the digest of its text."""
     measured = written(
         documents.select("doc_id", "text", F.coalesce("source", F.lit("")).alias("source"),
                          F.xxhash64("text").alias("digest"))
@@ -53,7 +58,7 @@ def judge_documents(documents: DataFrame, most_documents: int = 100, least_left:
     failed = (F.col("n_words") < LEAST_WORDS) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     left = F.col("n_words") - F.coalesce("removed_words", F.lit(0))
     return (measured.join(removed, "row", "left")
-            .select("doc_id", *MEASURES, failed.alias("base_failed"),
+            .select("doc_id", F.col("source").alias("host"), "digest", *MEASURES, failed.alias("base_failed"),
                     F.coalesce("removed_lines", F.array().cast("array<int>")).alias("removed_lines"),
                     (~failed & (left >= least_left * F.col("n_words"))).alias("kept")))
 
@@ -77,12 +82,16 @@ def _shared_lines(documents: DataFrame, lines: DataFrame, most_documents: int) -
 def clean_documents(documents: DataFrame, **limits: float) -> DataFrame:
     """The documents that the rules keep, without their boilerplate lines.
 
-    Takes and returns ``doc_id, text, lang, source, n_chars``; a row without
-    a doc_id is dropped, since no verdict can be joined to it."""
-    verdicts = judge_documents(documents, **limits).where("kept").select("doc_id", "removed_lines").distinct()
+    Takes and returns ``doc_id, text, lang, source, n_chars``. Verdicts are
+    joined by doc_id, host and text, on which alone they depend, so rows
+    without a doc_id or with a repeated one get their own."""
+    verdicts = (_judged(documents, **limits).where("kept")
+                .select(F.col("doc_id").alias("judged_id"), "host", "digest", "removed_lines").distinct())
+    same = (F.col("doc_id").eqNullSafe(F.col("judged_id")) & (F.coalesce("source", F.lit("")) == F.col("host"))
+            & (F.xxhash64("text") == F.col("digest")))
     text = F.when(F.size("removed_lines") == 0, F.col("text")).otherwise(F.array_join(
         F.filter(F.split("text", "\n", -1), lambda line, number: ~F.array_contains("removed_lines", number)), "\n"))
-    return (documents.select("doc_id", "text", "lang", "source", "n_chars").join(verdicts, "doc_id")
+    return (documents.select("doc_id", "text", "lang", "source", "n_chars").join(verdicts, same)
             .withColumn("text", text)
             .select("doc_id", "text", "lang", "source",
                     F.when(F.size("removed_lines") == 0, F.col("n_chars"))
