@@ -9,8 +9,8 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from workforce.llm import (licences, near_duplicates, neighbours, packing, private_data, quality_rules, toxicity,
-                           word_pieces)
+from workforce.llm import (licences, near_duplicates, neighbours, packing, private_data, quality_rules, signature_trees,
+                           toxicity, word_pieces)
 from workforce.sources.tables import read_table
 
 
@@ -51,6 +51,11 @@ def duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_duplicates.group_near_duplicates(read_table(spark, data_dir, "documents"), width=3, percent=85)
 
 
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The group of documents that are nearly word for word the same."""
+    return signature_trees.group_similar(read_table(spark, data_dir, "documents"))
+
+
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quality measures of each document and whether it is worth keeping."""
     return quality_rules.judge_documents(read_table(spark, data_dir, "documents")).withColumn(
