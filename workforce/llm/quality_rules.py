@@ -10,14 +10,18 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, functions as F
 
-from workforce.llm.batches import Words, slices, split_words
-from workforce.llm.near_duplicates import group_near_duplicates
+from workforce.llm.batches import Words, shingle_sets, slices, split_words
+from workforce.llm.components import connected_components
+from workforce.llm.near_duplicates import COORDINATES, minhash
 from workforce.llm.storage import written
 
 #: Words that a document needs at least.
 LEAST_WORDS = 50
 #: Characters counted as symbols.
 SYMBOLS = b"#*$%&|<>"
+#: Copies are told by the marks of their 5-word shingles, of which at least so
+#: many in a hundred agree; texts are compared that share a band of marks.
+SHINGLE_WORDS, AGREEING, BANDS, BAND_MARKS = 5, 80, 10, 6
 MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
 
@@ -49,10 +53,10 @@ def _judged(documents: DataFrame, most_documents: int = 100, least_left: float =
         documents.select("doc_id", "text", F.coalesce("source", F.lit("")).alias("source"),
                          F.xxhash64("text").alias("digest"))
         .mapInArrow(_measure, "doc_id long, source string, digest long, " + "".join(f"{x} long, " for x in MEASURES)
-                    + "lines array<struct<number: int, line: long, words: int>>")
+                    + "lines array<struct<number: int, line: long, words: int>>, marks array<tinyint>, bands array<long>")
         .withColumn("row", F.monotonically_increasing_id()))
     lines = measured.select("row", "source", "digest", F.inline("lines"))
-    frequent = _shared_lines(documents, lines, most_documents)
+    frequent = _shared_lines(measured, lines, most_documents)
     removed = (lines.join(frequent, ["source", "line"]).groupBy("row")
                .agg(F.sum("words").alias("removed_words"), F.sort_array(F.collect_set("number")).alias("removed_lines")))
     failed = (F.col("n_words") < LEAST_WORDS) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
@@ -63,22 +67,34 @@ def _judged(documents: DataFrame, most_documents: int = 100, least_left: float =
                     (~failed & (left >= least_left * F.col("n_words"))).alias("kept")))
 
 
-def _shared_lines(documents: DataFrame, lines: DataFrame, most_documents: int) -> DataFrame:
+def _shared_lines(measured: DataFrame, lines: DataFrame, most_documents: int) -> DataFrame:
     """The ``source, line`` that more than ``most_documents`` different
     documents hold. Only lines in as many different texts can be among them,
-    so only documents with such lines are searched for near-duplicates."""
+    so only texts with such lines are searched for copies."""
     common = written(lines.select("source", "line", "digest").distinct().groupBy("source", "line")
                      .agg(F.count("*").alias("n")).where(F.col("n") > most_documents).select("source", "line"))
     held = written(lines.join(common, ["source", "line"]).select("source", "line", "digest").distinct())
-    compared = written(documents.select(F.xxhash64("text").alias("doc_id"), "text")
-                       .join(held.select(F.col("digest").alias("doc_id")).distinct(), "doc_id", "left_semi")
-                       .dropDuplicates(["doc_id"]))
-    groups = group_near_duplicates(compared).select(F.col("doc_id").alias("digest"), "component_id")
-    return (held.join(groups, "digest").groupBy("source", "line")
-            .agg(F.count_distinct("component_id").alias("n")).where(F.col("n") > most_documents)
+    compared = written(measured.select("digest", "marks", "bands").join(held.select("digest").distinct(), "digest", "left_semi")
+                       .dropDuplicates(["digest"]))
+    groups = connected_components(_copies(compared)).select(F.col("node").alias("digest"), "component")
+    return (held.join(groups, "digest", "left").groupBy("source", "line")
+            .agg(F.count_distinct(F.coalesce("component", "digest")).alias("n")).where(F.col("n") > most_documents)
             .select("source", "line"))
 
 
+def _copies(texts: DataFrame) -> DataFrame:
+    """Links between near-duplicates, told by their marks alone. All texts with
+    a band in common are compared with one of them, not with each other."""
+    posted = texts.select("digest", F.explode("bands").alias("band"))
+    firsts = posted.groupBy("band").agg(F.min("digest").alias("first"), F.count("*").alias("n")).where("n > 1").drop("n")
+    pairs = posted.join(firsts, "band").where("digest <> first").select("digest", "first").distinct()
+    equal = F.filter(F.zip_with("marks", "other", lambda x, y: x == y), lambda same: same)
+    return (pairs.join(texts.select("digest", "marks"), "digest")
+            .join(texts.select(F.col("digest").alias("first"), F.col("marks").alias("other")), "first")
+            .where(100 * F.size(equal) >= AGREEING * F.size("marks"))
+            .select(F.col("digest").alias("a"), F.col("first").alias("b")))
+
+
 def clean_documents(documents: DataFrame, **limits: float) -> DataFrame:
     """The documents that the rules keep, without their boilerplate lines.
 
@@ -105,10 +121,27 @@ def _measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         repeated = _repeated_words(words)
         duplicates, lines = _lines(texts)
         columns = [batch.column("doc_id"), batch.column("source"), batch.column("digest"), np.diff(words.starts),
-                   *_characters(texts), duplicates, repeated, lines]
+                   *_characters(texts), duplicates, repeated, lines, *_marks(texts)]
         yield pa.RecordBatch.from_arrays(
             [x if isinstance(x, pa.Array) else pa.array(x, pa.int64()) for x in columns],
-            names=["doc_id", "source", "digest", *MEASURES, "lines"])
+            names=["doc_id", "source", "digest", *MEASURES, "lines", "marks", "bands"])
+
+
+def _marks(texts: pa.Array) -> tuple[pa.Array, pa.Array]:
+    """Per text, one byte of each least hash of its shingles, which agree
+    between two texts as often as they are similar; and hashes of some bands of
+    them. A text without words has neither."""
+    least = [np.concatenate([minhash(x), minhash(x * np.uint64(0x9E3779B97F4A7C15))]).view(np.uint64)
+             for x in shingle_sets(texts, SHINGLE_WORDS) if len(x)]
+    values = np.array(least, dtype=np.uint64).reshape(-1, 2 * COORDINATES)
+    bands = np.zeros((len(least), BANDS), dtype=np.uint64) + np.arange(BANDS, dtype=np.uint64)
+    for step in range(BAND_MARKS):
+        bands = (bands ^ (values[:, step:BANDS * BAND_MARKS:BAND_MARKS] & np.uint64(0xFFFFFFFF))) * np.uint64(0xFF51AFD7ED558CCD)
+        bands ^= bands >> np.uint64(32)
+    real = np.diff(split_words(texts).starts) > 0
+    return tuple(pa.ListArray.from_arrays(
+        pa.array(np.concatenate([[0], np.cumsum(real * x.shape[1])]), pa.int32()), pa.array(x.ravel()))
+        for x in (values.astype(np.uint8).view(np.int8), bands.view(np.int64)))
 
 
 def _characters(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
