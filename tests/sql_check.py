@@ -10,7 +10,7 @@ from collections import Counter
 import duckdb
 
 TABLES = ("hr_employees", "absences", "survey_responses", "score_requests", "retrain_batch",
-          "absence_reasons", "employment")
+          "absence_reasons", "employment", "attendance_lines")
 
 
 def data_dir(scale: str = "sf0.01") -> str:

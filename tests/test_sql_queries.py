@@ -9,9 +9,10 @@ import os
 import pytest
 
 import sql_check
-from workforce.plans import absence, attrition, etl, evaluation, modeling, monitoring, quality, streams, survey, turnover
+from workforce.plans import (absence, attrition, etl, evaluation, modeling, monitoring, outlook, quality, streams, survey,
+                             turnover)
 
-MODULES = (absence, attrition, etl, evaluation, modeling, monitoring, quality, streams, survey, turnover)
+MODULES = (absence, attrition, etl, evaluation, modeling, monitoring, outlook, quality, streams, survey, turnover)
 
 
 def _cases():

@@ -22,7 +22,7 @@ def score(df: DataFrame, transform: PipelineModel, forest: RandomForestClassific
           keys: list[str], threshold: float = 0.5) -> DataFrame:
     """``keys`` + ``risk`` + ``prediction`` ('Yes' when risk > threshold) +
     ``predicted_class`` (the forest's own class)."""
-    encoded = transform.transform(df).select(*keys, FEATURES)
+    encoded = transform.transform(df).select(*dict.fromkeys([*keys, FEATURES]))
     scored = forest.transform(encoded)
     risk = vector_to_array(F.col("probability"))[1]
     return scored.select(

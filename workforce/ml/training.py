@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from workforce.functions.labels import leaver_label
 from workforce.ml.features import FEATURES, fit_features
+from workforce.schema import SCORING_FORM, ScoringForm
 
 KEY = "EmployeeNumber"
 LABEL = "label"
@@ -109,12 +110,12 @@ class TrainedModel:
 
 
 def train_forest(train_rows: DataFrame, settings: ForestSettings = DEFAULT_SETTINGS,
-                 partitions: int | None = None) -> TrainedModel:
+                 partitions: int | None = None, form: ScoringForm = SCORING_FORM) -> TrainedModel:
     """Fit the feature transform and a forest on labelled training rows."""
     partitions = partitions or fit_partitions(train_rows.count())
     layout = fit_layout(train_rows, partitions).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        transform = fit_features(layout)
+        transform = fit_features(layout, form)
         features = transform.transform(layout).select(KEY, FEATURES, LABEL)
         forest = settings.estimator().fit(features)
     finally:

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from workforce.functions.labels import is_leaver
 from workforce.functions.numeric import safe_ratio
+from workforce.operators import presence
 from workforce.operators.cleaning import clean_rows
 from workforce.operators.integration import drop_conflicts
 from workforce.operators.quality import keys_without_match, orphan_absences as orphans
@@ -26,6 +27,8 @@ from workforce.plans.inputs import (
     hr,
     settled,
 )
+from workforce.session import fresh_folder
+from workforce.sources.sinks import write_table
 from workforce.sources.tables import read_table
 
 
@@ -297,3 +300,12 @@ SELECT Department, category, records, hours,
   CASE WHEN sum(hours) OVER (PARTITION BY Department) <> 0
        THEN hours / sum(hours) OVER (PARTITION BY Department) END AS hours_share
 FROM g"""
+
+
+def absent_employee_sketches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """About how many people were absent in the 1, 7, 30 and 365 days up to
+    each day, from stored daily summaries alone. Rows that arrive later only
+    add summaries of their own days."""
+    folder = fresh_folder(spark, "absent_people")
+    write_table(presence.daily_summaries(absences(spark, data_dir)), folder, "append")
+    return presence.absent_within(presence.merged(spark.read.parquet(folder)), (1, 7, 30, 365))

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from workforce.jobs import etl
 from workforce.plans.inputs import ABSENCE_COMPLETE_SQL, HR_COMPLETE_SQL
-from workforce.schema import TABLE_SCHEMAS
+from workforce.schema import ABSENCE_SCHEMA, TABLE_SCHEMAS
 from workforce.session import fresh_folder
 from workforce.sources.sinks import qualified
 from workforce.sources.tables import read_table, table_path
@@ -112,3 +112,35 @@ def idempotent_absence_stage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 IDEMPOTENT_ABSENCE_STAGE_SQL = "SELECT * FROM absences"
+
+
+def rejected_file_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw attendance lines, staged where readable and otherwise set aside:
+    each line's fields, or what keeps it from being read."""
+    run = fresh_folder(spark, "attendance_lines")
+    lines = read_table(spark, data_dir, "attendance_lines").select("line_id", "file", "line")
+    parsed = etl.ingest_absence_lines(spark, lines, etl.FolderZone(f"{run}/staging"), f"{run}/quarantine")
+    return parsed.drop("file", "line")
+
+
+def _rejected_file_rows_sql() -> str:
+    forms = {"integer": "-?[0-9]+", "long": "-?[0-9]+", "double": r"-?[0-9]+(\.[0-9]+)?", "date": r"\d{4}-\d\d-\d\d",
+             "timestamp": r"\d{4}-\d\d-\d\dT\d\d:\d\d:\d\dZ"}
+    names = {"integer": "INTEGER", "long": "BIGINT", "double": "DOUBLE", "date": "DATE", "timestamp": "TIMESTAMP"}
+    fields = [(f.name, f.dataType.typeName()) for f in ABSENCE_SCHEMA.fields]
+    values = [f"CASE WHEN regexp_full_match(p[{i}], '{forms[kind]}') THEN TRY_CAST(rtrim(p[{i}], 'Z') AS {names[kind]}) END AS {name}"
+              for i, (name, kind) in enumerate(fields, start=1)]
+    faults = [f"CASE WHEN {name} IS NULL AND (p[{i}] <> '' OR {name in ('absence_date', 'recorded_at')}) THEN '{name}' END"
+              for i, (name, _) in enumerate(fields, start=1)]
+    return f"""WITH parts AS (
+  SELECT line_id, string_split(line, ';') AS p FROM attendance_lines
+  WHERE line IS DISTINCT FROM '{";".join(name for name, _ in fields)}'),
+read AS (SELECT line_id, p, {", ".join(values)} FROM parts),
+judged AS (
+  SELECT *, CASE WHEN len(p) = {len(fields)} THEN list_filter([{", ".join(faults)}], lambda x: x IS NOT NULL)
+                 ELSE ['fields'] END AS problems FROM read)
+SELECT line_id, problems, {", ".join(f"CASE WHEN len(problems) = 0 THEN {name} END AS {name}" for name, _ in fields)}
+FROM judged"""
+
+
+REJECTED_FILE_ROWS_SQL = _rejected_file_rows_sql()
