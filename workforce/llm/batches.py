@@ -27,6 +27,7 @@ def slices(batches: Iterable[pa.RecordBatch], column: str, most_bytes: int = 4 <
         for start, end in zip(cuts, cuts[1:]):
             if end > start:
                 yield batch.slice(start, end - start)
+                pa.default_memory_pool().release_unused()
 
 
 class Words(NamedTuple):

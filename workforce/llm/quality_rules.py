@@ -115,7 +115,7 @@ def clean_documents(documents: DataFrame, **limits: float) -> DataFrame:
 
 
 def _measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in slices(batches, "text"):
+    for batch in slices(batches, "text", 2 << 20):
         texts = pc.fill_null(batch.column("text"), "")
         words = split_words(texts)
         repeated = _repeated_words(words)
