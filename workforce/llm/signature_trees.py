@@ -21,8 +21,9 @@ TREES, SHARED = 12, 3
 BLOCK_SHINGLES = 400_000
 #: Children of a node, which are documents at the lowest level.
 CHILDREN = 8
-#: Bits of a bitmap, at most.
-MOST_BITS = 1 << 16
+#: Bits of a bitmap in the trees, at most, and of the small one that goes ahead
+#: of a text.
+MOST_BITS, FIRST_BITS = 1 << 16, 1 << 12
 
 
 def group_similar(documents: DataFrame, width: int = 3, percent: int = 90) -> DataFrame:
@@ -47,13 +48,15 @@ def group_similar(documents: DataFrame, width: int = 3, percent: int = 90) -> Da
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     sketches = written(texts.mapInArrow(
         lambda batches: _sketch(batches, width, percent),
-        "doc_id long, n_shingles long, set_low long, set_high long, trees array<long>"))
+        "doc_id long, n_shingles long, set_low long, set_high long, trees array<long>, bits binary"))
     nodes = (sketches.where("n_shingles > 0 and doc_id is not null").groupBy("set_low", "set_high")
-             .agg(F.min(F.struct("doc_id", "n_shingles", "trees")).alias("node")).select("set_low", "set_high", "node.*"))
+             .agg(F.min(F.struct("doc_id", "n_shingles", "trees", "bits")).alias("node")).select("set_low", "set_high", "node.*"))
     entries = written(_entries(nodes))
 
     def joined(cells: DataFrame) -> DataFrame:
-        return written(cells.join(texts, "doc_id").groupBy("tree", "low", "high")
+        near = written(cells.groupBy("tree", "low", "high").applyInArrow(
+            lambda table: _promising(table, percent), "tree long, doc_id long, component long, low long, high long"))
+        return written(near.join(texts, "doc_id").groupBy("tree", "low", "high")
                        .applyInArrow(lambda table: _links(table, width, percent), "a long, b long"))
 
     links = joined(_first_cells(entries))
@@ -77,8 +80,9 @@ def _sketch(batches: Iterator[pa.RecordBatch], width: int, percent: int) -> Iter
         trees = [tree_keys(x) if 100 * len(x) >= percent * (len(x) + 1) else [] for x in sets]
         yield pa.RecordBatch.from_arrays(
             [batch.column("doc_id"), pa.array([len(x) for x in sets], pa.int64()), pa.array(digests[:, 0]),
-             pa.array(digests[:, 1]), pa.array(trees, pa.list_(pa.int64()))],
-            names=["doc_id", "n_shingles", "set_low", "set_high", "trees"])
+             pa.array(digests[:, 1]), pa.array(trees, pa.list_(pa.int64())),
+             pa.array([bitmap(x, FIRST_BITS).tobytes() if len(y) else None for x, y in zip(sets, trees)], pa.binary())],
+            names=["doc_id", "n_shingles", "set_low", "set_high", "trees", "bits"])
 
 
 def tree_keys(shingles: np.ndarray) -> np.ndarray:
@@ -100,13 +104,13 @@ def tree_keys(shingles: np.ndarray) -> np.ndarray:
 def _entries(nodes: DataFrame) -> DataFrame:
     """``tree, doc_id, n_shingles, parts`` for trees of two documents or more,
     with the blocks they need; of trees with the same documents only one."""
-    posted = nodes.select("doc_id", "n_shingles", F.explode("trees").alias("tree"))
+    posted = nodes.select("doc_id", "n_shingles", F.explode("trees").alias("tree"))  # without the bitmaps
     trees = (posted.groupBy("tree")
              .agg(F.count("*").alias("n"), F.sum("n_shingles").alias("size"),
                   F.bit_xor(F.xxhash64("doc_id")).alias("members"), F.bit_xor(F.hash("doc_id")).alias("more"))
              .where("n > 1").groupBy("n", "size", "members", "more").agg(F.min("tree").alias("tree"))
              .select("tree", F.ceil(F.col("size") / BLOCK_SHINGLES).alias("parts")))
-    return posted.join(trees, "tree")
+    return posted.join(trees, "tree").join(nodes.select("doc_id", "bits"), "doc_id")
 
 
 def _block(parts: str) -> Column:
@@ -118,7 +122,7 @@ def _first_cells(entries: DataFrame) -> DataFrame:
     own = entries.withColumn("own", _block("parts"))
     beside = F.when(F.col("own") > 0, F.array("own")).when(F.col("parts") == 1, F.array(F.lit(0).cast("long"))).otherwise(
         F.sequence(F.lit(1).cast("long"), F.col("parts") - 1))
-    return own.select("tree", "doc_id", F.col("doc_id").alias("component"), F.lit(0).cast("long").alias("low"),
+    return own.select("tree", "doc_id", "n_shingles", "bits", F.col("doc_id").alias("component"), F.lit(0).cast("long").alias("low"),
                       F.explode(beside).alias("high"))
 
 
@@ -137,7 +141,23 @@ def _other_cells(entries: DataFrame, components: DataFrame) -> DataFrame:
     beside = F.when(F.col("own") < 0, F.sequence(F.lit(0).cast("long"), F.col("others") - 1)).otherwise(
         F.filter(F.sequence(-F.col("mains"), F.col("others") - 1), lambda x: (x != F.col("own")) | (F.col("others") == 1)))
     return (known.withColumn("other", F.explode(beside))
-            .select("tree", "doc_id", "component", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high")))
+            .select("tree", "doc_id", "n_shingles", "bits", "component", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high")))
+
+
+def _promising(table: pa.Table, percent: int) -> pa.Table:
+    """The rows whose sets may be similar to another's, by their bitmaps."""
+    bits = np.frombuffer(b"".join(table.column("bits").to_pylist()), dtype=np.uint64).reshape(len(table), -1)
+    sizes, everyone = table.column("n_shingles").to_numpy(), np.arange(len(table))
+    sets = _Level(bits, sizes, sizes, sizes - np.bitwise_count(bits).sum(axis=1, dtype=np.int64))
+    near = np.zeros(len(table), dtype=bool)
+    for start in range(0, len(table), 8):
+        own = everyone[start:start + 8][~near[start:start + 8]]
+        if len(own):
+            found = _reachable(sets, own, everyone, percent)
+            found[np.arange(len(own)), own] = False
+            near |= found.any(axis=0)
+            near[own] |= found.any(axis=1)
+    return table.filter(pa.array(near)).select(["tree", "doc_id", "component", "low", "high"])
 
 
 def _links(table: pa.Table, width: int, percent: int) -> pa.Table:
@@ -199,14 +219,17 @@ def linked_sets(sets: list[np.ndarray], percent: int, components: np.ndarray) ->
     return np.array(found, dtype=np.int64).reshape(-1, 2)
 
 
+def bitmap(shingles: np.ndarray, width: int) -> np.ndarray:
+    """``width`` bits, a power of two, with one set for each shingle."""
+    row = np.zeros(width, dtype=bool)
+    row[shingles >> np.uint64(65 - width.bit_length())] = True
+    return np.packbits(row).view(np.uint64)
+
+
 def _levels(sets: list[np.ndarray], sizes: np.ndarray) -> list[_Level]:
     """The levels of a tree over the sets, from the sets themselves to the root."""
     width = min(MOST_BITS, max(64, 1 << int(64 * np.median(sizes)).bit_length()))
-    packed = np.empty((len(sets), width // 64), dtype=np.uint64)
-    for i, x in enumerate(sets):
-        row = np.zeros(width, dtype=bool)
-        row[x >> np.uint64(65 - width.bit_length())] = True
-        packed[i] = np.packbits(row).view(np.uint64)
+    packed = np.stack([bitmap(x, width) for x in sets])
     levels = [_Level(packed, sizes, sizes, sizes - np.bitwise_count(packed).sum(axis=1, dtype=np.int64))]
     while len(levels[-1].least) > 1:
         starts, last = np.arange(0, len(levels[-1].least), CHILDREN), levels[-1]
