@@ -6,9 +6,11 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from workforce.llm import signature_trees
 from workforce.llm.signature_trees import group_similar, linked_sets
+from workforce.llm.storage import possibly_among
 
 
 def expected(texts: dict[int, str | None]) -> dict[int, tuple[int, int]]:
@@ -62,6 +64,13 @@ def test_repeated_rows_and_rows_without_an_id(spark):
     assert group_similar(table.limit(0)).collect() == []
 
 
+def test_filter_keeps_all_wanted_rows_and_few_others(spark):
+    rows = spark.range(-20_000, 20_000).withColumnRenamed("id", "key").withColumn("text", F.lit("x"))
+    kept = {x.key for x in possibly_among(rows, rows.where("key % 100 = 0"), "key").collect()}
+    assert kept >= set(range(-20_000, 20_000, 100)) and len(kept) < 410
+    assert possibly_among(rows, rows.limit(0), "key").isEmpty()
+
+
 def test_tree_search_finds_what_connects_all_linked_sets():
     numbers = np.random.default_rng(3)
     sets = []

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, functions as F
 
 from workforce.llm.batches import shingle_sets, slices
 from workforce.llm.components import connected_components
-from workforce.llm.storage import written
+from workforce.llm.storage import possibly_among, written
 
 #: Trees that a document stands in, and least hashes that all documents of a
 #: tree share. Two documents with a similarity of 0.9 share none of the trees
@@ -56,7 +56,7 @@ def group_similar(documents: DataFrame, width: int = 3, percent: int = 90) -> Da
     def joined(cells: DataFrame) -> DataFrame:
         near = written(cells.groupBy("tree", "low", "high").applyInArrow(
             lambda table: _promising(table, percent), "tree long, doc_id long, component long, low long, high long"))
-        return written(near.join(texts, "doc_id").groupBy("tree", "low", "high")
+        return written(near.join(possibly_among(texts, near, "doc_id"), "doc_id").groupBy("tree", "low", "high")
                        .applyInArrow(lambda table: _links(table, width, percent), "a long, b long"))
 
     links = joined(_first_cells(entries))
