@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Iterator
+from threading import Timer
 
 import numpy as np
 import pyarrow as pa
@@ -17,8 +18,8 @@ from workforce.llm.storage import written
 
 #: The id that ends every document.
 END = 1
-#: Words whose ids a task remembers.
-MOST_WORDS = 300_000
+#: Words whose ids a Python worker remembers, and for how long after its last task.
+MOST_WORDS, KEPT_SECONDS = 300_000, 3.0
 #: Letters that a tokenizer's clean-up only turns to lower case, and closing marks.
 PLAIN = re.compile(r"([a-zA-ZÀ-ÖØ-öø-ÿ]+)([.,;:!?]*)")
 
@@ -60,7 +61,7 @@ def pack_documents(documents: DataFrame, tokenizer: str, length: int = 2048) ->
 
 
 def _encode(batches: Iterator[pa.RecordBatch], tokenizer: str) -> Iterator[pa.RecordBatch]:
-    encoder, part, before = WordEncoder(tokenizer), TaskContext.get().partitionId(), 0
+    encoder, part, before = WordEncoder.of(tokenizer), TaskContext.get().partitionId(), 0
     for batch in slices(batches, "text", 8 << 20):
         starts, ids = encoder.encode(batch.column("text"))
         counts = np.diff(starts)
@@ -71,6 +72,7 @@ def _encode(batches: Iterator[pa.RecordBatch], tokenizer: str) -> Iterator[pa.Re
              pa.array(counts), pa.BinaryArray.from_buffers(pa.binary(), len(counts), [
                  None, pa.py_buffer((starts * 4).astype(np.int32)), pa.py_buffer(ids.astype("<u4"))])],
             names=["part", "before", "doc_id", "doc_tokens", "ids"])
+    WordEncoder.let_go_later()
 
 
 class WordEncoder:
@@ -79,7 +81,11 @@ class WordEncoder:
     For tokenizers that drop white space and never join what it separates:
     a text's ids are then those of its words in turn. Most words recur, so
     each is encoded once for a batch, and the first ``MOST_WORDS`` once for a
-    task. Nothing is kept longer: a worker's next task may do other work."""
+    worker. An encoder unused for ``KEPT_SECONDS`` is let go, as the worker may
+    have gone on to other work."""
+
+    _by_path: dict[str, WordEncoder] = {}
+    _letting_go: Timer | None = None
 
     def __init__(self, path: str) -> None:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark has a task on every core
@@ -91,6 +97,20 @@ class WordEncoder:
         self.spelling = {x: bytewise.pre_tokenize_str(chr(x))[0][0] for x in range(0xDF, 0x100)}
         self.known: dict[str, tuple[int, ...]] = {}
 
+    @classmethod
+    def of(cls, path: str) -> WordEncoder:
+        if path not in cls._by_path:
+            cls._by_path[path] = cls(path)
+        return cls._by_path[path]
+
+    @classmethod
+    def let_go_later(cls) -> None:
+        if cls._letting_go:
+            cls._letting_go.cancel()
+        cls._letting_go = Timer(KEPT_SECONDS, cls._by_path.clear)
+        cls._letting_go.daemon = True
+        cls._letting_go.start()
+
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Where each text's ids start, and the ids of all, each text's ended by END."""
         words = split_words(pc.ascii_lower(texts))
