@@ -7,8 +7,9 @@ from pyspark.sql import Column, DataFrame, Window, functions as F
 #: Headers that a not-modified answer may bring up to date. Others describe
 #: the body of the earlier response and stay as they were.
 PERMITTED_HEADERS = ("age", "cache-control", "content-location", "date", "etag", "expires", "last-modified", "vary")
-#: Captures of a URL within one such span are searched together.
-SPAN = "day"
+#: Captures of a URL within one such span are searched together. Short, so that
+#: those of one busy URL spread over many tasks.
+SPAN = "minute"
 
 
 def canonical_url(url: Column) -> Column:
@@ -38,8 +39,9 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     ``records`` has ``record_id, type`` ("response" or "revisit"), ``url,
     captured_at, headers`` (the HTTP header block) and ``body``; other columns
     are ignored. Returns one row for every response and revisit with a
-    record_id: ``record_id, url`` (canonical), ``captured_at, state,
-    source_id, headers`` (a map) and ``body``.
+    record_id, repeated rows as often as they occur: ``record_id, url``
+    (canonical), ``captured_at, state, source_id, headers`` (a map) and
+    ``body``.
 
     A revisit refers to the latest response of the same canonical URL before
     it; of responses at one time, that with the largest record_id. The ETag,
@@ -51,30 +53,40 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     "unmatched" without an earlier response, a URL or a time. Responses are
     "full".
 
-    The as-of join works on keys only. Within a day it is a window over a
-    URL's captures; across days a window over one row per day, so captures
-    of one busy URL spread over many tasks.
+    Of responses that share record_id, URL and time, the one with the largest
+    headers, then body, is referred to.
+
+    The as-of join works on keys only, each once. Within a minute it is a
+    window over a URL's captures; across minutes a window over one row per
+    minute, so captures of one busy URL spread over many tasks.
     """
     parsed = records.where("record_id is not null and type in ('response', 'revisit')").select(
         "record_id", "type", canonical_url(F.col("url")).alias("url"), "captured_at",
-        header_map(F.coalesce("headers", F.lit(""))).alias("headers"), "body")
-    latest = F.when(F.col("type") == "response", F.struct("captured_at", "record_id"))
+        F.coalesce("headers", F.lit("")).alias("headers"), "body")
     keys = (parsed.where("url is not null and captured_at is not null")
-            .select("record_id", "type", "url", "captured_at", F.date_trunc(SPAN, "captured_at").alias("span"),
-                    latest.alias("response")))
-    within = Window.partitionBy("url", "span").orderBy("captured_at").rangeBetween(Window.unboundedPreceding, -1)
-    keys = keys.withColumn("captured_at", F.unix_micros("captured_at"))
+            .select("record_id", "type", "url", "captured_at").distinct()
+            .withColumn("span", F.date_trunc(SPAN, "captured_at"))
+            .withColumn("response", F.when(F.col("type") == "response", F.struct("captured_at", "record_id")))
+            .withColumn("micros", F.unix_micros("captured_at")))
+    within = Window.partitionBy("url", "span").orderBy("micros").rangeBetween(Window.unboundedPreceding, -1)
     before = Window.partitionBy("url").orderBy("span").rowsBetween(Window.unboundedPreceding, -1)
     carried = (keys.groupBy("url", "span").agg(F.max("response").alias("last"))
                .select("url", "span", F.max("last").over(before).alias("carried")))
+    source = F.coalesce("near", "carried")
     sources = (keys.withColumn("near", F.max("response").over(within)).where("type = 'revisit'")
                .join(carried, ["url", "span"])
-               .select("record_id", F.coalesce("near", "carried")["record_id"].alias("source_id"))
+               .select("record_id", "url", "captured_at", source["record_id"].alias("source_id"),
+                       source["captured_at"].alias("source_at"))
                .where("source_id is not null"))
-    responses = parsed.where("type = 'response'").select(
-        F.col("record_id").alias("source_id"), F.col("headers").alias("full_headers"), F.col("body").alias("full_body"))
-    revisits = (parsed.where("type = 'revisit'").drop("body", "type").join(sources, "record_id", "left")
-                .join(responses, "source_id", "left").withColumn("state", _state()))
+    responses = (parsed.where("type = 'response'")
+                 .groupBy(F.col("record_id").alias("source_id"), "url", F.col("captured_at").alias("source_at"))
+                 .agg(F.max(F.struct("headers", "body")).alias("full"))
+                 .select("source_id", "url", "source_at", header_map(F.col("full.headers")).alias("full_headers"),
+                         F.col("full.body").alias("full_body")))
+    parsed = parsed.withColumn("headers", header_map(F.col("headers")))
+    revisits = (parsed.where("type = 'revisit'").drop("body", "type")
+                .join(sources, ["record_id", "url", "captured_at"], "left")
+                .join(responses, ["source_id", "url", "source_at"], "left").withColumn("state", _state()))
     resolved = F.col("state") == "resolved"
     updates = F.map_filter("headers", lambda name, _: name.isin(*PERMITTED_HEADERS))
     kept = F.map_filter("full_headers", lambda name, _: ~F.map_contains_key(updates, name))
