@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import json
 import math
+import re
 from collections.abc import Iterator
+from functools import lru_cache
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
@@ -18,6 +20,17 @@ REFERENCE = "$result"
 #: What a JSON Schema type admits; true and false are no numbers.
 TYPES = {"object": dict, "array": list, "string": str, "boolean": bool, "null": type(None),
          "integer": int, "number": (int, float)}
+#: Arguments and schemas may be nested this deep.
+MOST_LEVELS = 100
+#: Half of a character that takes two UTF-16 units, without the other half.
+HALF_CHARACTER = re.compile("[\ud800-\udfff]")
+#: Schema keywords that are checked, with the kind of value each takes.
+KEYWORDS = {"type": (str, list), "enum": list, "const": object, "minimum": (int, float), "maximum": (int, float),
+            "required": list, "properties": dict, "additionalProperties": (bool, dict), "items": (bool, dict),
+            "anyOf": list, "oneOf": list, "allOf": list, "$ref": str}
+#: Keywords that only describe, or hold schemas that others refer to.
+NOTES = {"$schema", "$id", "$comment", "$defs", "definitions", "title", "description", "default", "examples", "deprecated",
+         "readOnly", "writeOnly", "format"}
 
 
 def link_tool_calls(calls: DataFrame, results: DataFrame, schemas: DataFrame) -> DataFrame:
@@ -36,6 +49,12 @@ def link_tool_calls(calls: DataFrame, results: DataFrame, schemas: DataFrame) ->
     after those whose results it refers to. The level is null for calls that
     wait for each other in a circle.
 
+    Odd text never fails the job: arguments that are no JSON or nested over
+    100 levels deep are null in ``record`` and named in ``errors``, and half a
+    character (a lone surrogate) becomes U+FFFD. Errors that start with
+    "schema:" are faults of the schema, which then isn't applied: a keyword
+    with a wrong value, or one that this check doesn't know.
+
     Calls that refer to earlier turns only are in order as they stand. Just
     the conversations with another reference are sorted, a level at a time
     over all of them, so no conversation is ever gathered in one task.
@@ -89,8 +108,8 @@ def _check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             elif row["schema"] is None:
                 errors = errors or ["unknown tool"]
             elif not errors:
-                schema, errors = _parsed(row["schema"])
-                errors = [f"schema: {x}" for x in errors] or list(violations(arguments, schema))
+                schema, faults = _schema(row["schema"])
+                errors = [f"schema: {x}" for x in faults] or _violations(arguments, schema)
             record = {"call_id": row["call_id"], "name": row["name"], "arguments": arguments, "result": row["content"]}
             rows.append({"conv_id": row["conv_id"], "call_id": row["call_id"],
                          "turn": row["result_turn"] if row["state"] == "orphan" else row["turn"], "state": row["state"],
@@ -106,11 +125,64 @@ def _parsed(text: str | None) -> tuple[object, list[str]]:
         raise ValueError(name)
 
     try:
-        return json.loads(text or "", parse_constant=refuse), []
-    except (ValueError, RecursionError):
+        value = json.loads(text or "", parse_constant=refuse)
+        if not _within_levels(value):
+            return None, ["nested too deeply"]
+        if "\\u" in text:  # only an escape can stand for half a character
+            value = json.loads(HALF_CHARACTER.sub("\ufffd", json.dumps(value, ensure_ascii=False)))
+        return value, []
+    except RecursionError:
+        return None, ["nested too deeply"]
+    except ValueError:
         return None, ["not JSON"]
 
 
+def _within_levels(value: object) -> bool:
+    layer = [value]
+    for _ in range(MOST_LEVELS + 1):
+        layer = [y for x in layer if isinstance(x, (dict, list)) for y in (x.values() if isinstance(x, dict) else x)]
+        if not layer:
+            return True
+    return False
+
+
+@lru_cache(maxsize=256)
+def _schema(text: str) -> tuple[object, list[str]]:
+    """A schema and what is wrong with it."""
+    schema, errors = _parsed(text)
+    return schema, errors or list(schema_faults(schema))
+
+
+def schema_faults(schema: object, path: str = "$") -> Iterator[str]:
+    """Keywords of a schema, and of those within it, that can't be applied."""
+    if isinstance(schema, bool):
+        return
+    if not isinstance(schema, dict):
+        yield f"{path} is no schema"
+        return
+    for name, value in sorted(schema.items()):
+        if name in NOTES:
+            continue
+        if name not in KEYWORDS:
+            yield f"{path}.{name} is not supported"
+        elif not isinstance(value, KEYWORDS[name]) or name in ("minimum", "maximum") and isinstance(value, bool):
+            yield f"{path}.{name} has a wrong value"
+        elif name == "required" and not all(isinstance(x, str) for x in value):
+            yield f"{path}.{name} has a wrong value"
+        elif name == "type" and not all(isinstance(x, str) and x in TYPES for x in ([value] if isinstance(value, str) else value)):
+            yield f"{path}.{name} has a wrong value"
+        elif name in ("additionalProperties", "items"):
+            yield from schema_faults(value, f"{path}.{name}")
+    for name in ("properties", "$defs", "definitions"):
+        if isinstance(schema.get(name), dict):
+            for key, part in sorted(schema[name].items()):
+                yield from schema_faults(part, f"{path}.{name}.{key}")
+    for name in ("anyOf", "oneOf", "allOf"):
+        if isinstance(schema.get(name), list):
+            for i, part in enumerate(schema[name]):
+                yield from schema_faults(part, f"{path}.{name}[{i}]")
+
+
 def canonical_json(value: object) -> str:
     """The one JSON text of a value: keys sorted, no blanks, whole numbers
     without a fraction."""
@@ -138,32 +210,61 @@ def references(value: object) -> Iterator[str]:
             yield from references(part)
 
 
-def violations(value: object, schema: object, path: str = "$") -> Iterator[str]:
-    """Where a value breaks a schema's type, enum, bounds, required or
-    unexpected properties, or items. A reference to a result fits any schema."""
-    if not isinstance(schema, dict) or isinstance(value, dict) and REFERENCE in value:
+def _violations(arguments: object, schema: object) -> list[str]:
+    try:
+        return list(violations(arguments, schema, schema))
+    except RecursionError:
+        return ["schema: refers to itself"]
+    except LookupError:
+        return ["schema: refers to a part that it lacks"]
+
+
+def violations(value: object, schema: object, whole: object, path: str = "$") -> Iterator[str]:
+    """Where a value breaks a schema without faults. ``whole`` is the schema
+    that references start from. A reference to a result fits any schema."""
+    if schema is False:
+        yield f"{path}: unexpected"
+    if isinstance(schema, bool) or isinstance(value, dict) and REFERENCE in value:
         return
     kinds = schema.get("type", [])
     kinds = [kinds] if isinstance(kinds, str) else kinds
     if kinds and not any(_is_a(value, x) for x in kinds):
         yield f"{path}: not {' or '.join(kinds)}"
         return
-    if "enum" in schema and value not in schema["enum"]:
+    options = schema.get("enum", []) + ([schema["const"]] if "const" in schema else [])
+    if ("enum" in schema or "const" in schema) and canonical_json(value) not in map(canonical_json, options):
         yield f"{path}: not an option"
     if isinstance(value, (int, float)) and not isinstance(value, bool):
         if value < schema.get("minimum", value) or value > schema.get("maximum", value):
             yield f"{path}: out of bounds"
     if isinstance(value, dict):
-        properties = schema.get("properties", {})
+        properties, others = schema.get("properties", {}), schema.get("additionalProperties", True)
         yield from (f"{path}.{x}: missing" for x in schema.get("required", []) if x not in value)
         for name, part in sorted(value.items()):
-            if name in properties:
-                yield from violations(part, properties[name], f"{path}.{name}")
-            elif schema.get("additionalProperties") is False:
-                yield f"{path}.{name}: unexpected"
+            yield from violations(part, properties.get(name, others), whole, f"{path}.{name}")
     if isinstance(value, list):
         for i, part in enumerate(value):
-            yield from violations(part, schema.get("items"), f"{path}[{i}]")
+            yield from violations(part, schema.get("items", True), whole, f"{path}[{i}]")
+    if "$ref" in schema:
+        yield from violations(value, _referred(schema["$ref"], whole), whole, path)
+    for part in schema.get("allOf", []):
+        yield from violations(value, part, whole, path)
+    for name, enough in (("anyOf", lambda x: x > 0), ("oneOf", lambda x: x == 1)):
+        if name in schema and not enough(sum(not any(violations(value, x, whole, path)) for x in schema[name])):
+            yield f"{path}: fits no option" if name == "anyOf" else f"{path}: doesn't fit exactly one option"
+
+
+def _referred(reference: str, whole: object) -> object:
+    """The part of a schema that a reference such as "#/$defs/name" names."""
+    if not reference.startswith("#"):
+        raise LookupError(reference)
+    part = whole
+    for step in reference[1:].split("/")[1:]:
+        step = step.replace("~1", "/").replace("~0", "~")
+        part = part[int(step) if step.isdecimal() else step] if isinstance(part, list) else dict(part)[step]
+    if not isinstance(part, (dict, bool)):
+        raise LookupError(reference)
+    return part
 
 
 def _is_a(value: object, kind: str) -> bool:
@@ -171,4 +272,4 @@ def _is_a(value: object, kind: str) -> bool:
         return kind == "boolean"
     if isinstance(value, float) and kind == "integer":
         return value.is_integer()
-    return isinstance(value, TYPES.get(kind, object))
+    return isinstance(value, TYPES[kind])
