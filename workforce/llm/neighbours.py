@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, Window, functions as F
 
 from workforce.llm.storage import written
 
-#: Vectors that the centroids are fitted on, at most, and lists at most.
+#: Vectors that the centroids are fitted on, at most, and so many lists as these
+#: can tell apart. Beyond that, lists grow with the table and are dealt over tasks.
 SAMPLE, MOST_LISTS = 20_000, 4_096
 #: Vectors of a list that one task compares with its queries.
 BLOCK = 8_192
@@ -41,10 +42,11 @@ def find_nearest(vectors: DataFrame, queries: DataFrame, k: int = 10, *, list_si
     about one for ``list_size`` points, are fitted on a bounded sample and
     searched as a graph. A point is posted under its nearest centroid and up
     to ``copies`` in all whose distance is within ``copy_ratio`` of the
-    nearest. A query reads the lists within ``list_ratio``, at least 4 and at
-    most ``lists`` or an eighth of all, whichever is more: a fixed number would
-    find ever fewer neighbours as the table grows. Long lists are dealt over
-    several tasks.
+    nearest. A query reads the lists within ``list_ratio`` that its search of
+    the graph meets, at least 4. The search keeps the best ``lists`` or three
+    times the root of their number, whichever is more: with a fixed width it
+    would find ever fewer neighbours as the table grows, while so the share of
+    the lists that a query reads falls. Long lists are dealt over several tasks.
     """
     whole = F.col("embedding").isNotNull() & F.forall("embedding", lambda x: x.isNotNull() & (F.abs(x) < math.inf))
     sound = (vectors.select(F.col("vec_id").cast("long").alias("vec_id"), F.col("embedding").cast("array<float>"))
@@ -60,7 +62,7 @@ def find_nearest(vectors: DataFrame, queries: DataFrame, k: int = 10, *, list_si
     asked = written(asked.join(asked.groupBy("embedding").agg(F.min("query_id").alias("point")), "embedding"))
     graph = fit_graph(points, list_size)
     posted = written(_listed(points, graph, copies, copy_ratio, 1))
-    sought = _listed(asked.where("query_id = point"), graph, max(lists, math.ceil(len(graph.centroids) / 8)), list_ratio, 4)
+    sought = _listed(asked.where("query_id = point"), graph, max(lists, math.ceil(3 * math.sqrt(len(graph.centroids)))), list_ratio, 4)
     sizes = posted.groupBy("list").count().collect()  # a row for each centroid
     parts = vectors.sparkSession.createDataFrame([(x[0], math.ceil(x[1] / BLOCK)) for x in sizes], "list long, parts long")
     posted = posted.join(F.broadcast(parts), "list").select(
@@ -113,14 +115,10 @@ def balanced_centroids(data: np.ndarray, count: int, rounds: int = 12) -> np.nda
 
 def nearest_centroids(graph: Graph, vectors: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
     """Search the graph for every vector at once: from some entries, follow
-    the links of the best ``width`` centroids until none gets better. Where one
-    such step could reach all centroids, all are compared instead. Returns
+    the links of the best ``width`` centroids until none gets better. Returns
     centroids and squared distances, nearest first."""
     count = len(graph.centroids)
-    if width * graph.links.shape[1] >= count:
-        away = np.maximum(_squares(vectors.astype(np.float64), graph.centroids), 0)
-        found = np.argsort(away, axis=1, kind="stable")[:, :width]
-        return found, np.take_along_axis(away, found, axis=1)
+    width = min(width, count)
     entries = np.arange(0, count, max(1, count // (width + math.isqrt(count))))
     beam = np.broadcast_to(entries, (len(vectors), len(entries)))
     best = np.empty((len(vectors), 0), dtype=np.int64)
@@ -145,10 +143,12 @@ def _matrix(embeddings: pa.Array, rows: int) -> np.ndarray:
 
 def _listed(points: DataFrame, graph: Graph, most: int, ratio: float, least: int) -> DataFrame:
     """Each point under the lists whose centroids are within the ratio."""
+    rows_at_once = max(1, 1_024 // most)  # a step of the search looks at about 13 centroids for each it keeps
+
     def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for start in range(0, len(batch), 256):
-                part = batch.slice(start, 256)
+            for start in range(0, len(batch), rows_at_once):
+                part = batch.slice(start, rows_at_once)
                 found, away = nearest_centroids(graph, _matrix(part.column("embedding"), len(part)), most)
                 near = (away <= ratio * ratio * away[:, :1]) | (np.arange(found.shape[1]) < least)
                 near &= away < np.inf
