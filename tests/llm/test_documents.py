@@ -242,3 +242,24 @@ def test_queries_over_the_tables(spark, data_root):
         assert query(spark, f"{data_root}/sf0.01").select(key).count() == 1_000
     pieces = queries.packed_sequences(spark, f"{data_root}/sf0.01").collect()
     assert max(x.offset + x.length for x in pieces) == 2_048 and zlib.crc32(b"") not in {x.ids_crc32 for x in pieces}
+
+
+def test_licences_are_known_in_the_forms_people_keep(spark):
+    known = licences.known_licences(spark)
+    texts = {x.licence_id: x.text for x in known.collect()}
+    notice = "Copyright (c) <year> <copyright holders>"
+    mit, bsd = texts["MIT"], texts["BSD-3-Clause"]
+    # Changed by hand, as copies of these licences are.
+    kept = {
+        "MIT": [mit.replace("MIT License\n", "", 1), mit.replace("MIT License", "The MIT License (MIT)", 1),
+                mit.replace(notice, "Copyright Example Authors, 2020")],
+        "GPL-3.0": [texts["GPL-3.0"].replace("https://", "http://"), texts["GPL-3.0"].split("END OF TERMS")[0]],
+        "Apache-2.0": [texts["Apache-2.0"].split("APPENDIX:")[0]],
+        "BSD-3-Clause": [re.sub(r"(?i)the\s+copyright\s+holders?(?=\s+(nor|or|and))", "Example University", bsd)],
+        None: [mit.replace("without restriction", "with restriction"), bsd.replace("Redistributions in binary form", "Copies"),
+               mit.replace("MIT License", "Other License", 1)],
+    }
+    rows = [(name, text) for name, forms in kept.items() for text in forms]
+    assert all(text not in texts.values() for _, text in rows)
+    found = licences.scan_licences(documents(spark, *[x for _, x in rows]), known).orderBy("doc_id").collect()
+    assert [x.licence_id for x in found] == [name for name, _ in rows]

@@ -1,7 +1,7 @@
 """Vectors, web archive records and tool calls."""
 
 import json
-from datetime import datetime
+from datetime import datetime, timedelta
 
 import numpy as np
 
@@ -69,6 +69,34 @@ def test_revisits_take_the_latest_earlier_response(spark):
     assert revisits.resolve_revisits(records.limit(0)).collect() == []
 
 
+def test_revisits_equal_a_plain_search(spark):
+    numbers = np.random.default_rng(8)
+    start = datetime(2024, 1, 1)
+    rows = []
+    for i in range(600):
+        # Made-up records: one URL has a third of them, ids and times repeat, some rows come twice.
+        url = "a.org/" if i % 3 == 0 else f"a.org/{numbers.integers(12)}"
+        kind, tag = ("response", "revisit")[int(numbers.integers(2))], f'ETag: "{numbers.integers(3)}"'
+        at = start + timedelta(seconds=int(numbers.integers(1_000)))
+        rows += [(int(numbers.integers(500)), kind, url, at, tag, f"body {i}" if kind == "response" else None, i)] * (1 + i % 2)
+    records = spark.createDataFrame(
+        rows, "record_id long, type string, url string, captured_at timestamp, headers string, body string, source_id long")
+
+    def plain(row):
+        record, kind, url, at, tag, body, _ = row
+        url = url.rstrip("/")
+        if kind == "response":
+            return record, url, at, "full", record, body
+        earlier = [x for x in rows if x[1] == "response" and x[2].rstrip("/") == url and x[3] < at]
+        if not earlier:
+            return record, url, at, "unmatched", None, None
+        best = max(earlier, key=lambda x: (x[3], x[0], x[4], x[5]))
+        return (record, url, at, *(("resolved", best[0], best[5]) if best[4] == tag else ("changed", best[0], None)))
+
+    found = [(x.record_id, x.url, x.captured_at, x.state, x.source_id, x.body) for x in revisits.resolve_revisits(records).collect()]
+    assert sorted(found, key=str) == sorted(map(plain, rows), key=str)
+
+
 def test_tool_calls_are_linked_ordered_and_checked(spark):
     # Made-up calls: "b" needs a later one, "x" and "y" each other.
     calls = spark.createDataFrame(
@@ -86,3 +114,50 @@ def test_tool_calls_are_linked_ordered_and_checked(spark):
     assert found[1, "a"].record == '{"arguments":{"m":[1,true],"n":2},"call_id":"a","name":"add","result":"3"}'
     assert json.loads(found[3, "lost"].record)["name"] is None
     assert tool_calls.link_tool_calls(calls.limit(0), results.limit(0), schemas.limit(0)).collect() == []
+
+
+def test_odd_arguments_and_schemas_are_reported(spark):
+    # Made-up calls, one for each fault.
+    deep = '{"a":' * 2_000 + "1" + "}" * 2_000
+    node = '{"$ref": "#/$defs/node", "$defs": {"node": {"required": ["v"], "properties": {"next": {"$ref": "#/$defs/node"}}}}}'
+    cases = [
+        ('{"a": "\\ud83d"}', "{}", []), (deep, "{}", ["nested too deeply"]), ("[" * 200_000, "{}", ["nested too deeply"]),
+        ("{}", '{"required": true}', ["schema: $.required has a wrong value"]),
+        ("{}", '{"type": 5}', ["schema: $.type has a wrong value"]),
+        ("1", '{"minimum": "1"}', ["schema: $.minimum has a wrong value"]),
+        ("{}", '{"properties": {"a": {"pattern": "x"}}}', ["schema: $.properties.a.pattern is not supported"]),
+        ("1", '{"enum": [true]}', ["$: not an option"]), ("1.0", '{"enum": [1]}', []),
+        ("1", '{"anyOf": [{"type": "string"}, {"minimum": 2}]}', ["$: fits no option"]),
+        ("3", '{"anyOf": [{"type": "string"}, {"minimum": 2}]}', []),
+        ("3", '{"oneOf": [{"type": "integer"}, {"minimum": 2}]}', ["$: doesn't fit exactly one option"]),
+        ('{"v": 1, "next": {"next": {"v": 2}}}', node, ["$.next.v: missing"]),
+        ("1", '{"$ref": "#"}', ["schema: refers to itself"]), ("1", '{"$ref": "#/$defs/x"}', ["schema: refers to a part that it lacks"]),
+        ('{"a": 1, "b": "x"}', '{"additionalProperties": {"type": "integer"}}', ["$.b: not integer"]),
+        ('{"a": 1}', '{"additionalProperties": false}', ["$.a: unexpected"]), ("null", "[]", ["schema: $ is no schema"]),
+    ]
+    calls = spark.createDataFrame([(1, i, f"c{i}", f"tool{i}", x, "own") for i, (x, _, _) in enumerate(cases)],
+                                  "conv_id long, turn long, call_id string, name string, arguments string, level string")
+    results = spark.createDataFrame([(1, 1, "c0", "x", "own")], "conv_id long, turn long, call_id string, content string, name string")
+    schemas = spark.createDataFrame([(f"tool{i}", x, 1) for i, (_, x, _) in enumerate(cases)], "name string, schema string, conv_id long")
+    found = tool_calls.link_tool_calls(calls, results, schemas).orderBy("turn").collect()
+    assert [x.errors for x in found] == [x for _, _, x in cases]
+    assert json.loads(found[0].record)["arguments"] == {"a": "\ufffd"}
+    assert json.loads(found[1].record)["arguments"] is None
+
+
+def test_graph_search_reads_a_falling_share_of_lists():
+    numbers, recalls, shares = np.random.default_rng(9), [], []
+    for count in (600, 2_000):
+        centroids = numbers.normal(size=(count, 16))
+        away = neighbours._squares(centroids, centroids)
+        graph = neighbours.Graph(centroids, np.argsort(away, axis=1)[:, :13])
+        width = round(3 * count ** 0.5)
+        found, squares = neighbours.nearest_centroids(graph, centroids[:40] + 0.1, width)
+        exact = neighbours._squares(centroids[:40] + 0.1, centroids)
+        assert np.allclose(squares, np.take_along_axis(exact, found, axis=1)) and (np.diff(squares) >= 0).all()
+        nearest = np.argsort(exact, axis=1)[:, :width]
+        recalls.append(np.mean([len(np.intersect1d(x, y)) / width for x, y in zip(found, nearest)]))
+        shares.append(width / count)
+    assert min(recalls) > 0.95 and shares[1] < 0.6 * shares[0]
+    few = neighbours.Graph(centroids[:3], np.argsort(away[:3, :3], axis=1))
+    assert neighbours.nearest_centroids(few, centroids[:2], 24)[0].shape == (2, 3)
