@@ -6,10 +6,11 @@ import os
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from workforce.jobs import etl
 from workforce.schema import ABSENCE_SCHEMA, SURVEY_SCHEMA
-from workforce.sources.files import HeaderMismatch, read_delimited, write_delimited
+from workforce.sources.files import HeaderMismatch, read_delimited, read_objects, write_delimited
 from workforce.sources.sinks import SameTableError, read_staged_deliveries, stage_delivery_once, write_table
 
 
@@ -48,6 +49,14 @@ def test_header_mismatch_fails_before_writing(spark, scratch):
     assert zone.read(spark, etl.STAGED_HR).collect()[0].x == 1
 
 
+def test_header_is_read_in_the_encoding_of_the_file(spark, scratch):
+    with open(f"{scratch}/places.csv", "w", encoding="iso-8859-1") as out:
+        out.write('größe;"a;b"\n1;é\n')
+    schema = "`größe` int, `a;b` string"
+    found = read_objects(spark, f"{scratch}/", "/places.csv", StructType.fromDDL(schema), ";", encoding="ISO-8859-1")
+    assert [tuple(x) for x in found.collect()] == [(1, "é")]
+
+
 def test_survey_round_trip_keeps_text_byte_for_byte(spark, scratch):
     # Made-up survey answers with line breaks, quotes, emoji and padding.
     comments = ["line one\nline two", 'says "hi", twice', "日本語 🙂", "  padded  ", "", None]

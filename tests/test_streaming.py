@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from workforce.schema import ABSENCE_SCHEMA
 from workforce.streaming import absences as streams
 from workforce.streaming.runner import file_stream, finish
+from workforce.streaming.scoring import read_scored
 
 
 def _deliver(spark, rows, folder, name):
@@ -57,6 +58,22 @@ def test_dedupe_equals_batch_distinct_in_any_order(spark, scratch):
     assert got.count() == spark.createDataFrame(rows, ABSENCE_SCHEMA).dropDuplicates().count() == 3
 
 
+def test_dedupe_finds_copies_written_by_earlier_triggers(spark, scratch):
+    src = f"{scratch}/in"
+    os.makedirs(src)
+    (first, _, late) = _rows(spark, [(1, 2.0, False), (2, 2.0, False), (3, 1.0, True)])
+    untimed = (*first[:-1], None)
+    last_moment = (*first[:-1], first[-1].replace(month=1, day=31, hour=23, minute=59, second=59, microsecond=999_999))
+    for name, rows in (("a", [first, untimed, last_moment]), ("b", [last_moment, untimed, late]), ("c", [first, late])):
+        _deliver(spark, rows, src, name)
+        finish(streams.dedupe_to(file_stream(spark, src + "/*", ABSENCE_SCHEMA), f"{scratch}/o", f"{scratch}/ck"))
+    assert streams.read_distinct(spark, f"{scratch}/o", ABSENCE_SCHEMA).count() == 4
+
+
+def test_nothing_scored_yet_is_an_empty_table(spark, scratch):
+    assert read_scored(spark, f"{scratch}/none").collect() == []
+
+
 def test_daily_hours_sets_late_rows_aside(spark, scratch):
     rows = _rows(spark, [(1, 2.0, False), (1, 3.0, False), (2, float("nan"), False), (3, 5.0, True)])
     src = f"{scratch}/in"

@@ -3,11 +3,12 @@
 State is kept only where a result needs it: running totals hold one row per
 absence day or employee, exact distinct counts the distinct (day, employee)
 pairs. Dropping repeated rows needs none: each trigger compares its rows with
-those already written for the same days of entry.
+those already written for the same months of entry.
 """
 
 from __future__ import annotations
 
+from datetime import timedelta
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -41,29 +42,34 @@ def dedupe_to(stream: DataFrame, target: str, checkpoint: str, entered: str = "r
     """Write rows that equal no row written before, in any order of arrival.
 
     Copies share their time of entry, so a trigger's distinct rows are joined
-    only to rows already written for the same days. Each trigger has a folder
-    of its own, which a repeated trigger replaces. Read the rows with
-    :func:`read_distinct`.
+    only to rows already written for the same months, and of these only to
+    files that hold the trigger's days. Each trigger has a folder of its own,
+    which a repeated trigger replaces, with one file for a small month and
+    several for a large one. Read the rows with :func:`read_distinct`.
     """
     columns = stream.columns
 
     def write(batch: DataFrame, trigger: int) -> None:
         spark = batch.sparkSession
-        fresh = batch.select(*_by_value(batch)).distinct().withColumn("entered_on", F.to_date(entered))
-        # One value for each calendar day.
-        days = [x[0] for x in fresh.select("entered_on").distinct().collect()]
+        fresh = batch.select(*_by_value(batch)).distinct().withColumn("entered_in", F.trunc(entered, "month"))
+        day = F.to_date(entered)
+        # One row for each calendar month, and one for rows without a time.
+        months = fresh.groupBy("entered_in").agg(F.min(day).alias("first"), F.max(day).alias("last")).collect()
         written = _written_rows(spark, target, stream.schema)
-        if written is not None and days:
-            earlier = written.where((F.col("trigger") < trigger) & F.col("entered_on").isin(days)).alias("earlier")
+        if written is not None and months:
+            near = [F.col("entered_in").isNull() if x["entered_in"] is None else
+                    (F.col("entered_in") == x["entered_in"]) & (F.col(entered) >= F.lit(x["first"]))
+                    & (F.col(entered) < F.lit(x["last"] + timedelta(days=1))) for x in months]
+            earlier = written.where((F.col("trigger") < trigger) & reduce(Column.__or__, near)).alias("earlier")
             same = [F.col(f"fresh.{x}").eqNullSafe(F.col(f"earlier.{x}")) for x in columns]
             fresh = fresh.alias("fresh").join(earlier, reduce(Column.__and__, same), "left_anti")
-        fresh.write.mode("overwrite").partitionBy("entered_on").parquet(f"{target}/trigger={trigger}")
+        fresh.hint("rebalance", "entered_in").write.mode("overwrite").partitionBy("entered_in").parquet(f"{target}/trigger={trigger}")
 
     return start(stream, checkpoint, foreach_batch=write, available_now=available_now)
 
 
 def _written_rows(spark: SparkSession, target: str, schema: StructType) -> DataFrame | None:
-    places = StructType([*schema.fields, StructField("trigger", LongType()), StructField("entered_on", DateType())])
+    places = StructType([*schema.fields, StructField("trigger", LongType()), StructField("entered_in", DateType())])
     return read_existing(spark, target, places)
 
 

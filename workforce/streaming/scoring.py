@@ -11,13 +11,13 @@ from __future__ import annotations
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import RandomForestClassificationModel
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from workforce.ml.scoring import score
 from workforce.operators.form import validate
+from workforce.sources.tables import read_existing
 from workforce.streaming.runner import start
 
 
@@ -56,8 +56,8 @@ def score_requests(stream: DataFrame, transform: PipelineModel,
 
 def read_scored(spark, folder: str) -> DataFrame:
     """All scored requests written by :func:`score_requests`."""
-    try:
-        return spark.read.parquet(f"{folder}/scored").drop("batch")
-    except AnalysisException:
+    scored = read_existing(spark, f"{folder}/scored")
+    if scored is None:
         return spark.createDataFrame([], "request_id bigint, EmployeeNumber bigint, risk double, "
                                          "prediction string")
+    return scored.drop("batch")
