@@ -14,20 +14,26 @@ import pyarrow.compute as pc
 NO_WORD = np.uint64(0x9E3779B97F4A7C15)
 
 
-def slices(batches: Iterable[pa.RecordBatch], column: str, most_bytes: int = 4 << 20) -> Iterator[pa.RecordBatch]:
+def slices(batches: Iterable[pa.RecordBatch], column: str, most_bytes: int = 4 << 20,
+           free_every: int = 0) -> Iterator[pa.RecordBatch]:
     """Cut batches so that each holds about ``most_bytes`` of ``column`` at
     most, or as many elements of its lists; a longer value stands alone.
-    Bounds the memory of what follows."""
+    Bounds the memory of what follows. Memory no longer used is given back
+    once slices of ``free_every`` bytes have passed, and at the end."""
+    passed = 0
     for batch in batches:
         values = batch.column(column)
         length = pc.list_value_length if pa.types.is_list(values.type) else pc.binary_length
-        sizes = pc.fill_null(length(values), 0).to_numpy(zero_copy_only=False)
-        part = np.cumsum(sizes, dtype=np.int64) // most_bytes
-        cuts = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), len(batch)]
+        sizes = np.cumsum(pc.fill_null(length(values), 0).to_numpy(zero_copy_only=False), dtype=np.int64)
+        cuts = [0, *(np.flatnonzero(np.diff(sizes // most_bytes)) + 1).tolist(), len(batch)]
         for start, end in zip(cuts, cuts[1:]):
             if end > start:
                 yield batch.slice(start, end - start)
-                pa.default_memory_pool().release_unused()
+                passed += int(sizes[end - 1] - (sizes[start - 1] if start else 0))
+                if passed >= free_every:
+                    pa.default_memory_pool().release_unused()
+                    passed = 0
+    pa.default_memory_pool().release_unused()
 
 
 class Words(NamedTuple):

@@ -5,6 +5,8 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Iterator
+from itertools import chain
+from operator import attrgetter
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +23,7 @@ END = 1
 MOST_WORDS = 300_000
 #: Letters that a tokenizer's clean-up only turns to lower case, and closing marks.
 PLAIN = re.compile(r"([a-zA-ZÀ-ÖØ-öø-ÿ]+)([.,;:!?]*)")
+TOKEN_ID = attrgetter("id")
 
 
 def pack_documents(documents: DataFrame, tokenizer: str, length: int = 2048) -> DataFrame:
@@ -61,7 +64,7 @@ def pack_documents(documents: DataFrame, tokenizer: str, length: int = 2048) ->
 
 def _encode(batches: Iterator[pa.RecordBatch], tokenizer: str) -> Iterator[pa.RecordBatch]:
     encoder, part, before = WordEncoder(tokenizer), TaskContext.get().partitionId(), 0
-    for batch in slices(batches, "text", 8 << 20):
+    for batch in slices(batches, "text", 8 << 20, free_every=64 << 20):
         starts, ids = encoder.encode(batch.column("text"))
         counts = np.diff(starts)
         places = before + starts[:-1]
@@ -94,13 +97,14 @@ class WordEncoder:
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Where each text's ids start, and the ids of all, each text's ended by END."""
         words = split_words(pc.ascii_lower(texts))
-        lists = [*map(self.word, words.vocabulary.to_pylist()), (END,)]
+        known = self.known.get
+        lists = [*(known(x) or self.word(x) for x in words.vocabulary.to_pylist()), (END,)]
         while len(self.known) > MOST_WORDS:  # the first words seen are the most frequent ones
             self.known.popitem()
         # The end of each text is one more word.
         codes = np.insert(words.codes, words.starts[1:], len(lists) - 1)
         sizes = np.fromiter(map(len, lists), dtype=np.int64, count=len(lists))
-        flat = np.fromiter((x for ids in lists for x in ids), dtype=np.uint32, count=sizes.sum())
+        flat = np.fromiter(chain.from_iterable(lists), dtype=np.uint32, count=sizes.sum())
         firsts, lengths = np.cumsum(sizes) - sizes, sizes[codes]
         ends = np.cumsum(lengths)
         ids = flat[np.arange(lengths.sum()) + np.repeat(firsts[codes] - (ends - lengths), lengths)]
@@ -113,7 +117,8 @@ class WordEncoder:
             if plain and plain[2]:
                 found = self.word(plain[1]) + self.word(plain[2])
             elif plain:
-                found = tuple(x.id for x in self.tokenizer.model.tokenize(word.lower().translate(self.spelling)))
+                spelt = word if word.isascii() else word.lower().translate(self.spelling)
+                found = tuple(map(TOKEN_ID, self.tokenizer.model.tokenize(spelt)))
             else:
                 found = tuple(self.tokenizer.encode(word, add_special_tokens=False).ids)
             self.known[word] = found
