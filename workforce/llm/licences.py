@@ -44,12 +44,10 @@ def canonical_text(text: Column) -> Column:
     return F.trim(F.regexp_replace(text, r"\ball rights reserved\b ?", ""))
 
 
-def canonical_forms(text: Column) -> Column:
-    """The canonical texts under which a licence is kept: as it stands; without
-    its title, if that is a line ending in "License", or with another usual
-    one ("The MIT License (MIT)"); and each without what follows its terms."""
-    plain = canonical_text(text)
-    title = canonical_text(F.regexp_extract(text, r"(?i)^\s*([^\n]*\blicen[cs]e)[ \t\r]*\n", 1))
+def usual_forms(plain: Column, title: Column) -> Column:
+    """The canonical texts under which a licence is kept, given its own and its
+    title's: as it stands; without its title, or with another usual one ("The
+    MIT License (MIT)"); and each without what follows its terms."""
     name = F.regexp_replace(title, " license$", "")
     titles = F.array(F.lit(""), name, F.concat(F.lit("the "), title), F.concat_ws(" ", title, name),
                      F.concat_ws(" ", F.lit("the"), title, name))
@@ -71,7 +69,9 @@ def scan_licences(documents: DataFrame, licences: DataFrame) -> DataFrame:
     name if several have it, or null. A null text has a null digest, and a text without a word, on
     either side, matches nothing.
     """
-    known = (licences.select("licence_id", F.explode(canonical_forms(F.col("text"))).alias("plain")).where("plain <> ''")
+    title = F.regexp_extract("text", r"(?i)^\s*([^\n]*\blicen[cs]e)[ \t\r]*\n", 1)
+    known = (licences.select("licence_id", canonical_text(F.col("text")).alias("own"), canonical_text(title).alias("title"))
+             .select("licence_id", F.explode(usual_forms(F.col("own"), F.col("title"))).alias("plain")).where("plain <> ''")
              .groupBy(F.sha2("plain", 256).alias("digest")).agg(F.min("licence_id").alias("licence_id")))
     return (documents.select("doc_id", F.sha2(canonical_text(F.col("text")), 256).alias("digest"))
             .join(known, "digest", "left").select("doc_id", "digest", "licence_id"))
