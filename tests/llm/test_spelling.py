@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 from collections import Counter
 
+from workforce.llm import spelling
 from workforce.llm.spelling import LONGEST, group_variants, words_of
 
 
@@ -48,6 +49,20 @@ def test_variants_equal_all_pairs(spark):
     assert any(x[1] != x[2] for x in found.values() if x[1]) and any(len(x) > LONGEST for x in found)
 
 
+def test_no_table_is_gathered_on_the_driver(spark, monkeypatch):
+    plans, written = [], spelling.written
+
+    def noted(table):
+        plans.append(table._jdf.queryExecution().executedPlan().toString())
+        return written(table)
+
+    monkeypatch.setattr(spelling, "written", noted)
+    words = ["hello"] * 9 + ["hallo"] * 3 + ["a" * LONGEST] * 9 + ["a" * LONGEST + "b"] * 3
+    plans.append(group_variants(spark.createDataFrame([(x,) for x in words], "word string"))
+                 ._jdf.queryExecution().executedPlan().toString())
+    assert sum("SortMergeJoin" in x for x in plans) > 3 and not any("Broadcast" in x for x in plans)
+
+
 def test_no_words(spark):
     assert group_variants(spark.createDataFrame([], "word string")).collect() == []
 

@@ -45,13 +45,13 @@ def group_variants(words: DataFrame, least_letters: int = 5, least_count: int =
                       .where((F.length("word") >= least_letters) & (F.col("n") >= least_count)))
     links = near_words(counted.select("word"))
     both = links.unionByName(links.select(F.col("near").alias("word"), F.col("word").alias("near"))).distinct()
-    best = (both.join(counted.select(F.col("word").alias("near"), "n"), "near").groupBy("word")
+    best = (_joined(both, counted.select(F.col("word").alias("near"), "n"), "near").groupBy("word")
             .agg(F.count("*").alias("n_near"), F.min(F.struct((-F.col("n")).alias("less"), "near")).alias("best")))
-    formed = counted.join(best, "word", "left").withColumn(
+    formed = _joined(counted, best, "word", "left").withColumn(
         "form", F.when(-F.col("best.less") >= 2 * F.col("n"), F.struct(F.col("best.near").alias("word"), (-F.col("best.less")).alias("n"))))
     found = written(formed.select("word", F.col("form.word").alias("form"), "n", F.coalesce("n_near", F.lit(0)).cast("long").alias("n_near"),
                                   F.col("form.n").alias("form_n")))
-    return (found.join(_roots(found.where("form is not null")), "word", "left")
+    return (_joined(found, _roots(found.where("form is not null")), "word", "left")
             .select("word", "form", F.coalesce("root", "word").alias("root"), "n", "n_near", "form_n"))
 
 
@@ -78,8 +78,9 @@ def near_words(words: DataFrame) -> DataFrame:
     # Replace a letter by a later one, or insert one before a different letter:
     # all other edits are these, seen from the other word or another place.
     own, replaces = _letters("word", at, 1), F.col("on") > at
-    states = (unspent.select("*", F.explode(F.array(at, at + 1)).alias("on")).where(F.col("on") <= size)
-              .select("*", _way("word", at, F.col("on")).alias("way")).join(edges, "way")
+    starts = (unspent.select("*", F.explode(F.array(at, at + 1)).alias("on")).where(F.col("on") <= size)
+              .select("*", _way("word", at, F.col("on")).alias("way")))
+    states = (_joined(starts, edges, "way")
               .where(F.when(replaces, F.col("letter") > own).otherwise(F.col("letter") != own))
               .select("reversed", "word", (at + 1 + AHEAD).alias("at"), F.concat(
                   _letters("word", F.lit(0), at), "letter", _letters("word", F.col("on"), size)).alias("near")))
@@ -88,17 +89,25 @@ def near_words(words: DataFrame) -> DataFrame:
     found = []
     for _ in range(LONGEST // AHEAD):
         states = written(states)
-        found.append(states.where(over).select(_as_read("word"), _as_read("near")).join(known, "near", "left_semi"))
+        found.append(_joined(states.where(over).select(_as_read("word"), _as_read("near")), known, "near", "left_semi"))
         if states.where(~over).isEmpty():
             break
-        states = (states.where(~over).select("*", _way("near", at, at + 1).alias("way"), _letters("near", at, 1).alias("letter"))
-                  .join(edges, ["way", "letter"], "left_semi").select("reversed", "word", (at + 1 + AHEAD).alias("at"), "near"))
+        states = states.where(~over).select("*", _way("near", at, at + 1).alias("way"), _letters("near", at, 1).alias("letter"))
+        states = (_joined(states, edges, ["way", "letter"], "left_semi")
+                  .select("reversed", "word", (at + 1 + AHEAD).alias("at"), "near"))
     pairs = found[0]
     for more in found[1:]:
         pairs = pairs.unionByName(more)
     return pairs.unionByName(_near_long_words(words.where(F.length("word") >= LONGEST)))
 
 
+def _joined(left: DataFrame, right: DataFrame, on: str | list[str], how: str = "inner") -> DataFrame:
+    """A join that sorts both sides. Their files are far smaller than the rows
+    made from them, so Spark would take large ones for small enough to gather
+    on the driver and send to all executors."""
+    return left.join(right.hint("merge"), on, how)
+
+
 def _letters(word: str, start: Column, count: Column | int) -> Column:
     """So many letters from a place counted from 0, as far as there are any."""
     return F.substring(word, start + 1, F.lit(count) if isinstance(count, int) else count)
@@ -123,8 +132,8 @@ def _near_long_words(words: DataFrame) -> DataFrame:
     def without(name: str) -> Column:
         return F.concat(F.substring(name, F.lit(1), F.col("at")), F.substring(name, F.col("at") + 2, F.length(name)))
 
-    replaced = cut.join(other, ["rest", "at"]).where("word < near").where(without("word") == without("near"))
-    removed = cut.join(whole.withColumnRenamed("word", "near"), "rest").where(without("word") == F.col("near"))
+    replaced = _joined(cut, other, ["rest", "at"]).where("word < near").where(without("word") == without("near"))
+    removed = _joined(cut, whole.withColumnRenamed("word", "near"), "rest").where(without("word") == F.col("near"))
     return replaced.select("word", "near").unionByName(removed.select("word", "near"))
 
 
@@ -151,7 +160,7 @@ def _roots(forms: DataFrame) -> DataFrame:
     steps = forms.select("word", F.col("form").alias("root"))
     while True:
         further = steps.select(F.col("word").alias("root"), F.col("root").alias("later"))
-        moved = written(steps.join(further, "root", "left"))
+        moved = written(_joined(steps, further, "root", "left"))
         steps = moved.select("word", F.coalesce("later", "root").alias("root"))
         if moved.where("later is not null").isEmpty():
             return steps
