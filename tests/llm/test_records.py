@@ -41,6 +41,19 @@ def test_recall_holds_over_hundreds_of_lists(spark):
     assert len(found) == 1_200 and hits >= 0.9 * 1_200, hits
 
 
+def test_nearest_among_clusters(spark):
+    """Clusters that many lists share: a query's nearest centroid may be much
+    nearer than those of the lists with its neighbours."""
+    numbers = np.random.default_rng(4)
+    data = (numbers.normal(size=(30, 64))[numbers.integers(0, 30, 6_000)] + 0.5 * numbers.normal(size=(6_000, 64))).astype(np.float32)
+    vectors = spark.createDataFrame([(i, x.tolist()) for i, x in enumerate(data)], "vec_id long, embedding array<float>")
+    found = neighbours.find_nearest(vectors, vectors.where("vec_id % 50 = 0"), list_size=32).collect()
+    away = neighbours._squares(data[::50].astype(np.float64), data.astype(np.float64))
+    away[np.arange(120), np.arange(0, 6_000, 50)] = np.inf
+    nearest = {(50 * i, int(j)) for i, row in enumerate(np.argsort(away, axis=1)[:, :10]) for j in row}
+    assert len(nearest & {(x.query_id, x.vec_id) for x in found}) >= 0.95 * len(nearest)
+
+
 def test_nearest_in_tiny_tables(spark):
     rows = spark.createDataFrame([(0, [1.0, 0.0]), (1, [0.0, 1.0]), (2, [0.0, 1.0])], "vec_id long, embedding array<float>")
     assert [(x.rank, x.vec_id) for x in neighbours.find_nearest(rows, rows.where("vec_id = 0")).orderBy("rank").collect()] == [(1, 1), (2, 2)]

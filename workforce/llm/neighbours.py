@@ -15,6 +15,9 @@ from workforce.llm.storage import written
 #: Vectors that the centroids are fitted on, at most, and so many lists as these
 #: can tell apart. Beyond that, lists grow with the table and are dealt over tasks.
 SAMPLE, MOST_LISTS = 20_000, 4_096
+#: Of the sample, vectors whose neighbours show how many lists a search needs,
+#: and the share of these neighbours that it has to find.
+TRIALS, GOAL = 256, 0.98
 #: Vectors of a list that one task compares with its queries.
 BLOCK = 8_192
 
@@ -27,7 +30,7 @@ class Graph(NamedTuple):
 
 
 def find_nearest(vectors: DataFrame, queries: DataFrame, k: int = 10, *, list_size: int = 256,
-                 copies: int = 4, copy_ratio: float = 1.1, lists: int = 24, list_ratio: float = 1.6) -> DataFrame:
+                 copies: int = 4, copy_ratio: float = 1.1, lists: int = 24) -> DataFrame:
     """The ``k`` nearest vectors found for each query by Euclidean distance.
 
     Both tables have ``vec_id, embedding``; other columns are ignored.
@@ -42,11 +45,10 @@ def find_nearest(vectors: DataFrame, queries: DataFrame, k: int = 10, *, list_si
     about one for ``list_size`` points, are fitted on a bounded sample and
     searched as a graph. A point is posted under its nearest centroid and up
     to ``copies`` in all whose distance is within ``copy_ratio`` of the
-    nearest. A query reads the lists within ``list_ratio`` that its search of
-    the graph meets, at least 4. The search keeps the best ``lists`` or three
-    times the root of their number, whichever is more: with a fixed width it
-    would find ever fewer neighbours as the table grows, while so the share of
-    the lists that a query reads falls. Long lists are dealt over several tasks.
+    nearest. A query reads the best lists that its search of the graph meets:
+    at least ``lists``, and as many as vectors of the sample need to find their
+    own neighbours, since that depends on how the vectors lie. Long lists are
+    dealt over several tasks.
     """
     whole = F.col("embedding").isNotNull() & F.forall("embedding", lambda x: x.isNotNull() & (F.abs(x) < math.inf))
     sound = (vectors.select(F.col("vec_id").cast("long").alias("vec_id"), F.col("embedding").cast("array<float>"))
@@ -60,9 +62,10 @@ def find_nearest(vectors: DataFrame, queries: DataFrame, k: int = 10, *, list_si
                             F.col("embedding").cast("array<float>").alias("embedding"))
              .where(whole & F.exists("embedding", lambda x: x != 0) & (F.size("embedding") == width)))
     asked = written(asked.join(asked.groupBy("embedding").agg(F.min("query_id").alias("point")), "embedding"))
-    graph = fit_graph(points, list_size)
-    posted = written(_listed(points, graph, copies, copy_ratio, 1))
-    sought = _listed(asked.where("query_id = point"), graph, max(lists, math.ceil(3 * math.sqrt(len(graph.centroids)))), list_ratio, 4)
+    graph, sample, count = fit_graph(points, list_size)
+    width = lists_needed(graph, sample, math.ceil(k * len(sample) / max(count, 1)), lists, copies, copy_ratio)
+    posted = written(_listed(points, graph, copies, copy_ratio))
+    sought = _listed(asked.where("query_id = point"), graph, width, math.inf)
     sizes = posted.groupBy("list").count().collect()  # a row for each centroid
     parts = vectors.sparkSession.createDataFrame([(x[0], math.ceil(x[1] / BLOCK)) for x in sizes], "list long, parts long")
     posted = posted.join(F.broadcast(parts), "list").select(
@@ -81,15 +84,40 @@ def find_nearest(vectors: DataFrame, queries: DataFrame, k: int = 10, *, list_si
             .select("query_id", (F.col("place") + 1).alias("rank"), "hit.vec_id", "hit.score"))
 
 
-def fit_graph(points: DataFrame, list_size: int) -> Graph:
+def fit_graph(points: DataFrame, list_size: int) -> tuple[Graph, np.ndarray, int]:
     """Balanced centroids of a sample, those points with the least hash of
-    their id, and for each centroid its 12 nearest others."""
+    their id, and for each centroid its 12 nearest others. Also returns the
+    sample and the number of points."""
     count = points.count()
     sample = points.select("point", "embedding").orderBy(F.xxhash64("point"), "point").limit(SAMPLE).toArrow()
     data = _matrix(sample.column("embedding").combine_chunks(), len(sample))
     centroids = balanced_centroids(data, min(MOST_LISTS, len(data), math.ceil(count / list_size)))
     order = np.argsort(_squares(centroids, centroids), axis=1)
-    return Graph(centroids, order[:, :13])
+    return Graph(centroids, order[:, :13]), data, count
+
+
+def lists_needed(graph: Graph, sample: np.ndarray, near: int, least: int, copies: int, copy_ratio: float) -> int:
+    """How many lists a search must read to find :data:`GOAL` of the ``near``
+    nearest others of vectors of the sample; ``least`` at least."""
+    count, trials = len(graph.centroids), sample[:TRIALS].astype(np.float64)
+    near = min(near, len(sample) - 1)
+    if least >= count or near < 1:
+        return least
+    away = _squares(trials, sample.astype(np.float64))
+    away[np.arange(len(trials)), np.arange(len(trials))] = np.inf
+    others = sample[np.argpartition(away, near - 1, axis=1)[:, :near]].reshape(len(trials) * near, -1)
+    holding, distance = _searched(graph, others, copies)
+    posted = np.zeros((len(others), count), dtype=bool)
+    rows, columns = np.nonzero(_within(distance, copy_ratio))
+    posted[rows, holding[rows, columns]] = True
+    posted = posted.reshape(len(trials), near, count)
+    width = least
+    while width < count:
+        found = _searched(graph, trials, width)[0]
+        if np.take_along_axis(posted, found[:, None], axis=2).any(axis=2).mean() >= GOAL:
+            break
+        width = min(count, math.ceil(width * 1.25))
+    return width
 
 
 def balanced_centroids(data: np.ndarray, count: int, rounds: int = 12) -> np.ndarray:
@@ -133,6 +161,21 @@ def nearest_centroids(graph: Graph, vectors: np.ndarray, width: int) -> tuple[np
         best, beam = found, graph.links[found].reshape(len(vectors), -1)
 
 
+def _searched(graph: Graph, vectors: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """The same, a few vectors at a time: a step of the search looks at about
+    13 centroids for each that it keeps."""
+    at_once = max(1, 1_024 // width)
+    parts = [nearest_centroids(graph, vectors[x:x + at_once], width) for x in range(0, len(vectors), at_once)]
+    return np.concatenate([x[0] for x in parts]), np.concatenate([x[1] for x in parts])
+
+
+def _within(squares: np.ndarray, ratio: float) -> np.ndarray:
+    """Which distances are within the ratio of the first, the nearest."""
+    near = squares <= ratio * ratio * squares[:, :1] if ratio < math.inf else squares < math.inf
+    near[:, 0] = True
+    return near & (squares < math.inf)
+
+
 def _squares(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return (a * a).sum(axis=1)[:, None] + (b * b).sum(axis=1) - 2 * (a @ b.T)
 
@@ -141,21 +184,20 @@ def _matrix(embeddings: pa.Array, rows: int) -> np.ndarray:
     return embeddings.flatten().to_numpy(zero_copy_only=False).reshape(rows, -1 if rows else 0)
 
 
-def _listed(points: DataFrame, graph: Graph, most: int, ratio: float, least: int) -> DataFrame:
-    """Each point under the lists whose centroids are within the ratio."""
-    rows_at_once = max(1, 1_024 // most)  # a step of the search looks at about 13 centroids for each it keeps
-
+def _listed(points: DataFrame, graph: Graph, most: int, ratio: float) -> DataFrame:
+    """Each point under the nearest lists, ``most`` at most, whose centroids
+    are within the ratio."""
     def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for start in range(0, len(batch), rows_at_once):
-                part = batch.slice(start, rows_at_once)
-                found, away = nearest_centroids(graph, _matrix(part.column("embedding"), len(part)), most)
-                near = (away <= ratio * ratio * away[:, :1]) | (np.arange(found.shape[1]) < least)
-                near &= away < np.inf
-                rows, columns = np.nonzero(near)
-                taken = part.take(pa.array(rows))
-                yield pa.RecordBatch.from_arrays([pa.array(found[rows, columns]), *taken.columns],
-                                                 names=["list", "point", "embedding"])
+            for start in range(0, len(batch), 1_024):
+                part = batch.slice(start, 1_024)
+                found, away = _searched(graph, _matrix(part.column("embedding"), len(part)), most)
+                rows, columns = np.nonzero(_within(away, ratio))
+                for first in range(0, len(rows), 1 << 14):
+                    some = slice(first, first + (1 << 14))
+                    taken = part.take(pa.array(rows[some]))
+                    yield pa.RecordBatch.from_arrays([pa.array(found[rows[some], columns[some]]), *taken.columns],
+                                                     names=["list", "point", "embedding"])
 
     return points.select("point", "embedding").mapInArrow(assign, "list long, point long, embedding array<float>")
 
