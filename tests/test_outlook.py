@@ -8,6 +8,7 @@ from datetime import date, datetime, timedelta
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -108,6 +109,15 @@ def test_stays_are_ranked_and_never_grow_with_the_years(spark, data_root):
     assert found[10].mean() > 0.5 > np.mean(stay >= 3650)
 
 
+def test_a_task_hands_on_one_count_for_each_pattern():
+    flags = np.random.default_rng(3).random((1_000, 4)) < 0.5
+    batches = [pa.RecordBatch.from_arrays([pa.array(x.tolist())], names=["flags"]) for x in np.array_split(flags, 7)]
+    sets = np.array([(1, 2), (1, 3), (2, 3)])
+    counted, = patterns._counter(sets)(patterns._bitmaps(batches))
+    assert counted.column("employees").to_pylist() == [flags[:, x].all(axis=1).sum() for x in sets]
+    assert counted.column("leavers").to_pylist() == [flags[:, [0, *x]].all(axis=1).sum() for x in sets]
+
+
 def test_patterns_equal_exhaustive_counts(spark):
     numbers = np.random.default_rng(6)
     rows = [(("Yes", "No")[int(x[0] > 0)], *(f"v{v}" if v else None for v in x[1:3]), int(x[3])) for x in numbers.integers(0, [4, 3, 4, 3], (300, 4))]
