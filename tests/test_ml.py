@@ -9,6 +9,7 @@ from pyspark.ml import PipelineModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
+from workforce.ml import training
 from workforce.ml.evaluation import curve_areas
 from workforce.ml.features import FEATURES, fit_features, slot_fields
 from workforce.ml.scoring import score
@@ -62,6 +63,24 @@ def test_forest_is_repeatable_and_learns(spark, rows):
     assert all(0.0 <= r <= 1.0 for r in risks)
 
 
+def test_candidates_share_the_encoded_rows_of_a_fold(spark, monkeypatch):
+    fields = {f: F.lit(v).cast(SCORING_FORM.spark_type(f)) for f, v in SCORING_FORM.defaults.items()}
+    fields |= {"Age": F.expr("int(20 + id * 7 % 40)"), "OverTime": F.expr("if(id % 7 < 3, 'Yes', 'No')")}
+    people = spark.range(600).select(F.col("id").alias("EmployeeNumber"), *[v.alias(f) for f, v in fields.items()],
+                                     F.expr("double(id % 7 < 3 and id % 11 > 2 or id % 13 = 0)").alias("label"))
+    fitted = []
+    monkeypatch.setattr(training, "fit_features", lambda *rows: fitted.append(1) or fit_features(*rows))
+    candidates = (training.ForestSettings(num_trees=1, max_depth=1), training.ForestSettings(num_trees=5, max_depth=3))
+    means, best = training.cross_validate(people, candidates)
+    assert len(fitted) == training.FOLDS
+    areas = []
+    for fold in range(training.FOLDS):
+        model = train_forest(people.where(training.fold_of() != fold), candidates[1])
+        scored = score(people.where(training.fold_of() == fold), model.transform, model.forest, ["label"])
+        areas.append(curve_areas(scored, "risk", "label").first().roc_auc)
+    assert means[1] == pytest.approx(sum(areas) / len(areas)) and best == means.index(max(means))
+
+
 def test_refit_keeps_settings_and_transform(spark, rows):
     train = rows.where("split = 'train'")
     m = train_forest(train)

@@ -30,6 +30,7 @@ from workforce.ml.training import (
     train_forest,
 )
 from workforce.operators.form import split_valid, validate
+from workforce.operators.ranking import top_k_per_group
 from workforce.operators.settled import settled_employees
 from workforce.session import shared_root
 from workforce.sources.sinks import write_table
@@ -104,7 +105,8 @@ def score_requests(requests: DataFrame, store: ModelStore, quarantine: str,
     invalid requests go to ``quarantine`` with their violations. ``candidate``
     names the settings of the forest that scored."""
     transform, forest = store.load()
-    distinct = requests.dropDuplicates([keys[0]])
+    # Keeping a ranked row of each key is cheaper than aggregating every column.
+    distinct = top_k_per_group(requests, [keys[0]], [F.col(keys[0])], 1, "__copy").drop("__copy")
     good, bad = split_valid(distinct)
     write_table(bad, quarantine)
     return score(good, transform, forest, list(keys)).select(

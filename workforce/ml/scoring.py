@@ -23,6 +23,12 @@ def score(df: DataFrame, transform: PipelineModel, forest: RandomForestClassific
     """``keys`` + ``risk`` + ``prediction`` ('Yes' when risk > threshold) +
     ``predicted_class`` (the forest's own class)."""
     encoded = transform.transform(df).select(*dict.fromkeys([*keys, FEATURES]))
+    return score_encoded(encoded, forest, keys, threshold)
+
+
+def score_encoded(encoded: DataFrame, forest: RandomForestClassificationModel, keys: list[str],
+                  threshold: float = 0.5) -> DataFrame:
+    """:func:`score` for rows that the transform has already encoded."""
     scored = forest.transform(encoded)
     risk = vector_to_array(F.col("probability"))[1]
     return scored.select(

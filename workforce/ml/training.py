@@ -116,8 +116,12 @@ def train_forest(train_rows: DataFrame, settings: ForestSettings = DEFAULT_SETTI
     layout = fit_layout(train_rows, partitions).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         transform = fit_features(layout, form)
-        features = transform.transform(layout).select(KEY, FEATURES, LABEL)
-        forest = settings.estimator().fit(features)
+        # A fit reads its rows several times; they are encoded once.
+        features = transform.transform(layout).select(KEY, FEATURES, LABEL).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            forest = settings.estimator().fit(features)
+        finally:
+            features.unpersist()
     finally:
         layout.unpersist()
     return TrainedModel(transform, forest, settings)
@@ -141,35 +145,53 @@ def cross_validate(train_rows: DataFrame, candidates=CANDIDATES,
                    partitions: int | None = None, parallelism: int | None = None):
     """Mean held-out ROC area of each candidate over the key-based folds.
 
-    For every (candidate, fold) pair the feature transform and the forest are
-    fitted on the other folds and the fold is scored; the pairs are
-    independent Spark jobs and are submitted concurrently from driver
-    threads, so small fits overlap instead of queueing. Returns (mean areas
-    in candidate order, model refitted with the best settings on all training
-    rows); ties go to the earlier candidate.
+    For every fold the feature transform is fitted on the other folds and
+    all rows are encoded once; each candidate is then fitted on the other
+    folds' rows and scores the fold's. The fits are independent Spark jobs,
+    submitted concurrently from driver threads: the candidates of
+    ``parallelism`` folds at once. By default that is all folds, so small
+    fits overlap instead of queueing, but one fold when the rows need more
+    than the least number of partitions, as each fit then fills the cluster
+    and keeps its own copy of the rows. Returns (mean areas in candidate
+    order, index of the best candidate); ties go to the earlier candidate.
     """
     from workforce.ml.evaluation import curve_areas
-    from workforce.ml.scoring import score
+    from workforce.ml.scoring import score_encoded
 
     partitions = partitions or fit_partitions(train_rows.count())
     rows = fit_layout(train_rows.withColumn("fold", fold_of()), partitions) \
         .persist(StorageLevel.MEMORY_AND_DISK)
-    tasks = [(c, k) for c in range(len(candidates)) for k in range(FOLDS)]
-
-    def held_out_area(task: tuple[int, int]) -> float | None:
-        c, k = task
-        model = train_forest(rows.where(F.col("fold") != k), candidates[c], partitions)
-        scored = score(rows.where(F.col("fold") == k), model.transform, model.forest, [KEY, LABEL])
-        return curve_areas(scored, "risk", LABEL).first()["roc_auc"]
 
+    def held_out_areas(fold: int) -> list[float | None]:
+        held_out = F.col("fold") == fold
+        # Without a fold, the rows keep the partitions and order of fit_layout.
+        transform = fit_features(rows.where(~held_out))
+        encoded = transform.transform(rows).select("fold", FEATURES, LABEL).persist(StorageLevel.MEMORY_AND_DISK)
+
+        def area(settings: ForestSettings) -> float | None:
+            forest = settings.estimator().fit(encoded.where(~held_out))
+            # The curve reads the scores several times.
+            scored = score_encoded(encoded.where(held_out), forest, [LABEL]).select("risk", LABEL).persist()
+            try:
+                return curve_areas(scored, "risk", LABEL).first()["roc_auc"]
+            finally:
+                scored.unpersist()
+
+        try:
+            with ThreadPoolExecutor(max_workers=len(candidates)) as pool:
+                return list(pool.map(area, candidates))
+        finally:
+            encoded.unpersist()
+
+    at_once = parallelism or (FOLDS if partitions <= FIT_PARTITIONS else 1)
     try:
-        with ThreadPoolExecutor(max_workers=parallelism or len(tasks)) as pool:
-            areas = list(pool.map(held_out_area, tasks))
+        with ThreadPoolExecutor(max_workers=at_once) as pool:
+            areas = list(pool.map(held_out_areas, range(FOLDS)))
     finally:
         rows.unpersist()
     means = []
     for c in range(len(candidates)):
-        values = [a for (cc, _), a in zip(tasks, areas) if cc == c and a is not None]
+        values = [of_fold[c] for of_fold in areas if of_fold[c] is not None]
         means.append(sum(values) / len(values) if values else float("nan"))
     best = max(range(len(candidates)),
                key=lambda i: (means[i] if means[i] == means[i] else float("-inf"), -i))
