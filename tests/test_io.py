@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import threading
 
 import pytest
 from pyspark.sql import functions as F
@@ -162,6 +163,18 @@ def test_jdbc_partitioned_read_keeps_out_of_range_and_null_keys(spark):
     assert df.where("k IS NULL").count() == 1
 
 
+def test_daily_etl_stages_its_files_side_by_side(monkeypatch):
+    together, steps = threading.Barrier(3, timeout=20), []
+    for ingest in ("ingest_hr", "ingest_survey", "ingest_absences"):
+        monkeypatch.setattr(etl, ingest, lambda *_: together.wait())
+    monkeypatch.setattr(etl, "clean", lambda *names: steps.append(names[-1]))
+    monkeypatch.setattr(etl, "integrate", lambda *_: steps.append(etl.JOINED))
+    monkeypatch.setattr(etl, "load_warehouse", lambda *_: steps.append(etl.WAREHOUSE))
+    etl.daily_etl(None, "hr", "survey", "absences", etl.Zones(*[etl.FolderZone("unused")] * 3))
+    assert len(steps) == 5 and steps[-1] == etl.WAREHOUSE and etl.CLEAN_SURVEY in steps
+    assert {etl.CLEAN_HR, etl.CLEAN_ABSENCES} <= set(steps[:steps.index(etl.JOINED)])
+
+
 def test_daily_etl_with_database_zones_equals_folder_zones(spark, data_root, scratch):
     try:
         spark._jvm.java.lang.Class.forName("org.apache.derby.jdbc.EmbeddedDriver")
