@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from workforce.jobs import etl
 from workforce.schema import ABSENCE_SCHEMA
+from workforce.sources.lines import parse_lines
 
 HEADER = ";".join(ABSENCE_SCHEMA.fieldNames())
 # Made-up lines, some broken on purpose, with the problems each one has.
@@ -39,3 +40,21 @@ def test_lines_are_staged_or_set_aside(spark, scratch):
     assert sorted(x.employee_id for x in staged.collect()) == [-1, 1, 1]
     aside = spark.read.parquet(f"{scratch}/quarantine")
     assert aside.columns == ["line_id", "file", "line", "problems"] and aside.count() == len(read) - 3
+
+
+def _plan(df) -> str:
+    return df._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_a_line_is_split_once_for_all_its_uses(spark, scratch):
+    lines = spark.createDataFrame([(1, "day.csv", next(iter(LINES)))], "line_id long, file string, line string")
+    assert _plan(parse_lines(lines, ABSENCE_SCHEMA)).count("split(") == 1
+    read = etl.ingest_absence_lines(spark, lines, etl.FolderZone(f"{scratch}/staging"), f"{scratch}/quarantine")
+    assert "split(" not in _plan(read)
+
+
+def test_lines_are_split_at_any_separator(spark):
+    for sep in ("|", "\t", ".", "::"):
+        line = sep.join(["1", "30", "2", "10", "23", "7", "2024-10-03", "8", "2024-10-03T07:12:45Z"])
+        [row] = parse_lines(spark.createDataFrame([(line,)], "line string"), ABSENCE_SCHEMA, sep=sep).collect()
+        assert row.problems == [] and row.distance_to_work == 10

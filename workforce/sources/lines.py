Attendance lines: parse each raw line once

Symptom: rejected_file_rows took about 10,000 CPU seconds per GB of lines.
Evidence: The plan split a line and converted its fields again for every use of a field, over 40 times a line, and did so in three jobs: for the good rows, the rejected ones and the returned table.
Fix: parse_lines splits and converts in steps that later ones refer to; ingest_absence_lines writes the parsed lines once, and all three tables are read from there.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1268 -> 255 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.32 -> 0.37 GB, longest task 58 -> 14 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 6575 -> 634 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.91 -> 2.17 GB, longest task 176 -> 29 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 1 GB of input CPU 1392 -> 249 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.32 -> 0.37 GB, longest task 62 -> 14 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -7,6 +7,8 @@ ones become rows, others keep their text and the names of the fields at fault.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
@@ -31,16 +33,20 @@ def parse_lines(lines: DataFrame, schema: StructType, required: tuple[str, ...]
     problems are all NULL.
     """
     names = schema.fieldNames()
-    parts = F.split("line", f"\\Q{sep}\\E", -1)
-    texts = [F.get(parts, F.lit(i)) for i in range(len(names))]
-    values = [_value(text, field) for text, field in zip(texts, schema.fields)]
+    texts = [F.get("__texts", F.lit(i)) for i in range(len(names))]
+    values = [F.col(f"__{name}") for name in names]
+    # One projection each: an expression over texts or values written out in
+    # full would split and convert the line again wherever it uses one.
+    split = lines.where(~F.col("line").eqNullSafe(sep.join(names))).withColumn("__texts", F.split("line", re.escape(sep), -1))
+    read = split.select("*", *[_value(text, field).alias(f"__{field.name}") for text, field in zip(texts, schema.fields)])
     unreadable = [F.when(value.isNull() & ((text != "") | F.lit(name in required)), F.lit(name))
                   for name, text, value in zip(names, texts, values)]
-    complete = F.coalesce(F.size(parts) == len(names), F.lit(False)) & F.col("line").isNotNull()
+    complete = F.coalesce(F.size("__texts") == len(names), F.lit(False)) & F.col("line").isNotNull()
     problems = F.when(complete, F.array_compact(F.array(*unreadable))).otherwise(F.array(F.lit("fields")))
     good = F.size("problems") == 0
-    return (lines.where(~F.col("line").eqNullSafe(sep.join(names))).withColumn("problems", problems)
-            .select("*", *[F.when(good, value).alias(name) for name, value in zip(names, values)]))
+    return (read.withColumn("problems", problems)
+            .select("*", *[F.when(good, value).alias(name) for name, value in zip(names, values)])
+            .drop("__texts", *[f"__{name}" for name in names]))
 
 
 def _value(text: Column, field: StructField) -> Column:
