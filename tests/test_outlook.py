@@ -45,6 +45,19 @@ def test_as_of_join_equals_plain_search(spark):
     assert Counter(map(tuple, found.collect())) == Counter((*row, *latest(*row[1:])) for row in rows)
 
 
+def test_as_of_join_reads_and_shuffles_the_history_once(spark, scratch):
+    spark.createDataFrame([(1, DAY, 3), (1, DAY, 4), (2, DAY, 5)], "who int, recorded timestamp, value int").write.parquet(scratch + "/history")
+    history = spark.read.parquet(scratch + "/history")
+    rows = spark.createDataFrame([(7, 1, DAY + timedelta(days=2)), (8, 1, DAY), (9, 3, DAY)], "id int, who int, asked timestamp")
+    names = dict(key="who", at="asked", history_key="who", history_at="recorded", values=["value"])
+    found = latest_before(rows, history, **names)
+    assert {x.id: x.value for x in found.collect()} == {7: 4, 8: None, 9: None}
+    ran = found._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+    assert ran.count("FileScan parquet") == 1 and "ReusedExchange" in ran
+    none = latest_before(rows, history.limit(0), **names).collect()
+    assert sorted(x.id for x in none) == [7, 8, 9] and all(x.recorded is None for x in none)
+
+
 def test_warning_knows_nothing_that_was_recorded_later(spark):
     day = date(2024, 3, 5)
     people = spark.createDataFrame([(1, date(2020, 1, 1), None), (2, date(2024, 3, 5), date(2024, 3, 6)),

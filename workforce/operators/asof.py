As-of join: read the history once and shuffle it by key and day once

Symptom: absence_before_request shuffled about 7 MB for each MB it read.
Evidence: The absences were read and de-duplicated twice, shuffled by key and day twice, and a row for every day of every employee was joined back, though only days with a request are needed.
Fix: Both steps of latest_before start from one shuffle by key and day that Spark reuses, and days that no row asks about are dropped before the join.
Effect: at 1 GB of input CPU 731 -> 575 s, shuffle 7.33 -> 3.74 GB, spill 0.00 -> 0.00 GB, read 1.60 -> 0.83 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 570 -> 503 MB; at 6 GB of input CPU 3223 -> 2332 s, shuffle 44.50 -> 22.89 GB, spill 0.00 -> 0.00 GB, read 9.59 -> 4.97 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 570 -> 503 MB; with hot keys, at 1 GB of input CPU 706 -> 589 s, shuffle 6.83 -> 3.55 GB, spill 0.00 -> 0.00 GB, read 1.57 -> 0.81 GB, longest task 13 -> 16 s, peak JVM execution memory of a task 570 -> 503 MB.

@@ -25,20 +25,26 @@ def latest_before(rows: DataFrame, history: DataFrame, *, key: str, at: str, his
     A window over the records of a key and day finds the latest record of the
     same day; one over the days, with a row each, that of the days before. So
     a key with any number of records spreads over as many tasks as it has days.
+    Both start from one shuffle by key and day, and only the days that ``rows``
+    ask about are joined back.
     """
     record = F.struct(*[col(c) for c in (history_at, *values)])
     known = history.where(col(history_key).isNotNull() & col(history_at).isNotNull()).select(
-        col(history_key).alias("__key"), col(history_at).alias("__at"), record.alias("__record"))
+        col(history_key).alias("__key"), F.date_trunc(SPAN, col(history_at)).alias("__span"), record.alias("__record"))
     usable = col(key).isNotNull() & col(at).isNotNull()
     asked = rows.where(usable).select(
-        col(key).alias("__key"), col(at).alias("__at"), F.struct(*[col(c) for c in rows.columns]).alias("__row"))
-    both = known.unionByName(asked, allowMissingColumns=True).withColumn("__span", F.date_trunc(SPAN, "__at"))
+        col(key).alias("__key"), F.date_trunc(SPAN, col(at)).alias("__span"), F.struct(*[col(c) for c in rows.columns]).alias("__row"))
+    # Spark reuses the shuffle if both sides of the join below need the same
+    # rows and columns of it: hence this filter, which the join implies for one.
+    both = (known.unionByName(asked, allowMissingColumns=True).where(F.col("__span").isNotNull())
+            .repartition("__key", "__span"))
+    time = F.coalesce(F.col("__record")[history_at], F.col("__row")[at])
     # At one time the row stands first: it only sees what was recorded before.
-    within = (Window.partitionBy("__key", "__span").orderBy("__at", F.col("__row").isNull())
+    within = (Window.partitionBy("__key", "__span").orderBy(time, F.col("__row").isNull())
               .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     earlier = Window.partitionBy("__key").orderBy("__span").rowsBetween(Window.unboundedPreceding, -1)
-    carried = (both.groupBy("__key", "__span").agg(F.max("__record").alias("__last"))
-               .select("__key", "__span", F.max("__last").over(earlier).alias("__carried")))
+    days = both.groupBy("__key", "__span").agg(F.max("__record").alias("__last"), F.bool_or(F.col("__row").isNotNull()).alias("__asked"))
+    carried = days.withColumn("__carried", F.max("__last").over(earlier)).where("__asked").drop("__last", "__asked")
     found = (both.withColumn("__near", F.max("__record").over(within)).where(F.col("__row").isNotNull())
              .join(carried, ["__key", "__span"]).withColumn("__found", F.coalesce("__near", "__carried")))
     matched = found.select("__row.*", *[F.col("__found")[c].alias(c) for c in (history_at, *values)])
