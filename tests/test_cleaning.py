@@ -126,6 +126,23 @@ def test_skewed_key_join_keeps_every_pair(spark):
     assert not math.isnan(joined.agg(F.sum("absence_hours")).first()[0])
 
 
+def test_join_shuffles_hr_rows_once_and_keeps_those_without_a_key(spark, scratch):
+    spark.createDataFrame([(1, "a"), (1, "a"), (2, "b"), (None, "c")], "EmployeeNumber long, team string").write.parquet(scratch + "/hr")
+    absences = spark.createDataFrame([(1, 8.0), (3, 2.0), (None, 1.0)], "employee_id long, absence_hours double")
+    limits = ("spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.autoBroadcastJoinThreshold")
+    for limit in limits:
+        spark.conf.set(limit, "-1")
+    try:
+        joined = enrich_left(spark.read.parquet(scratch + "/hr"), absences)
+        got = sorted(joined.collect(), key=str)
+        assert list(map(tuple, got)) == [(1, "a", 1, 8.0), (1, "a", 1, 8.0), (2, "b", None, None), (None, "c", None, None)]
+        ran = joined._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+        assert any("ReusedExchange" in x and "EmployeeNumber" in x for x in ran.splitlines())
+    finally:
+        for limit in limits:
+            spark.conf.unset(limit)
+
+
 def test_wide_tables_plan_quickly(spark):
     import time
     cols = [F.col("id").alias(f"c{i}") for i in range(40)]
