@@ -92,6 +92,20 @@ def test_failed_replacement_keeps_the_table(spark, scratch):
     assert sorted(x.id for x in zone.read(spark, "t").collect()) == [0, 2, 3, 4]
 
 
+def test_the_current_version_is_found_in_one_job(spark, scratch):
+    zone, sc = etl.FolderZone(f"{scratch}/a zone"), spark.sparkContext
+    for last in range(3):
+        zone.write(spark.range(last + 1), "t", "overwrite")
+    sc.setJobGroup(f"read {scratch}", "")
+    try:
+        table = zone.read(spark, "t")
+    finally:
+        sc.setLocalProperty("spark.jobGroup.id", None)
+    # The other job reads the columns of the table itself.
+    assert len(sc.statusTracker().getJobIdsForGroup(f"read {scratch}")) == 2
+    assert table.count() == 3
+
+
 def test_cleaning_a_table_into_itself_is_refused(spark, scratch):
     folder, same = etl.FolderZone(f"{scratch}/a zone"), etl.FolderZone(f"file:{scratch}/a zone/")
     folder.write(spark.range(3), "t", "overwrite")

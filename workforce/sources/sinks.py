@@ -19,6 +19,7 @@ from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from workforce.sources.tables import read_existing
 
@@ -66,13 +67,15 @@ class VersionedTable:
     folder at ``path`` is read as it is until it is replaced.
     """
 
+    LOG = StructType([StructField("number", LongType()), StructField("folder", StringType())])
+
     def __init__(self, spark: SparkSession, path: str):
         self.spark, self.path = spark, path.rstrip("/")
         self.log = f"{self.path}/_versions"
 
     def _latest(self) -> tuple[int, str] | None:
-        log = read_existing(self.spark, self.log)
-        latest = log and log.agg(F.max(F.struct("number", "folder"))).first()[0]
+        log = read_existing(self.spark, self.log, self.LOG)
+        latest = log and log.orderBy(F.desc("number"), F.desc("folder")).first()
         return latest and (latest["number"], latest["folder"])
 
     def folder(self) -> str:
@@ -89,7 +92,7 @@ class VersionedTable:
         latest = self._latest()
         folder = f"version-{uuid.uuid4().hex}"
         rows.write.parquet(f"{self.path}/{folder}")
-        (self.spark.createDataFrame([((latest[0] if latest else 0) + 1, folder)], "number long, folder string")
+        (self.spark.createDataFrame([((latest[0] if latest else 0) + 1, folder)], self.LOG)
          .coalesce(1).write.mode("append").parquet(self.log))
 
 
